@@ -8,18 +8,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+# Order of a passenger's legs: date, flight, origin, dest, each ascending
+# with nulls first.  Strings compare by code point (Spark compares UTF-8
+# bytes), so ``UK`` sorts before ``uk`` and a leading blank sorts first.
+LEG_ORDER = ["flight_date", "flight_id", "origin", "dest"]
+
+
 def leg_order() -> list[Column]:
-    """Order of a passenger's legs: date, flight, origin, dest, nulls first.
-
-    Strings compare by code point (Spark compares UTF-8 bytes), so ``UK``
-    sorts before ``uk`` and a leading blank sorts first.
-    """
-    return [
-        F.col("flight_date").asc_nulls_first(),
-        F.col("flight_id").asc_nulls_first(),
-        F.col("origin").asc_nulls_first(),
-        F.col("dest").asc_nulls_first(),
-    ]
+    """``LEG_ORDER`` as sort columns."""
+    return [F.col(c).asc_nulls_first() for c in LEG_ORDER]
 
 
 def is_country(column: str | Column, country: str) -> Column:

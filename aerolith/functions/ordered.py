@@ -5,40 +5,108 @@ key into one task.  When one key holds a large share of the table (a pooled
 account, or the null id) that task becomes the whole job.  ``scan_in_order``
 computes the same per-key quantities without that limit:
 
-1. rows are range-partitioned on ``(key, order)``, so a hot key is cut into
-   several consecutive chunks whose order matches the key's order;
-2. a window over ``(key, chunk)`` computes chunk-local positions, running sums
-   and previous rows, with every task bounded by the chunk size;
-3. a small table with one row per ``(key, chunk)`` turns the local values into
-   global ones: chunk offsets, totals, the previous chunk's last row and the
-   key's first row;
+1. a seeded sample of the sort keys (``(key, order...)``) gives chunk
+   boundaries, so a hot key is cut into several consecutive chunks.  The
+   boundaries are computed once and become literals in the plan, so every
+   branch that evaluates the chunk id agrees on it (Spark's own range
+   partitioner re-samples on each evaluation);
+2. a window over ``(key, chunk)`` computes chunk-local positions, running
+   sums and previous rows, with every task bounded by the chunk size;
+3. a small table with one row per ``(key, chunk)`` turns the local values
+   into global ones: chunk offsets, totals, the previous chunk's last row and
+   the key's first row;
 4. one join on ``(key, chunk)`` applies them.  The big side is already
    partitioned on those columns by step 2, so only the small table moves.
+
+The only data brought to the driver is the sample of sort keys, whose size
+is set by the number of chunks, not by the table.
 """
 
 from __future__ import annotations
 
+import datetime as _dt
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+_KN, _KV, _CHUNK, _LPOS, _SORT = (
+    "_scan_knull", "_scan_kval", "_scan_chunk", "_scan_lpos", "_scan_sort",
+)
+
+# Sample rows per chunk used to place the chunk boundaries.
+SAMPLE_PER_CHUNK = 40
+SAMPLE_SEED = 17
+
+
+def _placeholder(data_type: T.DataType):
+    if isinstance(data_type, T.StringType):
+        return ""
+    if isinstance(data_type, T.DateType):
+        return _dt.date(1970, 1, 1)
+    if isinstance(data_type, T.TimestampType):
+        return _dt.datetime(1970, 1, 1)
+    if isinstance(data_type, T.BooleanType):
+        return False
+    return 0
+
+
+def _sort_struct(df: DataFrame, key: str, order: Sequence[str]) -> Column:
+    """A struct whose natural order is ``key`` then ``order``, ascending with
+    nulls first (null key last), with no null fields inside."""
+    fields = [F.col(_KN).alias("k0"), F.col(_KV).alias("k1")]
+    for i, name in enumerate(order):
+        dtype = df.schema[name].dataType
+        fields.append(F.col(name).isNotNull().alias(f"n{i}"))
+        fields.append(
+            F.coalesce(F.col(name), F.lit(_placeholder(dtype)).cast(dtype)).alias(f"v{i}")
+        )
+    return F.struct(*fields)
 
-_KN, _KV, _CHUNK, _LPOS = "_scan_knull", "_scan_kval", "_scan_chunk", "_scan_lpos"
 
+def _chunk_of(sort_key: Column, bounds: list, schema: T.StructType) -> Column:
+    """Index of the chunk holding ``sort_key``: a balanced tree of struct
+    comparisons against the sorted ``bounds``, log2(chunks) deep."""
 
-def _key_columns(df: DataFrame, key: str) -> DataFrame:
-    # Two non-null columns stand for the nullable key, so that null keys form
-    # one group and every join below is a plain equi-join on non-null columns.
-    zero = F.lit(0).cast(df.schema[key].dataType)
-    return df.withColumn(_KN, F.col(key).isNull()).withColumn(
-        _KV, F.coalesce(F.col(key), zero)
+    def literal(row) -> Column:
+        return F.struct(
+            *[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(row, schema.fields)]
+        )
+
+    def build(lo: int, hi: int) -> Column:
+        if lo == hi:
+            return F.lit(lo)
+        mid = (lo + hi + 1) // 2
+        return F.when(sort_key < literal(bounds[mid - 1]), build(lo, mid - 1)).otherwise(
+            build(mid, hi)
+        )
+
+    return build(0, len(bounds))
+
+
+def _chunk_bounds(keyed: DataFrame, chunks: int) -> list:
+    total = keyed.count()
+    if total == 0 or chunks <= 1:
+        return []
+    fraction = min(1.0, SAMPLE_PER_CHUNK * chunks / total)
+    sample = sorted(
+        tuple(r[0]) for r in keyed.select(_SORT).sample(fraction=fraction, seed=SAMPLE_SEED).collect()
     )
+    bounds = []
+    for i in range(1, chunks):
+        if not sample:
+            break
+        b = sample[min(len(sample) - 1, i * len(sample) // chunks)]
+        if not bounds or b > bounds[-1]:
+            bounds.append(b)
+    return bounds
 
 
 def scan_in_order(
     df: DataFrame,
     key: str,
-    order: Sequence[Column],
+    order: Sequence[str],
     *,
     position: str | None = "seq_no",
     running_sums: Mapping[str, Column] | None = None,
@@ -49,7 +117,9 @@ def scan_in_order(
 ) -> DataFrame:
     """Add per-key ordered quantities to every row of ``df``.
 
-    ``position``      0-based rank of the row among its key's rows in ``order``.
+    ``order``         column names; rows of a key are ordered by them,
+                      ascending with nulls first (strings by code point).
+    ``position``      0-based rank of the row among its key's rows.
     ``running_sums``  name -> numeric column; inclusive running sum per key.
     ``previous``      name -> column; the value on the previous row of the key,
                       null on the key's first row.
@@ -63,19 +133,22 @@ def scan_in_order(
     running_sums = dict(running_sums or {})
     previous = dict(previous or {})
     first = dict(first or {})
+    order_cols = [F.col(c).asc_nulls_first() for c in order]
 
-    keyed = _key_columns(df, key)
-    range_cols = [F.col(_KN).asc(), F.col(_KV).asc(), *order]
-    if num_chunks:
-        ranged = keyed.repartitionByRange(num_chunks, *range_cols)
-    else:
-        ranged = keyed.repartitionByRange(*range_cols)
-    ranged = ranged.withColumn(_CHUNK, F.spark_partition_id())
+    zero = F.lit(0).cast(df.schema[key].dataType)
+    keyed = df.withColumn(_KN, F.col(key).isNull()).withColumn(
+        _KV, F.coalesce(F.col(key), zero)
+    )
+    keyed = keyed.withColumn(_SORT, _sort_struct(keyed, key, order))
+    chunks = num_chunks or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bounds = _chunk_bounds(keyed, chunks)
+    sort_schema = keyed.schema[_SORT].dataType
+    chunked = keyed.withColumn(_CHUNK, _chunk_of(F.col(_SORT), bounds, sort_schema)).drop(_SORT)
 
     chunk_keys = [_KN, _KV, _CHUNK]
-    local_w = Window.partitionBy(*chunk_keys).orderBy(*order)
+    local_w = Window.partitionBy(*chunk_keys).orderBy(*order_cols)
     running_w = local_w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = ranged.withColumn(_LPOS, F.row_number().over(local_w) - 1)
+    local = chunked.withColumn(_LPOS, F.row_number().over(local_w) - 1)
     for name, expr in running_sums.items():
         local = local.withColumn(f"_scan_rs_{name}", F.sum(expr).over(running_w))
     for name, source in previous.items():
@@ -110,8 +183,9 @@ def scan_in_order(
         offsets = offsets.withColumn("_scan_key_first", F.first("_scan_first").over(whole_w))
     if key_rows:
         offsets = offsets.withColumn("_scan_key_rows", F.sum("_scan_n").over(whole_w))
-    offsets = offsets.drop("_scan_n", "_scan_last", "_scan_first",
-                           *[f"_scan_tot_{n}" for n in running_sums])
+    offsets = offsets.drop(
+        "_scan_n", "_scan_last", "_scan_first", *[f"_scan_tot_{n}" for n in running_sums]
+    )
 
     out = local.join(offsets, chunk_keys, "inner")
     if position:

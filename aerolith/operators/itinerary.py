@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from aerolith.functions.columns import is_country, leg_order
+from aerolith.functions.columns import LEG_ORDER, is_country, leg_order
 from aerolith.functions.ordered import scan_in_order
 
 LEG_COLUMNS = ["passenger_id", "flight_id", "origin", "dest", "flight_date"]
@@ -36,7 +36,7 @@ def stops_with_runs(bookings: DataFrame, countries: Sequence[str] = ()) -> DataF
     scanned = scan_in_order(
         legs,
         "passenger_id",
-        leg_order(),
+        LEG_ORDER,
         position="leg_no",
         running_sums=sums,
         first={"_first_origin": "origin"},
@@ -185,7 +185,7 @@ def flight_rank(bookings: DataFrame) -> DataFrame:
     """
     days = bookings.select("passenger_id", "flight_date").distinct()
     ranked = scan_in_order(
-        days, "passenger_id", [F.col("flight_date").asc_nulls_first()], position="_day_no"
+        days, "passenger_id", ["flight_date"], position="_day_no"
     ).select(
         F.col("passenger_id").alias("_r_pid"),
         F.col("flight_date").alias("_r_date"),

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerolith.functions.columns import leg_order
+from aerolith.functions.columns import LEG_ORDER
 from aerolith.functions.ordered import scan_in_order
 
 BOOKING_COLUMNS = ["passenger_id", "flight_id", "origin", "dest", "flight_date"]
@@ -31,7 +31,7 @@ def itinerary_breaks(bookings: DataFrame) -> DataFrame:
     scanned = scan_in_order(
         bookings.select(*BOOKING_COLUMNS),
         "passenger_id",
-        leg_order(),
+        LEG_ORDER,
         position="_leg_no",
         previous={"previous_dest": "dest"},
     )
