@@ -1,0 +1,70 @@
+"""Every job with reference SQL returns exactly the rows DuckDB returns, on
+the smallest tables and on the copy with nulls, repeated rows and keys."""
+
+from __future__ import annotations
+
+import pytest
+
+from aerolith.operators import cotravel, itinerary, quality, traffic
+from aerolith.plans import jobs
+
+from .compare import assert_same_rows
+from .conftest import duck_views
+
+CASES = {
+    "flights_per_month": (jobs.flights_per_month, traffic.FLIGHTS_PER_MONTH_SQL),
+    "flights_per_year_month": (jobs.flights_per_year_month, traffic.FLIGHTS_PER_YEAR_MONTH_SQL),
+    "unique_flights": (jobs.unique_flights, traffic.UNIQUE_FLIGHTS_SQL),
+    "bookings_per_passenger": (jobs.bookings_per_passenger, traffic.BOOKINGS_PER_PASSENGER_SQL),
+    "frequent_flyers": (jobs.frequent_flyers, traffic.FREQUENT_FLYERS_SQL),
+    "busiest_flights": (jobs.busiest_flights, traffic.BUSIEST_FLIGHTS_SQL),
+    "passengers_per_flight": (jobs.passengers_per_flight, traffic.PASSENGERS_PER_FLIGHT_SQL),
+    "country_flows": (jobs.country_flows, traffic.COUNTRY_FLOWS_SQL),
+    "monthly_active_travellers": (jobs.monthly_active_travellers, traffic.MONTHLY_ACTIVE_TRAVELLERS_SQL),
+    "flights_in_range": (jobs.flights_in_range, traffic.FLIGHTS_IN_RANGE_SQL),
+    "bookings_with_names": (jobs.bookings_with_names, traffic.BOOKINGS_WITH_NAMES_SQL),
+    "travellers_without_bookings": (jobs.travellers_without_bookings, traffic.TRAVELLERS_WITHOUT_BOOKINGS_SQL),
+    "country_stops": (jobs.country_stops, itinerary.COUNTRY_STOPS_SQL),
+    "away_runs": (jobs.away_runs, itinerary.AWAY_RUNS_SQL),
+    "longest_run": (jobs.longest_run, itinerary.LONGEST_RUN_SQL),
+    "longest_run_distinct": (jobs.longest_run_distinct, itinerary.LONGEST_RUN_DISTINCT_SQL),
+    "longest_run_multi": (jobs.longest_run_multi, itinerary.LONGEST_RUN_MULTI_SQL),
+    "longest_run_top20": (jobs.longest_run_top20, itinerary.LONGEST_RUN_TOP20_SQL),
+    "flight_rank": (jobs.flight_rank, itinerary.FLIGHT_RANK_SQL),
+    "itineraries": (jobs.itineraries, itinerary.ITINERARIES_SQL),
+    "longest_run_from_paths": (jobs.longest_run_from_paths, itinerary.LONGEST_RUN_SQL),
+    "passenger_pairs": (jobs.passenger_pairs, cotravel.PASSENGER_PAIRS_SQL),
+    "shared_flight_counts": (jobs.shared_flight_counts, cotravel.SHARED_FLIGHT_COUNTS_SQL),
+    "shared_flight_spans": (jobs.shared_flight_spans, cotravel.SHARED_FLIGHT_SPANS_SQL),
+    "flown_together": (jobs.flown_together, cotravel.FLOWN_TOGETHER_SQL),
+    "flown_together_in_range": (jobs.flown_together_in_range, cotravel.FLOWN_TOGETHER_IN_RANGE_SQL),
+    "flown_together_top20": (jobs.flown_together_top20, cotravel.FLOWN_TOGETHER_TOP20_SQL),
+    "flown_together_in_range_top20": (
+        jobs.flown_together_in_range_top20, cotravel.FLOWN_TOGETHER_IN_RANGE_TOP20_SQL,
+    ),
+    "flown_together_with_names": (jobs.flown_together_with_names, cotravel.FLOWN_TOGETHER_WITH_NAMES_SQL),
+    "cooccurrence": (jobs.cooccurrence, cotravel.COOCCURRENCE_SQL),
+    "cotravel_degree": (jobs.cotravel_degree, cotravel.COTRAVEL_DEGREE_SQL),
+    "traveller_similarity": (jobs.traveller_similarity, cotravel.TRAVELLER_SIMILARITY_SQL),
+    "same_day_flights": (jobs.same_day_flights, quality.SAME_DAY_FLIGHTS_SQL),
+    "itinerary_breaks": (jobs.itinerary_breaks, quality.ITINERARY_BREAKS_SQL),
+    "null_counts": (jobs.null_counts, quality.NULL_COUNTS_SQL),
+    "null_passenger_ids": (jobs.null_passenger_ids, quality.NULL_PASSENGER_IDS_SQL),
+    "orphan_bookings": (jobs.orphan_bookings, quality.ORPHAN_BOOKINGS_SQL),
+    "duplicate_bookings": (jobs.duplicate_bookings, quality.DUPLICATE_BOOKINGS_SQL),
+    "flight_id_conflicts": (jobs.flight_id_conflicts, quality.FLIGHT_ID_CONFLICTS_SQL),
+    "duplicate_traveller_ids": (jobs.duplicate_traveller_ids, quality.DUPLICATE_TRAVELLER_IDS_SQL),
+    "quality_summary": (jobs.quality_summary, quality.QUALITY_SUMMARY_SQL),
+    "clean_bookings": (jobs.clean_bookings, quality.CLEAN_BOOKINGS_SQL),
+    "csv_report_write": (jobs.csv_report_write, "SELECT * FROM travellers"),
+    "bookings_partitioned_write": (jobs.bookings_partitioned_write, "SELECT * FROM bookings"),
+}
+
+
+@pytest.mark.parametrize("tables", ["sf0.001", "odd"])
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_matches_reference_sql(spark, data_root, tables, name):
+    job, sql = CASES[name]
+    folder = f"{data_root}/{tables}"
+    con = duck_views(folder)
+    assert_same_rows(job(spark, folder), con.sql(sql))
