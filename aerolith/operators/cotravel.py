@@ -55,14 +55,21 @@ def _grid_span():
 
 
 def pair_members(
-    left: DataFrame, right: DataFrame, *, inclusive: bool = False, cell: int = DEFAULT_CELL
+    left: DataFrame,
+    right: DataFrame,
+    *,
+    inclusive: bool = False,
+    cell: int = DEFAULT_CELL,
+    pair_sample_rate: int = 1,
 ) -> DataFrame:
     """Join members of the same flight into pairs ``a < b`` (``a <= b`` if
     ``inclusive``).
 
     ``left`` must hold one row per ``(flight_id, passenger_id)``; ``right`` may
     hold several (for instance one per date).  Columns other than the keys are
-    returned with ``a_`` and ``b_`` prefixes.
+    returned with ``a_`` and ``b_`` prefixes.  ``pair_sample_rate > 1`` keeps
+    only pairs whose hash falls in one of that many buckets, inside the join,
+    for estimators that scale a sample up.
     """
     grid = _grid(left, cell)
     a = left.join(grid, "flight_id").withColumn("_row", _grid_slot()).withColumn("_col", _grid_span())
@@ -87,14 +94,20 @@ def pair_members(
         & (F.col("_col") == F.col("_b_col"))
         & before
     )
+    if pair_sample_rate > 1:
+        cond = cond & (
+            F.pmod(F.xxhash64("a_passenger_id", "b_passenger_id"), F.lit(pair_sample_rate)) == 0
+        )
     return a.join(b, cond, "inner").drop("_row", "_col", "_b_flight", "_b_row", "_b_col")
 
 
-def _occurrences(bookings: DataFrame, with_date: bool, cell: int) -> DataFrame:
+def pair_occurrences(
+    bookings: DataFrame, with_date: bool = False, cell: int = DEFAULT_CELL, pair_sample_rate: int = 1
+) -> DataFrame:
     """One row per (flight, a, b[, b's date]) with ``n`` = m_a * m_b occurrences."""
     left = flight_members(bookings)
     right = flight_members(bookings, with_date=with_date)
-    pairs = pair_members(left, right, cell=cell)
+    pairs = pair_members(left, right, cell=cell, pair_sample_rate=pair_sample_rate)
     cols = [
         "flight_id",
         F.col("a_passenger_id").alias("passenger_1_id"),
@@ -109,7 +122,7 @@ def _occurrences(bookings: DataFrame, with_date: bool, cell: int) -> DataFrame:
 def passenger_pairs(bookings: DataFrame, cell: int = DEFAULT_CELL) -> DataFrame:
     """One row per pair of booking rows on the same flight with ids a < b,
     carrying b's date.  m copies of a's row and k of b's give m * k rows."""
-    occ = _occurrences(bookings, True, cell)
+    occ = pair_occurrences(bookings, True, cell)
     return occ.select(
         "passenger_1_id",
         "passenger_2_id",
@@ -121,7 +134,7 @@ def passenger_pairs(bookings: DataFrame, cell: int = DEFAULT_CELL) -> DataFrame:
 def shared_flight_counts(bookings: DataFrame, cell: int = DEFAULT_CELL) -> DataFrame:
     """Occurrences per pair that ever flew together (repeated rows count again)."""
     return (
-        _occurrences(bookings, False, cell)
+        pair_occurrences(bookings, False, cell)
         .groupBy("passenger_1_id", "passenger_2_id")
         .agg(F.sum("n").alias("flights_together"))
     )
@@ -148,7 +161,7 @@ def _spans(occ: DataFrame) -> DataFrame:
 def shared_flight_spans(bookings: DataFrame, cell: int = DEFAULT_CELL) -> DataFrame:
     """Per pair: occurrences with a known date (b's row) and the first and
     last such date.  Pairs whose occurrences are all undated get 0 and nulls."""
-    return _spans(_occurrences(bookings, True, cell))
+    return _spans(pair_occurrences(bookings, True, cell))
 
 
 def flown_together_in_range(
@@ -165,7 +178,7 @@ def flown_together_in_range(
     the Parquet scan as a pushed filter.
     """
     in_range = bookings.where(in_date_range("flight_date", start, end))
-    return _spans(_occurrences(in_range, True, cell)).where(
+    return _spans(pair_occurrences(in_range, True, cell)).where(
         F.col("flights_together") >= min_flights
     )
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolith.operators import cotravel, itinerary, quality, traffic
+from aerolith.operators import approx, cotravel, graph, itinerary, merge, model, profile, quality, traffic
 from aerolith.plans import report as report_job
 from aerolith.session import work_folder
 from aerolith.sources import feed, files
@@ -316,3 +316,84 @@ def travel_report(spark: SparkSession, folder: str) -> DataFrame:
         f"{folder.rstrip('/')}/travellers.parquet",
         out,
     )
+
+
+# --- summaries, groups and models ---------------------------------------------------
+
+def traveller_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """One summary row per booking passenger."""
+    return profile.traveller_profile(read_bookings(spark, folder), read_travellers(spark, folder), COUNTRY)
+
+
+def country_visits(spark: SparkSession, folder: str) -> DataFrame:
+    """Stops and distinct passengers per country."""
+    return profile.country_visits(read_bookings(spark, folder))
+
+
+def cotravel_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Connected components of the frequent co-travel graph."""
+    return graph.travel_groups(cotravel.flown_together(read_bookings(spark, folder), MIN_FLIGHTS))
+
+
+def next_country_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted next destination for each traveller's held-out last leg."""
+    return model.next_country_model(read_bookings(spark, folder))
+
+
+# --- approximate answers -------------------------------------------------------------
+
+def approx_monthly_active_travellers(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct passengers per (year, month)."""
+    return approx.approx_monthly_active_travellers(read_bookings(spark, folder))
+
+
+def approx_bookings_per_passenger_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate quantiles of bookings per passenger."""
+    return approx.approx_bookings_per_passenger_quantiles(read_bookings(spark, folder))
+
+
+def approx_frequent_flyers(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated 100 heaviest bookers."""
+    return approx.approx_frequent_flyers(read_bookings(spark, folder), TOP_N)
+
+
+def approx_cotravel_pair_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated number of pairs with at least 3 shared flights."""
+    return approx.approx_cotravel_pair_count(read_bookings(spark, folder), MIN_FLIGHTS)
+
+
+def approx_similar_travellers(spark: SparkSession, folder: str) -> DataFrame:
+    """Strongly overlapping pairs found with MinHash LSH."""
+    return approx.approx_similar_travellers(read_bookings(spark, folder))
+
+
+# --- merging landed files --------------------------------------------------------------
+
+def _landed_bookings(spark: SparkSession, folder: str) -> DataFrame:
+    return feed.first_delivery_bookings(read_feed_lines(spark, folder))
+
+
+def feed_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """Bookings whose route or date the landed files report differently."""
+    return merge.feed_corrections(read_bookings(spark, folder), _landed_bookings(spark, folder))
+
+
+def booking_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge landed files into bookings (latest delivery wins); write the
+    merged table and the quarantine; return the merged table read back."""
+    merged, quarantine = merge.upsert_bookings(read_bookings(spark, folder), _landed_bookings(spark, folder))
+    out = work_folder(spark, "booking_upsert")
+    merged.write.mode("overwrite").parquet(f"{out}/bookings")
+    quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")
+    return spark.read.schema(BOOKINGS_SCHEMA).parquet(f"{out}/bookings")
+
+
+def refreshed_travel_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge landed files into bookings, then rebuild the five reports."""
+    merged, quarantine = merge.upsert_bookings(read_bookings(spark, folder), _landed_bookings(spark, folder))
+    out = work_folder(spark, "refreshed_travel_report")
+    merged.write.mode("overwrite").parquet(f"{out}/bookings")
+    quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")
+    bookings = spark.read.schema(BOOKINGS_SCHEMA).parquet(f"{out}/bookings")
+    reports = report_job.travel_reports(bookings, read_travellers(spark, folder))
+    return report_job.write_reports(spark, reports, f"{out}/reports")
