@@ -38,6 +38,9 @@ _KN, _KV, _CHUNK, _LPOS, _SORT = (
 # Sample rows per chunk used to place the chunk boundaries.
 SAMPLE_PER_CHUNK = 40
 SAMPLE_SEED = 17
+# Upper bound on chunks by default: the chunk id is a comparison tree with one
+# literal per boundary, which should stay small enough to compile.
+MAX_CHUNKS = 512
 
 
 def _placeholder(data_type: T.DataType):
@@ -140,21 +143,25 @@ def scan_in_order(
         _KV, F.coalesce(F.col(key), zero)
     )
     keyed = keyed.withColumn(_SORT, _sort_struct(keyed, key, order))
-    chunks = num_chunks or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    chunks = num_chunks or min(
+        MAX_CHUNKS, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    )
     bounds = _chunk_bounds(keyed, chunks)
     sort_schema = keyed.schema[_SORT].dataType
-    chunked = keyed.withColumn(_CHUNK, _chunk_of(F.col(_SORT), bounds, sort_schema)).drop(_SORT)
+    chunked = keyed.withColumn(_CHUNK, _chunk_of(F.col(_SORT), bounds, sort_schema))
 
     chunk_keys = [_KN, _KV, _CHUNK]
     local_w = Window.partitionBy(*chunk_keys).orderBy(*order_cols)
     running_w = local_w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = chunked.withColumn(_LPOS, F.row_number().over(local_w) - 1)
+    local = chunked.drop(_SORT).withColumn(_LPOS, F.row_number().over(local_w) - 1)
     for name, expr in running_sums.items():
         local = local.withColumn(f"_scan_rs_{name}", F.sum(expr).over(running_w))
     for name, source in previous.items():
         local = local.withColumn(f"_scan_pv_{name}", F.lag(F.col(source)).over(local_w))
 
-    # One row per (key, chunk): its size, sums, and first and last rows.
+    # One row per (key, chunk): its size, sums, and first and last rows, read
+    # off the chunk-local window.  Chunk ids are literal ranges, so this branch
+    # and the row branch agree on them even when each is computed separately.
     seg_aggs = [F.count(F.lit(1)).alias("_scan_n")]
     for name, expr in running_sums.items():
         seg_aggs.append(F.sum(expr).alias(f"_scan_tot_{name}"))
