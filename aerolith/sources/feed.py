@@ -69,7 +69,7 @@ def delivery_headers(lines: DataFrame) -> DataFrame:
     """One row per delivery that has a line 1, with ``_header_ok`` and the
     1-based position of each named field (``_pos_<column>``)."""
     head = lines.where(F.col("line_no") == 1).select(
-        *DELIVERY, _fields(_drop_trailing_cr(_drop_bom(F.col("line")))).alias("_h")
+        *DELIVERY, F.split(_drop_trailing_cr(_drop_bom(F.col("line"))), ",", -1).alias("_h")
     )
     expected = F.array(*[F.lit(name) for name in sorted(HEADER_FIELDS)])
     ok = (F.size("_h") == len(HEADER_FIELDS)) & (F.array_sort("_h") == expected)
@@ -181,3 +181,61 @@ def first_delivery_bookings(lines: DataFrame) -> DataFrame:
     file add nothing.  The earliest landing per file is a small aggregate
     joined back, so no file's rows are gathered by a window."""
     return scan_bookings(lines).join(earliest_deliveries(lines), DELIVERY, "left_semi")
+
+
+# Reference SQL (DuckDB dialect, over a view named flight_csv_lines) stating
+# what the parser returns; tests compare.  PARSED_LINES_SQL is the shared
+# prefix: every distinct line with its delivery's header check and fields.
+PARSED_LINES_SQL = """
+WITH lines AS (SELECT DISTINCT * FROM flight_csv_lines),
+heads AS (
+  SELECT file_name, landed_at,
+         string_split(CASE WHEN ends_with(h, chr(13)) THEN substr(h, 1, length(h) - 1) ELSE h END, ',') AS hf
+  FROM (SELECT file_name, landed_at,
+               CASE WHEN starts_with(line, chr(65279)) THEN substr(line, 2) ELSE line END AS h
+        FROM lines WHERE line_no = 1)
+),
+parsed AS (
+  SELECT l.*, coalesce(len(h.hf) = 5
+           AND list_sort(h.hf) = ['date', 'flightId', 'from', 'passengerId', 'to'], false) AS header_ok,
+         list_position(h.hf, 'passengerId') AS p_pid, list_position(h.hf, 'flightId') AS p_fid,
+         list_position(h.hf, 'from') AS p_from, list_position(h.hf, 'to') AS p_to,
+         list_position(h.hf, 'date') AS p_date,
+         list_transform(
+           string_split(CASE WHEN ends_with(l.line, chr(13)) THEN substr(l.line, 1, length(l.line) - 1)
+                             ELSE l.line END, ','),
+           lambda f: CASE WHEN length(f) >= 2 AND starts_with(f, '"') AND ends_with(f, '"')
+                     THEN substr(f, 2, length(f) - 2) ELSE f END) AS f
+  FROM lines l LEFT JOIN heads h ON h.file_name = l.file_name AND h.landed_at = l.landed_at
+),
+checked AS (
+  SELECT *, f[p_pid] AS s_pid, f[p_fid] AS s_fid, f[p_date] AS s_date,
+         header_ok AND line_no > 1 AND len(f) = 5
+         AND (f[p_pid] = '' OR (regexp_full_match(f[p_pid], '[+-]?[0-9]+') AND TRY_CAST(f[p_pid] AS BIGINT) IS NOT NULL))
+         AND (f[p_fid] = '' OR (regexp_full_match(f[p_fid], '[+-]?[0-9]+') AND TRY_CAST(f[p_fid] AS BIGINT) IS NOT NULL))
+         AND (f[p_date] = '' OR (regexp_full_match(f[p_date], '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                                 AND try_strptime(f[p_date], '%Y-%m-%d') IS NOT NULL)) AS data_ok
+  FROM parsed
+)
+"""
+
+CSV_BOOKINGS_SCAN_SQL = PARSED_LINES_SQL + """
+SELECT file_name, landed_at, line_no,
+       CAST(nullif(s_pid, '') AS BIGINT) AS passenger_id, CAST(nullif(s_fid, '') AS BIGINT) AS flight_id,
+       nullif(f[p_from], '') AS origin, nullif(f[p_to], '') AS dest,
+       CAST(strptime(nullif(s_date, ''), '%Y-%m-%d') AS DATE) AS flight_date
+FROM checked WHERE data_ok
+"""
+
+CSV_BAD_LINES_KEYS_SQL = PARSED_LINES_SQL + """
+SELECT file_name, landed_at, line_no, line FROM checked
+WHERE NOT header_ok OR (line_no > 1 AND NOT data_ok)
+"""
+
+FEED_DELIVERIES_SQL = PARSED_LINES_SQL + """
+SELECT file_name, landed_at,
+       CAST(row_number() OVER (PARTITION BY file_name ORDER BY landed_at) AS INTEGER) AS delivery_no,
+       count(*) AS num_lines, count(*) FILTER (WHERE data_ok) AS num_valid,
+       count(*) FILTER (WHERE NOT header_ok OR (line_no > 1 AND NOT data_ok)) AS num_rejected
+FROM checked GROUP BY file_name, landed_at
+"""

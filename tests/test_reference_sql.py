@@ -7,6 +7,7 @@ import pytest
 
 from aerolith.operators import cotravel, itinerary, quality, traffic
 from aerolith.plans import jobs
+from aerolith.sources import feed
 
 from .compare import assert_same_rows
 from .conftest import duck_views
@@ -56,6 +57,8 @@ CASES = {
     "duplicate_traveller_ids": (jobs.duplicate_traveller_ids, quality.DUPLICATE_TRAVELLER_IDS_SQL),
     "quality_summary": (jobs.quality_summary, quality.QUALITY_SUMMARY_SQL),
     "clean_bookings": (jobs.clean_bookings, quality.CLEAN_BOOKINGS_SQL),
+    "csv_bookings_scan": (jobs.csv_bookings_scan, feed.CSV_BOOKINGS_SCAN_SQL),
+    "feed_deliveries": (jobs.feed_deliveries, feed.FEED_DELIVERIES_SQL),
     "csv_report_write": (jobs.csv_report_write, "SELECT * FROM travellers"),
     "bookings_partitioned_write": (jobs.bookings_partitioned_write, "SELECT * FROM bookings"),
 }
@@ -68,3 +71,11 @@ def test_matches_reference_sql(spark, data_root, tables, name):
     folder = f"{data_root}/{tables}"
     con = duck_views(folder)
     assert_same_rows(job(spark, folder), con.sql(sql))
+
+
+@pytest.mark.parametrize("tables", ["sf0.001", "odd"])
+def test_bad_lines_match_reference_sql(spark, data_root, tables):
+    folder = f"{data_root}/{tables}"
+    got = jobs.csv_bad_lines(spark, folder)
+    assert got.where("reason IS NULL").count() == 0
+    assert_same_rows(got.drop("reason"), duck_views(folder).sql(feed.CSV_BAD_LINES_KEYS_SQL))
