@@ -12,6 +12,11 @@ from aerolith.functions.ordered import scan_in_order
 BOOKING_COLUMNS = ["passenger_id", "flight_id", "origin", "dest", "flight_date"]
 
 
+def holds(violations: DataFrame) -> bool:
+    """True when a check found nothing; reads at most one row."""
+    return violations.isEmpty()
+
+
 def same_day_flights(bookings: DataFrame) -> DataFrame:
     """Passengers with more than one booking on one day (nulls group as values)."""
     return (

@@ -62,3 +62,45 @@ def read_feed_lines(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(FEED_LINES_SCHEMA).parquet(
         _table_path(folder, "flight_csv_lines")
     )
+
+
+# The bookings and passenger files as originally exported: comma-separated
+# with a header, in the feed's own column names.
+BOOKINGS_CSV_COLUMNS = {
+    "passengerId": "passenger_id",
+    "flightId": "flight_id",
+    "from": "origin",
+    "to": "dest",
+    "date": "flight_date",
+}
+TRAVELLERS_CSV_COLUMNS = {
+    "passengerId": "passenger_id",
+    "firstName": "first_name",
+    "lastName": "last_name",
+}
+
+
+def _read_named_csv(spark: SparkSession, path: str, columns: dict, schema: T.StructType) -> DataFrame:
+    # The header names bind columns (a file may order them differently);
+    # values are read as text and typed with try_cast, so a malformed value
+    # becomes null instead of failing the whole job.
+    raw = spark.read.option("header", "true").option("inferSchema", "false").csv(path)
+    missing = [name for name in columns if name not in raw.columns]
+    if missing:
+        raise ValueError(f"{path}: header lacks {missing}")
+    types = {f.name: f.dataType for f in schema.fields}
+    return raw.select(
+        *[raw[f"`{src}`"].try_cast(types[dst]).alias(dst) for src, dst in columns.items()]
+    )
+
+
+def read_bookings_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Bookings from CSV files with the header ``passengerId, flightId, from,
+    to, date`` (any order), typed to ``BOOKINGS_SCHEMA``."""
+    return _read_named_csv(spark, path, BOOKINGS_CSV_COLUMNS, BOOKINGS_SCHEMA)
+
+
+def read_travellers_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Passengers from CSV files with the header ``passengerId, firstName,
+    lastName`` (any order), typed to ``TRAVELLERS_SCHEMA``."""
+    return _read_named_csv(spark, path, TRAVELLERS_CSV_COLUMNS, TRAVELLERS_SCHEMA)
