@@ -183,6 +183,22 @@ def flown_together_in_range(
     )
 
 
+def pair_stability(
+    bookings: DataFrame, min_flights: int = 3, cell: int = DEFAULT_CELL
+) -> DataFrame:
+    """For each pair with at least ``min_flights`` occurrences, the number of
+    distinct (year, month)s of b's dated rows in which they flew together:
+    steady companions score many months, a single trip one.  Pairs whose
+    shared rows are all undated score 0."""
+    occ = pair_occurrences(bookings, True, cell)
+    month = F.when(F.col("flight_date").isNotNull(), F.trunc("flight_date", "month"))
+    return (
+        occ.groupBy("passenger_1_id", "passenger_2_id")
+        .agg(F.sum("n").alias("flights_together"), F.count_distinct(month).alias("num_months"))
+        .where(F.col("flights_together") >= min_flights)
+    )
+
+
 def leaderboard(df: DataFrame, metric: str, keys: list[str], n: int = 20) -> DataFrame:
     """The ``n`` rows with the greatest ``metric``, ties by ``keys`` ascending
     (nulls first); a top-k, so only ``n`` rows per task are ever merged."""
@@ -311,6 +327,12 @@ FROM kept a JOIN kept b ON a.flight_id = b.flight_id AND a.passenger_id < b.pass
 GROUP BY 1, 2 HAVING count(*) >= 3
 """
 
+PAIR_STABILITY_SQL = f"""
+SELECT passenger_1_id, passenger_2_id, count(*) AS flights_together,
+       count(DISTINCT date_trunc('month', flight_date)) AS num_months
+FROM ({PASSENGER_PAIRS_SQL}) GROUP BY 1, 2 HAVING count(*) >= 3
+"""
+
 FLOWN_TOGETHER_TOP20_SQL = f"""
 SELECT * FROM ({FLOWN_TOGETHER_SQL})
 ORDER BY flights_together DESC, passenger_1_id, passenger_2_id LIMIT 20

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerolith.functions.columns import in_date_range
@@ -155,6 +155,28 @@ def country_flows(bookings: DataFrame) -> DataFrame:
     )
 
 
+def route_seasonality(bookings: DataFrame) -> DataFrame:
+    """Bookings and distinct flights per route (origin, dest as stored, null a
+    value) and calendar month of a known date, to show when each route peaks.
+
+    ``share_of_route`` is the month's share of the route's dated bookings; the
+    route totals come from a window over the already aggregated table, whose
+    size is bounded by routes times twelve months.
+    """
+    per_month = (
+        bookings.where(F.col("flight_date").isNotNull())
+        .groupBy("origin", "dest", F.month("flight_date").cast("int").alias("month"))
+        .agg(
+            F.count(F.lit(1)).alias("num_bookings"),
+            F.count_distinct("flight_id").alias("num_flights"),
+        )
+    )
+    route = Window.partitionBy("origin", "dest")
+    return per_month.withColumn(
+        "share_of_route", F.col("num_bookings") / F.sum("num_bookings").over(route)
+    )
+
+
 def monthly_active_travellers(bookings: DataFrame) -> DataFrame:
     """Distinct passengers and bookings per (year, month) of a known date."""
     return (
@@ -270,6 +292,13 @@ SELECT CAST(year(flight_date) AS INTEGER) AS year, CAST(month(flight_date) AS IN
 FROM bookings WHERE flight_date IS NOT NULL GROUP BY 1, 2
 """
 
+ROUTE_SEASONALITY_SQL = """
+SELECT origin, dest, CAST(month(flight_date) AS INTEGER) AS month, count(*) AS num_bookings,
+       count(DISTINCT flight_id) AS num_flights,
+       count(*) / sum(count(*)) OVER (PARTITION BY origin, dest) AS share_of_route
+FROM bookings WHERE flight_date IS NOT NULL GROUP BY origin, dest, month(flight_date)
+"""
+
 FLIGHTS_IN_RANGE_SQL = """
 SELECT * FROM bookings WHERE flight_date BETWEEN DATE '2017-01-01' AND DATE '2017-03-01'
 """

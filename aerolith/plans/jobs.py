@@ -82,6 +82,11 @@ def monthly_active_travellers(spark: SparkSession, folder: str) -> DataFrame:
     return traffic.monthly_active_travellers(read_bookings(spark, folder))
 
 
+def route_seasonality(spark: SparkSession, folder: str) -> DataFrame:
+    """Bookings and flights per route and calendar month."""
+    return traffic.route_seasonality(read_bookings(spark, folder))
+
+
 def flights_in_range(spark: SparkSession, folder: str) -> DataFrame:
     """Bookings from 2017-01-01 to 2017-03-01 inclusive."""
     return traffic.flights_in_range(read_bookings(spark, folder), RANGE_START, RANGE_END)
@@ -201,6 +206,11 @@ def flown_together_with_names(spark: SparkSession, folder: str) -> DataFrame:
     return cotravel.with_pair_names(pairs, read_travellers(spark, folder))
 
 
+def pair_stability(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct months in which each frequent pair flew together."""
+    return cotravel.pair_stability(read_bookings(spark, folder), MIN_FLIGHTS)
+
+
 def cooccurrence(spark: SparkSession, folder: str) -> DataFrame:
     """Sparse upper triangle of the co-occurrence matrix."""
     return cotravel.cooccurrence(read_bookings(spark, folder))

@@ -23,6 +23,7 @@ CASES = {
     "country_flows": (jobs.country_flows, traffic.COUNTRY_FLOWS_SQL),
     "monthly_active_travellers": (jobs.monthly_active_travellers, traffic.MONTHLY_ACTIVE_TRAVELLERS_SQL),
     "flights_in_range": (jobs.flights_in_range, traffic.FLIGHTS_IN_RANGE_SQL),
+    "route_seasonality": (jobs.route_seasonality, traffic.ROUTE_SEASONALITY_SQL),
     "bookings_with_names": (jobs.bookings_with_names, traffic.BOOKINGS_WITH_NAMES_SQL),
     "travellers_without_bookings": (jobs.travellers_without_bookings, traffic.TRAVELLERS_WITHOUT_BOOKINGS_SQL),
     "country_stops": (jobs.country_stops, itinerary.COUNTRY_STOPS_SQL),
@@ -44,6 +45,7 @@ CASES = {
         jobs.flown_together_in_range_top20, cotravel.FLOWN_TOGETHER_IN_RANGE_TOP20_SQL,
     ),
     "flown_together_with_names": (jobs.flown_together_with_names, cotravel.FLOWN_TOGETHER_WITH_NAMES_SQL),
+    "pair_stability": (jobs.pair_stability, cotravel.PAIR_STABILITY_SQL),
     "cooccurrence": (jobs.cooccurrence, cotravel.COOCCURRENCE_SQL),
     "cotravel_degree": (jobs.cotravel_degree, cotravel.COTRAVEL_DEGREE_SQL),
     "traveller_similarity": (jobs.traveller_similarity, cotravel.TRAVELLER_SIMILARITY_SQL),
