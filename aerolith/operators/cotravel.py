@@ -293,7 +293,7 @@ def traveller_similarity(
     ).select("passenger_1_id", "passenger_2_id", "shared", "jaccard")
 
 
-# Reference SQL (DuckDB dialect, over a view named bookings) stating what the
+# Expected-result SQL (DuckDB dialect, over a view named bookings) stating what the
 # operators return with the standard parameters; tests compare.
 PASSENGER_PAIRS_SQL = """
 SELECT a.passenger_id AS passenger_1_id, b.passenger_id AS passenger_2_id, b.flight_date

@@ -224,7 +224,7 @@ def longest_run_from_paths(paths: DataFrame, country: str = "uk") -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect, over a view named bookings) stating what the
+# Expected-result SQL (DuckDB dialect, over a view named bookings) stating what the
 # operators return with country 'uk'; tests compare.  LEGS_SQL and STOPS_SQL
 # are the shared prefix: legs in order, then the stops with their run ids.
 _LEG_ORDER_SQL = (

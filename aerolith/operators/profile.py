@@ -53,7 +53,7 @@ def country_visits(bookings: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect, over a view named bookings); tests compare.
+# Expected-result SQL (DuckDB dialect, over a view named bookings); tests compare.
 COUNTRY_VISITS_SQL = itinerary.STOPS_SQL + """
 SELECT country, count(*) AS num_stops, count(DISTINCT passenger_id) AS num_passengers
 FROM labelled WHERE country IS NOT NULL GROUP BY country

@@ -141,7 +141,7 @@ def quality_summary(bookings: DataFrame, travellers: DataFrame) -> DataFrame:
     return out.withColumn("passed", F.col("num_violations") == 0)
 
 
-# Reference SQL (DuckDB dialect, over views named after the tables) stating
+# Expected-result SQL (DuckDB dialect, over views named after the tables) stating
 # what each check returns; tests compare.
 SAME_DAY_FLIGHTS_SQL = """
 SELECT passenger_id, flight_date, count(*) AS num_flights FROM bookings

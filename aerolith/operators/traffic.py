@@ -238,7 +238,7 @@ def travellers_without_bookings(travellers: DataFrame, bookings: DataFrame) -> D
     )
 
 
-# Reference SQL (DuckDB dialect, over views named after the tables) stating
+# Expected-result SQL (DuckDB dialect, over views named after the tables) stating
 # what each operator returns with the standard parameters; tests compare.
 FLIGHTS_PER_MONTH_SQL = """
 SELECT CAST(month(flight_date) AS INTEGER) AS month, count(*) AS num_flights

@@ -183,7 +183,7 @@ def first_delivery_bookings(lines: DataFrame) -> DataFrame:
     return scan_bookings(lines).join(earliest_deliveries(lines), DELIVERY, "left_semi")
 
 
-# Reference SQL (DuckDB dialect, over a view named flight_csv_lines) stating
+# Expected-result SQL (DuckDB dialect, over a view named flight_csv_lines) stating
 # what the parser returns; tests compare.  PARSED_LINES_SQL is the shared
 # prefix: every distinct line with its delivery's header check and fields.
 PARSED_LINES_SQL = """

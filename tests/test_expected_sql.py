@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns exactly the rows DuckDB returns, on
+"""Every job with expected-result SQL returns exactly the rows DuckDB returns, on
 the smallest tables and on the copy with nulls, repeated rows and keys."""
 
 from __future__ import annotations
@@ -68,7 +68,7 @@ CASES = {
 
 @pytest.mark.parametrize("tables", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, data_root, tables, name):
+def test_matches_expected_sql(spark, data_root, tables, name):
     job, sql = CASES[name]
     folder = f"{data_root}/{tables}"
     con = duck_views(folder)
@@ -76,7 +76,7 @@ def test_matches_reference_sql(spark, data_root, tables, name):
 
 
 @pytest.mark.parametrize("tables", ["sf0.001", "odd"])
-def test_bad_lines_match_reference_sql(spark, data_root, tables):
+def test_bad_lines_match_expected_sql(spark, data_root, tables):
     folder = f"{data_root}/{tables}"
     got = jobs.csv_bad_lines(spark, folder)
     assert got.where("reason IS NULL").count() == 0
