@@ -1,12 +1,12 @@
-"""Travel groups: connected components of a co-travel graph.
+"""Connected components of a graph held as a table of edges.
 
-Components are found by iterated minimum-label propagation with pointer
-jumping, all as DataFrame joins and aggregates.  Each round every node takes
-the smallest label among itself and its neighbours, then the label of its
-label; a component's labels shrink towards its smallest id in a number of
-rounds that grows with the logarithm of its diameter in practice.  Each
-round's labels are checkpointed to the session's checkpoint folder, which
-cuts the lineage and lets a lost executor resume from the last round.
+Each round runs two steps over the whole edge table.  The first hangs every
+node's larger neighbours on the smallest node it can see; the second hangs its
+smaller neighbours on the smallest of them.  Both keep the components intact,
+and they end with every node linked to its component's smallest node, after
+about log(n)^2 rounds at most even for one long chain.  A hub with many edges
+is never gathered into one row: its smallest neighbour comes from a partial
+aggregate, and the join that hands it out is one that Spark can split.
 """
 
 from __future__ import annotations
@@ -14,44 +14,64 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aerolith.session import checkpoint_root
+
 
 def connected_components(
-    edges: DataFrame, src: str = "passenger_1_id", dst: str = "passenger_2_id", max_rounds: int = 200
+    edges: DataFrame, src: str = "passenger_1_id", dst: str = "passenger_2_id"
 ) -> DataFrame:
     """``node, component``: the smallest node id in each node's component.
 
-    The edge list is de-duplicated and made symmetric once; a hub with many
-    neighbours is handled by partial aggregation (``min``) and adaptive skew
-    joins, never gathered into one row.
+    Edges count in both directions; repeated edges, loops and edges with a
+    null end change nothing, and a node without any edge to another node has
+    no row.  The rounds go on until the edges stop changing.  Each round is
+    written to the session's checkpoint folder, so a lost executor costs one
+    round at most.
     """
-    pairs = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where(F.col("a") != F.col("b"))
-    links = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    links = links.checkpoint()
-    labels = links.select(F.col("a").alias("node")).distinct().withColumn("label", F.col("node"))
-    labels = labels.checkpoint()
-    for _ in range(max_rounds):
-        offered = (
-            links.join(labels.withColumnRenamed("node", "a"), "a")
-            .groupBy(F.col("b").alias("node"))
-            .agg(F.min("label").alias("offer"))
-        )
-        relaxed = labels.join(offered, "node", "left").select(
-            "node", F.least("label", F.coalesce("offer", "label")).alias("label")
-        )
-        jumped = relaxed.join(
-            relaxed.select(F.col("node").alias("label"), F.col("label").alias("hop")), "label", "left"
-        ).select("node", F.least("label", F.coalesce("hop", "label")).alias("label"))
-        jumped = jumped.checkpoint()
-        changed = (
-            jumped.join(labels.withColumnRenamed("label", "old"), "node")
-            .where(F.col("label") != F.col("old"))
-            .limit(1)
-            .count()
-        )
-        labels = jumped
-        if changed == 0:
+    checkpoint_root(edges.sparkSession)
+    a, b = F.col(src), F.col(dst)
+    links = (
+        edges.where(a != b)
+        .select(F.greatest(a, b).alias("node"), F.least(a, b).alias("lower"))
+        .distinct()
+        .checkpoint()
+    )
+    state = _fingerprint(links)
+    while True:
+        links = _link_smaller(_link_larger(links)).checkpoint()
+        before, state = state, _fingerprint(links)
+        if state == before:
             break
-    return labels.select("node", F.col("label").alias("component"))
+    roots = links.select(F.col("lower").alias("node")).distinct()
+    return links.select("node", F.col("lower").alias("component")).unionByName(
+        roots.withColumn("component", F.col("node"))
+    )
+
+
+def _link_larger(links: DataFrame) -> DataFrame:
+    """Hang each node's larger neighbours on its smallest neighbour or itself."""
+    ends = links.select(F.col("lower").alias("seen_by"), F.col("lower").alias("seen")).unionByName(
+        links.select(F.col("node").alias("seen_by"), F.col("lower").alias("seen"))
+    )
+    lowest = ends.groupBy(F.col("seen_by").alias("lower")).agg(F.min("seen").alias("lowest"))
+    return links.join(lowest, "lower").select("node", F.col("lowest").alias("lower")).distinct()
+
+
+def _link_smaller(links: DataFrame) -> DataFrame:
+    """Hang each node and its smaller neighbours on the smallest of them."""
+    lowest = links.groupBy("node").agg(F.min("lower").alias("lowest"))
+    moved = (
+        links.join(lowest, "node")
+        .where(F.col("lower") != F.col("lowest"))
+        .select(F.col("lower").alias("node"), F.col("lowest").alias("lower"))
+    )
+    return lowest.select("node", F.col("lowest").alias("lower")).unionByName(moved).distinct()
+
+
+def _fingerprint(links: DataFrame) -> tuple:
+    """A few numbers that change whenever the set of edges does."""
+    hashed = F.xxhash64("node", "lower").cast("decimal(38,0)")
+    return tuple(links.agg(F.count(F.lit(1)), F.sum(hashed)).first())
 
 
 def travel_groups(pairs: DataFrame) -> DataFrame:

@@ -103,6 +103,21 @@ def test_sketches_stay_within_bounds(spark, data_root):
         assert abs(n - true[pid]) <= 0.001 * total
 
 
+def test_a_long_shuffled_chain_is_one_component(spark):
+    ids = list(range(5000))
+    random.Random(3).shuffle(ids)
+    chain = spark.createDataFrame(list(zip(ids, ids[1:])), "a long, b long")
+    rows = graph.connected_components(chain, "a", "b").collect()
+    assert len(rows) == 5000 and {r["component"] for r in rows} == {0}
+
+
+def test_components_ignore_loops_repeats_and_nulls(spark):
+    edges = spark.createDataFrame([(1, 1), (5, 3), (3, 5), (3, 9), (None, 3), (7, None), (8, 7)], "a long, b long")
+    rows = {tuple(r) for r in graph.connected_components(edges, "a", "b").collect()}
+    assert rows == {(3, 3), (5, 3), (9, 3), (7, 7), (8, 7)}
+    assert graph.connected_components(edges.limit(0), "a", "b").count() == 0
+
+
 def test_similar_travellers_are_verified(spark):
     rng = random.Random(4)
     rows = [(rng.randint(1, 40), rng.randint(1, 30), "a", "b", D1) for _ in range(600)]
