@@ -29,6 +29,7 @@ from aerolith.llm.storage import stored
 
 MIN_WORDS = 50
 
+_BASE = 0x9E3779B97F4A7C15
 _BREAKS = re.compile(rb"(?<=\n)|(?<=[.!?] )")
 
 
@@ -68,6 +69,17 @@ def _smallest(hashes: np.ndarray, start: np.ndarray, stop: np.ndarray) -> np.nda
     return np.minimum.reduceat(np.append(hashes, np.iinfo(np.int64).max), ends)[::2]
 
 
+def _run_hashes(hashes: np.ndarray, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
+    """A hash of each run's pieces in order: a polynomial in an odd base, whose
+    values for all runs follow from one running sum."""
+    def powers(base: int, n: int) -> np.ndarray:
+        return np.cumprod(np.append(np.uint64(1), np.full(n, base, np.uint64)))
+
+    up, down = powers(_BASE, len(hashes)), powers(pow(_BASE, -1, 1 << 64), len(hashes))
+    sums = np.append(np.uint64(0), np.cumsum(hashes.view(np.uint64) * up[:-1]))
+    return ((sums[stop] - sums[start]) * down[start]).view(np.int64)
+
+
 def _outline(min_words: int):
     schema = pa.schema([("doc", pa.int64()), ("body", pa.int64()), ("hashes", pa.binary()),
                         ("words", pa.binary()), ("marks", pa.list_(pa.int64()))])
@@ -97,14 +109,14 @@ def _extend(min_words: int):
             for row in batch.to_pylist():
                 hashes = np.frombuffer(row["hashes"], np.int64)
                 start, stop = _runs(np.frombuffer(row["words"], np.int32), min_words)
-                start, stop = np.unique(np.stack((start, stop)), axis=1)
+                width = len(hashes) + 1
+                start, stop = np.divmod(np.unique(start * width + stop), width)
                 marks = _smallest(hashes, start, stop)
                 keep = np.isin(marks, row["shared"])
                 start, stop, marks = start[keep], stop[keep], marks[keep]
-                runs = [xxhash.xxh64_intdigest(hashes[a:b].tobytes()) for a, b in zip(start, stop)]
-                n = len(runs)
+                n = len(marks)
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(marks), pa.array(np.array(runs, np.uint64).view(np.int64)),
+                    pa.array(marks), pa.array(_run_hashes(hashes, start, stop)),
                     pa.array([row["doc"]] * n, pa.int64()), pa.array([row["body"]] * n, pa.int64()),
                     pa.array(start, pa.int32()), pa.array(stop, pa.int32())], schema=schema)
 

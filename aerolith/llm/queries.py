@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from aerolith.llm import decontaminate, packing, quality
 from aerolith.llm import line_dedup as lines
 from aerolith.llm import simhash_dedup as simhash
 
@@ -18,3 +19,21 @@ def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
 def simhash_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's SimHash over four-word shingles and its near-duplicate group."""
     return simhash.near_duplicates(spark.read.parquet(f"{folder}/documents.parquet"), shingle_words=4, max_bits=4)
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every benchmark item found in a document, with its place and similarity."""
+    documents = spark.read.parquet(f"{folder}/documents.parquet")
+    return decontaminate.find_leaks(documents, spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's pieces, packed into sequences of 1,024 tokens."""
+    return packing.pack(spark.read.parquet(f"{folder}/documents.parquet"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's quality score, and whether it is good enough to keep."""
+    documents = spark.read.parquet(f"{folder}/documents.parquet")
+    scored = quality.classify(documents, spark.read.parquet(f"{folder}/labels.parquet"))
+    return scored.select("doc_id", "quality_score", "keep")
