@@ -25,15 +25,18 @@ from pyspark.sql import functions as F
 from aerolith.llm.words import plain_words
 
 #: Documents used for training: about so many with a label, and so many without.
-LABELLED_ROWS = 20_000
-UNLABELLED_ROWS = 10_000
-ROUNDS = 3
+LABELLED_ROWS = 10_000
+UNLABELLED_ROWS = 5_000
+ROUNDS = 2
 #: Probability from which a view's opinion is passed on, and how many a round.
 SURE = 0.97
 PASSED_ON = 500
+#: Documents of the sample that a feature must occur in.
+LEAST_ROWS = 3
 
 _SLOTS = 1 << 18
-_STEPS = 60
+_STEPS = 200
+_PACE = 0.3
 _PUNCTUATION = bytes(c for c in range(33, 127) if not chr(c).isalnum())
 _CAPITALS = bytes(range(65, 91))
 _DIGITS = bytes(range(48, 58))
@@ -62,46 +65,40 @@ def metadata_features(lang: str | None, source: str | None, n_chars: int | None)
     return np.unique([crc32(f.encode("utf-8", "replace")) % _SLOTS for f in facts]).astype(np.int32)
 
 
-class Rows:
-    """Feature numbers of many documents; each has at least one."""
-
-    def __init__(self, features: list[np.ndarray]):
-        self.sizes = np.array([len(f) for f in features], np.int64)
-        self.slots = np.concatenate(features) if features else np.empty(0, np.int32)
-        self.starts = np.cumsum(self.sizes) - self.sizes
-
-    def times(self, weights: np.ndarray) -> np.ndarray:
-        return np.add.reduceat(weights[self.slots], self.starts) if len(self.sizes) else np.empty(0)
-
-    def sums(self, values: np.ndarray) -> np.ndarray:
-        return np.bincount(self.slots, np.repeat(values, self.sizes), _SLOTS + 512)
-
-
 def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
 def fit(features: list[np.ndarray], good: np.ndarray) -> np.ndarray:
     """Weights of a logistic regression whose features are scaled by how
-    unevenly they fall on the two classes; the last weight is the constant."""
-    rows, n_good = Rows(features), max(good.sum(), 1)
-    n_bad = max(len(good) - good.sum(), 1)
-    rate = np.log((rows.sums(good) + 1) / (n_good + 2)) - np.log((rows.sums(1.0 - good) + 1) / (n_bad + 2))
+    unevenly they fall on the two classes; the last weight is the constant.
+    Features of fewer than ``LEAST_ROWS`` documents have no weight."""
+    n_good, n_bad = max(good.sum(), 1), max(len(good) - good.sum(), 1)
+    slots = np.concatenate(features)
+    used = np.flatnonzero(np.bincount(slots, minlength=_SLOTS + 512) >= LEAST_ROWS)
+    column = np.full(_SLOTS + 512, -1)
+    column[used] = np.arange(len(used))
+    column, of = column[slots], np.repeat(np.arange(len(features)), [len(f) for f in features])
+    column, of = column[column >= 0], of[column >= 0]
+    sums = lambda values: np.bincount(column, values[of], len(used))
+    rate = np.log((sums(good) + 1) / (n_good + 2)) - np.log((sums(1.0 - good) + 1) / (n_bad + 2))
     share = np.where(good > 0, 0.5 / n_good, 0.5 / n_bad)
-    weights, mean, square, constant = np.zeros(len(rate)), np.zeros(len(rate) + 1), np.zeros(len(rate) + 1), 0.0
+    scale = rate[column]
+    weights, mean, square = (np.zeros(len(used) + 1) for _ in range(3))
     for step in range(1, _STEPS + 1):
-        error = share * (_sigmoid(rows.times(weights * rate) + constant) - good)
-        slope = np.append(rows.sums(error) * rate + 1e-5 * weights, error.sum())
+        scores = np.bincount(of, weights[column] * scale, len(features)) + weights[-1]
+        error = share * (_sigmoid(scores) - good)
+        slope = np.append(sums(error) * rate + 1e-5 * weights[:-1], error.sum())
         mean += 0.1 * (slope - mean)
         square += 0.01 * (slope**2 - square)
-        move = 0.1 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
-        weights -= move[:-1]
-        constant -= move[-1]
-    return np.append(weights * rate, constant)
+        weights -= _PACE * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
+    out = np.zeros(_SLOTS + 513)
+    out[used], out[-1] = weights[:-1] * rate, weights[-1]
+    return out
 
 
 def _score(features: list[np.ndarray], weights: np.ndarray) -> np.ndarray:
-    return Rows(features).times(weights[:-1]) + weights[-1]
+    return np.array([weights[f].sum() for f in features]) + weights[-1]
 
 
 def calibrate(scores: np.ndarray, good: np.ndarray) -> np.ndarray:
