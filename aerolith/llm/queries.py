@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aerolith.llm import decontaminate, packing, quality
+from aerolith.llm import decontaminate, embedding_dedup, packing, quality
 from aerolith.llm import line_dedup as lines
 from aerolith.llm import simhash_dedup as simhash
 
@@ -37,3 +37,8 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     documents = spark.read.parquet(f"{folder}/documents.parquet")
     scored = quality.classify(documents, spark.read.parquet(f"{folder}/labels.parquet"))
     return scored.select("doc_id", "quality_score", "keep")
+
+
+def vector_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's near-duplicate links and group, whatever the labels."""
+    return embedding_dedup.near_duplicate_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"))

@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerolith.llm.storage import stored
+from aerolith.llm.trees import Trees
 from aerolith.operators.graph import connected_components
 
 SHINGLE_WORDS = 4
@@ -85,33 +86,13 @@ def gray_rank(codes: np.ndarray) -> np.ndarray:
     return rank
 
 
-class _Trees:
-    """Disjoint sets over positions, joined many pairs at a time."""
-
-    def __init__(self, n: int):
-        self.parent = np.arange(n)
-
-    def roots(self) -> np.ndarray:
-        while not np.array_equal(up := self.parent[self.parent], self.parent):
-            self.parent = up
-        return self.parent
-
-    def join(self, a: np.ndarray, b: np.ndarray) -> None:
-        while len(a):
-            roots = self.roots()
-            a, b = roots[a], roots[b]
-            apart = a != b
-            a, b = a[apart], b[apart]
-            np.minimum.at(self.parent, np.maximum(a, b), np.minimum(a, b))
-
-
 def link_groups(group: np.ndarray, codes: np.ndarray, max_bits: int) -> np.ndarray:
     """For each code, the position of the one that stands for its linked set.
 
     ``group`` is sorted; only codes of the same group are compared.  ``codes``
     are unsigned 64-bit numbers in Gray order within each group.
     """
-    trees = _Trees(len(codes))
+    trees = Trees(len(codes))
     # Levels of the index, from single codes up to one node for each group:
     # shared bits, their values, group, and where each node's children begin.
     levels = [(np.full(len(codes), ~np.uint64(0)), codes, group, np.arange(len(codes) + 1))]
