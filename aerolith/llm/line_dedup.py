@@ -136,7 +136,9 @@ def repeated_runs(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame
         "outlines",
     )
     marks = outlines.select("doc", "body", F.explode("marks").alias("mark"))
-    shared = marks.groupBy("mark").count().where("count > 1").select("mark")
+    # Both sides of a join are read from files or shuffled as they are: only then
+    # can Spark split the rows of one very frequent fingerprint or run.
+    shared = stored(marks.groupBy("mark").count().where("count > 1").select("mark"), "shared-marks")
     places = marks.join(shared, "mark", "left_semi").groupBy("doc", "body").agg(F.collect_set("mark").alias("shared"))
     same = F.col("o.doc").eqNullSafe(F.col("p.doc")) & (F.col("o.body") == F.col("p.body"))
     runs = stored(
@@ -146,7 +148,7 @@ def repeated_runs(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame
     )
     place = F.struct("doc", "body", "start", "stop")
     first = runs.groupBy("mark", "run").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-    repeated = first.where(F.col("first") != F.col("last")).select("mark", "run", "first")
+    repeated = stored(first.where(F.col("first") != F.col("last")).select("mark", "run", "first"), "repeated-runs")
     within_first = (
         F.col("doc").eqNullSafe(F.col("first.doc")) & (F.col("body") == F.col("first.body"))
         & (F.col("start") < F.col("first.stop"))

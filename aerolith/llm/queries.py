@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aerolith.llm import decontaminate, embedding_dedup, packing, quality
+from aerolith.llm import decontaminate, embedding_dedup, html_text, packing, quality
 from aerolith.llm import line_dedup as lines
 from aerolith.llm import simhash_dedup as simhash
 
@@ -42,3 +42,8 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def vector_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every vector's near-duplicate links and group, whatever the labels."""
     return embedding_dedup.near_duplicate_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's main text."""
+    return html_text.extract_main_text(spark.read.parquet(f"{folder}/pages.parquet"))
