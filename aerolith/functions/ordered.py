@@ -5,11 +5,11 @@ key into one task.  When one key holds a large share of the table (a pooled
 account, or the null id) that task becomes the whole job.  ``scan_in_order``
 computes the same per-key quantities without that limit:
 
-1. a seeded sample of the sort keys (``(key, order...)``) gives chunk
-   boundaries, so a hot key is cut into several consecutive chunks.  The
-   boundaries are computed once and become literals in the plan, so every
-   branch that evaluates the chunk id agrees on it (Spark's own range
-   partitioner re-samples on each evaluation);
+1. the rows are range-partitioned by ``(key, order...)`` into chunks of about
+   ``CHUNK_ROWS`` rows, so a hot key is cut into several consecutive chunks,
+   and ten times the rows give ten times the chunks.  The chunked rows are
+   written to the shared checkpoint folder once, so that every later step sees
+   the same chunks;
 2. a window over ``(key, chunk)`` computes chunk-local positions, running
    sums and previous rows, with every task bounded by the chunk size;
 3. a small table with one row per ``(key, chunk)`` turns the local values
@@ -17,93 +17,33 @@ computes the same per-key quantities without that limit:
    the key's first row;
 4. one join on ``(key, chunk)`` applies them.  The big side is already
    partitioned on those columns by step 2, so only the small table moves.
-
-The only data brought to the driver is the sample of sort keys, whose size
-is set by the number of chunks, not by the table.
 """
 
 from __future__ import annotations
 
-import datetime as _dt
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-_KN, _KV, _CHUNK, _LPOS, _SORT = (
-    "_scan_knull", "_scan_kval", "_scan_chunk", "_scan_lpos", "_scan_sort",
-)
-
-# Sample rows per chunk used to place the chunk boundaries.
-SAMPLE_PER_CHUNK = 40
-SAMPLE_SEED = 17
-# Upper bound on chunks by default: the chunk id is a comparison tree with one
-# literal per boundary, which should stay small enough to compile.
-MAX_CHUNKS = 512
-
-
-def _placeholder(data_type: T.DataType):
-    if isinstance(data_type, T.StringType):
-        return ""
-    if isinstance(data_type, T.DateType):
-        return _dt.date(1970, 1, 1)
-    if isinstance(data_type, T.TimestampType):
-        return _dt.datetime(1970, 1, 1)
-    if isinstance(data_type, T.BooleanType):
-        return False
-    return 0
-
-
-def _sort_struct(df: DataFrame, key: str, order: Sequence[str]) -> Column:
-    """A struct whose natural order is ``key`` then ``order``, ascending with
-    nulls first (null key last), with no null fields inside."""
-    fields = [F.col(_KN).alias("k0"), F.col(_KV).alias("k1")]
-    for i, name in enumerate(order):
-        dtype = df.schema[name].dataType
-        fields.append(F.col(name).isNotNull().alias(f"n{i}"))
-        fields.append(
-            F.coalesce(F.col(name), F.lit(_placeholder(dtype)).cast(dtype)).alias(f"v{i}")
-        )
-    return F.struct(*fields)
-
-
-def _chunk_of(sort_key: Column, bounds: list, schema: T.StructType) -> Column:
-    """Index of the chunk holding ``sort_key``: a balanced tree of struct
-    comparisons against the sorted ``bounds``, log2(chunks) deep."""
 
-    def literal(row) -> Column:
-        return F.struct(
-            *[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(row, schema.fields)]
-        )
+from aerolith.session import work_folder
 
-    def build(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi + 1) // 2
-        return F.when(sort_key < literal(bounds[mid - 1]), build(lo, mid - 1)).otherwise(
-            build(mid, hi)
-        )
+_KN, _KV, _CHUNK, _LPOS = "_scan_knull", "_scan_kval", "_scan_chunk", "_scan_lpos"
 
-    return build(0, len(bounds))
+# Aimed number of rows in a chunk, which bounds what one task sorts for a key.
+CHUNK_ROWS = 250_000
 
 
-def _chunk_bounds(keyed: DataFrame, chunks: int) -> list:
-    total = keyed.count()
-    if total == 0 or chunks <= 1:
-        return []
-    fraction = min(1.0, SAMPLE_PER_CHUNK * chunks / total)
-    sample = sorted(
-        tuple(r[0]) for r in keyed.select(_SORT).sample(fraction=fraction, seed=SAMPLE_SEED).collect()
-    )
-    bounds = []
-    for i in range(1, chunks):
-        if not sample:
-            break
-        b = sample[min(len(sample) - 1, i * len(sample) // chunks)]
-        if not bounds or b > bounds[-1]:
-            bounds.append(b)
-    return bounds
+def _in_chunks(keyed: DataFrame, order: Sequence[Column], chunks: int) -> DataFrame:
+    """``keyed`` with the number of each row's chunk; chunks follow each other
+    in the order of key and ``order``."""
+    if chunks <= 1:
+        return keyed.withColumn(_CHUNK, F.lit(0))
+    spark = keyed.sparkSession
+    path = work_folder(spark, "ordered_scan")
+    ranged = keyed.repartitionByRange(chunks, _KN, _KV, *order)
+    ranged.withColumn(_CHUNK, F.spark_partition_id()).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def scan_in_order(
@@ -142,26 +82,20 @@ def scan_in_order(
     keyed = df.withColumn(_KN, F.col(key).isNull()).withColumn(
         _KV, F.coalesce(F.col(key), zero)
     )
-    keyed = keyed.withColumn(_SORT, _sort_struct(keyed, key, order))
-    chunks = num_chunks or min(
-        MAX_CHUNKS, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    )
-    bounds = _chunk_bounds(keyed, chunks)
-    sort_schema = keyed.schema[_SORT].dataType
-    chunked = keyed.withColumn(_CHUNK, _chunk_of(F.col(_SORT), bounds, sort_schema))
+    chunks = num_chunks or -(-df.count() // CHUNK_ROWS)
+    chunked = _in_chunks(keyed, order_cols, chunks)
 
     chunk_keys = [_KN, _KV, _CHUNK]
     local_w = Window.partitionBy(*chunk_keys).orderBy(*order_cols)
     running_w = local_w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = chunked.drop(_SORT).withColumn(_LPOS, F.row_number().over(local_w) - 1)
+    local = chunked.withColumn(_LPOS, F.row_number().over(local_w) - 1)
     for name, expr in running_sums.items():
         local = local.withColumn(f"_scan_rs_{name}", F.sum(expr).over(running_w))
     for name, source in previous.items():
         local = local.withColumn(f"_scan_pv_{name}", F.lag(F.col(source)).over(local_w))
 
     # One row per (key, chunk): its size, sums, and first and last rows, read
-    # off the chunk-local window.  Chunk ids are literal ranges, so this branch
-    # and the row branch agree on them even when each is computed separately.
+    # off the chunk-local window.
     seg_aggs = [F.count(F.lit(1)).alias("_scan_n")]
     for name, expr in running_sums.items():
         seg_aggs.append(F.sum(expr).alias(f"_scan_tot_{name}"))

@@ -58,6 +58,60 @@ def stops_with_runs(bookings: DataFrame, countries: Sequence[str] = ()) -> DataF
     return scanned.select("passenger_id", F.inline(stops))
 
 
+def ordered_legs(bookings: DataFrame, country: str = "uk") -> DataFrame:
+    """Every booking as a numbered leg of its passenger's itinerary.
+
+    ``leg_no`` counts from 1, ``previous_dest`` is where the leg before arrived,
+    and ``run_id`` is the ``away_runs`` run that holds the leg's dest.
+    """
+    legs = scan_in_order(
+        bookings.select(*LEG_COLUMNS), "passenger_id", LEG_ORDER, position="_before",
+        running_sums={"_visits": _country_flag("dest", country)},
+        previous={"previous_dest": "dest"}, first={"_first_origin": "origin"},
+    )
+    started = F.when(is_country("_first_origin", country), 1).otherwise(0)
+    return legs.select(
+        "passenger_id", (F.col("_before") + 1).cast("int").alias("leg_no"), "flight_id", "origin", "dest", "flight_date",
+        "previous_dest", (started + F.col("_visits")).cast("int").alias("run_id"),
+    )
+
+
+ORDERED_LEGS_SQL = """
+SELECT passenger_id, row_number() OVER w AS leg_no, flight_id, origin, dest, flight_date,
+       lag(dest) OVER w AS previous_dest,
+       CAST(count(*) FILTER (dest = 'uk') OVER w
+            + CASE WHEN first_value(origin) OVER w = 'uk' THEN 1 ELSE 0 END AS INT) AS run_id
+FROM bookings
+WINDOW w AS (PARTITION BY passenger_id ORDER BY flight_date NULLS FIRST, flight_id NULLS FIRST,
+             origin NULLS FIRST, dest NULLS FIRST ROWS UNBOUNDED PRECEDING)
+"""
+
+
+def days_in_country(bookings: DataFrame) -> DataFrame:
+    """Days that each passenger spent in each country between arriving and flying on.
+
+    A stay lasts from a leg's date to the next leg's; stays with an unknown date
+    and the time after the last leg don't count.  Null is a country of its own.
+    """
+    known = bookings.where(F.col("passenger_id").isNotNull()).select(*LEG_COLUMNS)
+    legs = scan_in_order(known, "passenger_id", LEG_ORDER, position="_before",
+                         previous={"country": "dest", "_arrived": "flight_date"})
+    stays = legs.where((F.col("_before") > 0) & F.col("_arrived").isNotNull() & F.col("flight_date").isNotNull())
+    return stays.groupBy("passenger_id", "country").agg(
+        F.sum(F.date_diff("flight_date", "_arrived")).cast("long").alias("num_days"))
+
+
+DAYS_IN_COUNTRY_SQL = """
+SELECT passenger_id, dest AS country, CAST(sum(left_on - flight_date) AS BIGINT) AS num_days
+FROM (SELECT *, lead(flight_date) OVER w AS left_on, lead(1) OVER w AS flies_on
+      FROM bookings WHERE passenger_id IS NOT NULL
+      WINDOW w AS (PARTITION BY passenger_id ORDER BY flight_date NULLS FIRST, flight_id NULLS FIRST,
+                   origin NULLS FIRST, dest NULLS FIRST))
+WHERE flies_on = 1 AND left_on IS NOT NULL AND flight_date IS NOT NULL
+GROUP BY ALL
+"""
+
+
 def country_stops(bookings: DataFrame) -> DataFrame:
     """Each passenger's flat sequence of countries: stop 0 is the first origin,
     stop k the k-th leg's dest.  A passenger with r legs has r + 1 stops."""

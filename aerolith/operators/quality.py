@@ -208,3 +208,52 @@ WITH counts AS (
 )
 SELECT "check", CAST(n AS BIGINT) AS num_violations, n = 0 AS passed FROM counts
 """
+
+
+def mended_bookings(bookings: DataFrame) -> DataFrame:
+    """Bookings with standard country codes and one route and date per flight.
+
+    Countries lose blanks and tabs around them and A-Z become a-z.  A flight's
+    origin, dest and date are the most frequent known values among its rows;
+    ties go to the earliest date or lowest text.  Rows without a flight id keep
+    their own values.  A flight with very many rows is counted by partial
+    aggregates and its values are joined back.
+    """
+    ascii_lower = lambda c: F.translate(c, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    standard = lambda c: F.nullif(ascii_lower(F.regexp_replace(c, r"^[ \t]+|[ \t]+\z", "")), F.lit(""))
+    rows = bookings.select("passenger_id", "flight_id", standard("origin").alias("origin"), standard("dest").alias("dest"),
+                           "flight_date")
+    texts = F.array(*[F.struct(F.lit(c).alias("field"), F.col(c).cast("string").alias("value"))
+                      for c in ("origin", "dest", "flight_date")])
+    counts = rows.where("flight_id IS NOT NULL").select("flight_id", F.inline(texts)).where("value IS NOT NULL").groupBy(
+        "flight_id", "field", "value").agg(F.count(F.lit(1)).alias("n"))
+
+    def usual(field: str):
+        best = F.min(F.when(F.col("field") == field, F.struct(-F.col("n"), "value")))
+        return best["value"].alias(f"_{field}")
+
+    flights = counts.groupBy("flight_id").agg(usual("origin"), usual("dest"), usual("flight_date"))
+    pick = lambda c, kind: F.when(F.col("flight_id").isNull(), F.col(c)).otherwise(F.col(f"_{c}").cast(kind)).alias(c)
+    return rows.join(flights, "flight_id", "left").select(
+        "passenger_id", "flight_id", pick("origin", "string"), pick("dest", "string"), pick("flight_date", "date"))
+
+
+MENDED_BOOKINGS_SQL = """
+WITH rows AS (
+  SELECT passenger_id, flight_id, flight_date,
+         nullif(translate(trim(origin, ' ' || chr(9)), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '') AS origin,
+         nullif(translate(trim(dest, ' ' || chr(9)), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '') AS dest
+  FROM bookings),
+o AS (SELECT flight_id, origin FROM rows WHERE origin IS NOT NULL GROUP BY flight_id, origin
+      QUALIFY row_number() OVER (PARTITION BY flight_id ORDER BY count(*) DESC, origin) = 1),
+d AS (SELECT flight_id, dest FROM rows WHERE dest IS NOT NULL GROUP BY flight_id, dest
+      QUALIFY row_number() OVER (PARTITION BY flight_id ORDER BY count(*) DESC, dest) = 1),
+t AS (SELECT flight_id, flight_date FROM rows WHERE flight_date IS NOT NULL GROUP BY flight_id, flight_date
+      QUALIFY row_number() OVER (PARTITION BY flight_id ORDER BY count(*) DESC, flight_date) = 1)
+SELECT r.passenger_id, r.flight_id,
+       CASE WHEN r.flight_id IS NULL THEN r.origin ELSE o.origin END AS origin,
+       CASE WHEN r.flight_id IS NULL THEN r.dest ELSE d.dest END AS dest,
+       CASE WHEN r.flight_id IS NULL THEN r.flight_date ELSE t.flight_date END AS flight_date
+FROM rows r LEFT JOIN o ON r.flight_id = o.flight_id LEFT JOIN d ON r.flight_id = d.flight_id
+LEFT JOIN t ON r.flight_id = t.flight_id
+"""

@@ -283,11 +283,32 @@ def clean_bookings(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(BOOKINGS_SCHEMA).parquet(f"{out}/clean")
 
 
+def mended_bookings(spark: SparkSession, folder: str) -> DataFrame:
+    """Write bookings with standard countries and one route and date per flight;
+    return the table read back."""
+    out = work_folder(spark, "mended_bookings")
+    quality.mended_bookings(read_bookings(spark, folder)).write.parquet(out)
+    return spark.read.schema(BOOKINGS_SCHEMA).parquet(out)
+
+
+def ordered_legs(spark: SparkSession, folder: str) -> DataFrame:
+    """Every booking as a numbered leg with its run outside the country."""
+    return itinerary.ordered_legs(read_bookings(spark, folder), COUNTRY)
+
+
+def days_in_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Days per passenger and country."""
+    return itinerary.days_in_country(read_bookings(spark, folder))
+
+
 # --- files -------------------------------------------------------------------------
 
 def csv_bookings_scan(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed rows of the landed booking files, bound by header names."""
-    return feed.scan_bookings(read_feed_lines(spark, folder))
+    """Typed rows of the landed booking files, bound by header names; the lines
+    that don't fit are written to a quarantine table."""
+    lines = read_feed_lines(spark, folder)
+    feed.bad_lines(lines).write.parquet(work_folder(spark, "quarantined_lines"))
+    return feed.scan_bookings(lines)
 
 
 def csv_bad_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -300,6 +321,11 @@ def feed_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     return feed.deliveries(read_feed_lines(spark, folder))
 
 
+def feed_latency(spark: SparkSession, folder: str) -> DataFrame:
+    """Deliveries by the days between their flight day and their landing."""
+    return feed.feed_latency(read_feed_lines(spark, folder))
+
+
 def csv_report_write(spark: SparkSession, folder: str) -> DataFrame:
     """Write the passenger list as one CSV file twice (the second replacing
     the first) and read it back."""
@@ -407,3 +433,11 @@ def refreshed_travel_report(spark: SparkSession, folder: str) -> DataFrame:
     bookings = spark.read.schema(BOOKINGS_SCHEMA).parquet(f"{out}/bookings")
     reports = report_job.travel_reports(bookings, read_travellers(spark, folder))
     return report_job.write_reports(spark, reports, f"{out}/reports")
+
+
+def booking_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every version of each booking with its times; return the table read back."""
+    out = work_folder(spark, "booking_history")
+    history = merge.booking_history(read_bookings(spark, folder), _landed_bookings(spark, folder))
+    history.write.parquet(out)
+    return spark.read.schema(history.schema).parquet(out)

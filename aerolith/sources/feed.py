@@ -37,8 +37,9 @@ SCAN_COLUMNS = [
 ]
 BAD_LINE_COLUMNS = ["file_name", "landed_at", "line_no", "line", "reason"]
 
-_ID_PATTERN = r"^[+-]?[0-9]+$"
-_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+# \z is the very end; $ would also match before a final line break.
+_ID_PATTERN = r"^[+-]?[0-9]+\z"
+_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _BOM = "﻿"
 
 
@@ -154,7 +155,11 @@ def bad_lines(lines: DataFrame) -> DataFrame:
 def deliveries(lines: DataFrame) -> DataFrame:
     """One row per delivery: its number among the file's deliveries (by
     landing time), its line count, and accepted and rejected data lines."""
-    parsed = parse_lines(lines)
+    return audit_deliveries(parse_lines(lines))
+
+
+def audit_deliveries(parsed: DataFrame) -> DataFrame:
+    """``deliveries`` from lines that ``parse_lines`` has parsed."""
     per_delivery = parsed.groupBy(*DELIVERY).agg(
         F.count(F.lit(1)).alias("num_lines"),
         F.count_if((F.col("_kind") == "data") & F.col("_valid")).alias("num_valid"),
@@ -170,6 +175,27 @@ def deliveries(lines: DataFrame) -> DataFrame:
     )
 
 
+def feed_latency(lines: DataFrame) -> DataFrame:
+    """Deliveries by ``latency_days``, the days from the flight day in a file's
+    name to the (UTC) day on which the delivery landed.
+
+    A name of another form than ``flights_yyyyMMdd_...``, or without a real date
+    in that place, gives a null.
+    """
+    day = F.try_to_date(F.nullif(F.regexp_extract("file_name", r"(?s)^flights_([0-9]{8})_.*", 1), F.lit("")), "yyyyMMdd")
+    days = lines.select(*DELIVERY).distinct().select(F.date_diff(F.to_date("landed_at"), day).alias("latency_days"))
+    return days.groupBy("latency_days").agg(F.count(F.lit(1)).alias("num_deliveries"))
+
+
+FEED_LATENCY_SQL = """
+SELECT CASE WHEN regexp_matches(file_name, '^flights_[0-9]{8}_')
+            THEN landed_at::DATE - try_strptime(file_name[9:16], '%Y%m%d')::DATE END::INT AS latency_days,
+       count(*) AS num_deliveries
+FROM (SELECT DISTINCT file_name, landed_at FROM flight_csv_lines)
+GROUP BY 1
+"""
+
+
 def earliest_deliveries(lines: DataFrame) -> DataFrame:
     """``file_name, landed_at`` of the earliest delivery of each file, whether
     or not any of its lines are valid."""

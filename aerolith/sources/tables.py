@@ -7,6 +7,7 @@ a file whose columns drift fails loudly instead of being silently re-typed.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # One row per passenger on a flight (a booking, not a flight).
@@ -80,27 +81,59 @@ TRAVELLERS_CSV_COLUMNS = {
 }
 
 
-def _read_named_csv(spark: SparkSession, path: str, columns: dict, schema: T.StructType) -> DataFrame:
-    # The header names bind columns (a file may order them differently);
-    # values are read as text and typed with try_cast, so a malformed value
-    # becomes null instead of failing the whole job.
-    raw = spark.read.option("header", "true").option("inferSchema", "false").csv(path)
-    missing = [name for name in columns if name not in raw.columns]
-    if missing:
-        raise ValueError(f"{path}: header lacks {missing}")
-    types = {f.name: f.dataType for f in schema.fields}
-    return raw.select(
-        *[raw[f"`{src}`"].try_cast(types[dst]).alias(dst) for src, dst in columns.items()]
+# Stands for a quoted empty field while reading, which Spark would make null.
+_EMPTY = "\u0001"
+_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_INTEGER = r"^[+-]?[0-9]+\z"
+
+
+def load_named_csv(
+    spark: SparkSession, path: str, columns: dict[str, str], schema: T.StructType
+) -> tuple[DataFrame, DataFrame]:
+    """``(rows, quarantine)`` of the CSV files in a folder, each with a header.
+
+    ``columns`` maps the header's names to those of ``schema``; every file binds
+    its fields by its own header, in whatever order.  An empty field is null, a
+    quoted empty one an empty text.  Rows with more or fewer fields than names,
+    an id that is no 64-bit integer or a date that doesn't exist, and all rows of
+    a file without a proper header, go to the quarantine as ``file``, ``fields``
+    (the values as read) and ``record`` (the raw text if the fields don't fit).
+    """
+    names = [f"_f{i}" for i in range(len(columns))]
+    raw_schema = ", ".join(f"{n} string" for n in names) + ", _record string"
+    raw = (
+        spark.read.schema(raw_schema)
+        .options(header="false", multiLine="true", encoding="UTF-8", escape='"', emptyValue=_EMPTY, mode="PERMISSIVE",
+                 columnNameOfCorruptRecord="_record", enforceSchema="true")
+        .csv(path)
+        .select(F.col("_metadata.file_path").alias("file"), F.array(*names).alias("fields"), F.col("_record").alias("record"))
     )
+    is_header = F.array_sort("fields") == F.array(*[F.lit(n) for n in sorted(columns)])
+    is_header = F.coalesce(is_header, F.lit(False))
+    headers = raw.where(is_header).groupBy("file").agg(F.min("fields").alias("header"))
+    bound = raw.where(~is_header).join(headers, "file", "left")
+    values, valid = [], F.col("record").isNull() & F.col("header").isNotNull()
+    for source, target in columns.items():
+        kind = schema[target].dataType
+        text = F.get("fields", F.array_position("header", source).cast("int") - 1)
+        if isinstance(kind, T.StringType):
+            values.append(F.when(text == _EMPTY, F.lit("")).otherwise(text).alias(target))
+            continue
+        value = text.try_cast(kind)
+        pattern = _DATE if isinstance(kind, T.DateType) else _INTEGER
+        valid = valid & (text.isNull() | (text.rlike(pattern) & value.isNotNull()))
+        values.append(value.alias(target))
+    bound = bound.withColumn("_valid", valid)
+    return bound.where("_valid").select(*values), bound.where("NOT _valid").select("file", "fields", "record")
 
 
 def read_bookings_csv(spark: SparkSession, path: str) -> DataFrame:
     """Bookings from CSV files with the header ``passengerId, flightId, from,
-    to, date`` (any order), typed to ``BOOKINGS_SCHEMA``."""
-    return _read_named_csv(spark, path, BOOKINGS_CSV_COLUMNS, BOOKINGS_SCHEMA)
+    to, date`` (any order in each file); rows that don't fit are left out."""
+    return load_named_csv(spark, path, BOOKINGS_CSV_COLUMNS, BOOKINGS_SCHEMA)[0]
 
 
 def read_travellers_csv(spark: SparkSession, path: str) -> DataFrame:
     """Passengers from CSV files with the header ``passengerId, firstName,
-    lastName`` (any order), typed to ``TRAVELLERS_SCHEMA``."""
-    return _read_named_csv(spark, path, TRAVELLERS_CSV_COLUMNS, TRAVELLERS_SCHEMA)
+    lastName`` (any order in each file); rows that don't fit are left out."""
+    return load_named_csv(spark, path, TRAVELLERS_CSV_COLUMNS, TRAVELLERS_SCHEMA)[0]

@@ -18,14 +18,13 @@ readers.  Per batch:
 * ``quarantine``: rejected lines, with a reason;
 * ``deliveries``: one audit row per delivery, numbered after the file's
   deliveries in earlier batches;
-* report deltas: earliest date per flight, bookings per passenger, pair
+* report deltas: earliest date per flight, bookings per passenger, and pair
   occurrences added by the batch's bookings (including pairs with earlier
-  bookings of the same flights), and the longest run of every passenger
-  the batch touched, recomputed over all of that passenger's legs, so late
-  files re-order legs correctly.
+  bookings of the same flights).
 
 Reports combine the committed deltas when read: ``min`` of dates, sums of
-counts and of pair occurrences, and the latest longest run per passenger.
+counts and of pair occurrences.  Longest runs depend on the order of all legs,
+so they are computed from the committed bookings when they are asked for.
 """
 
 from __future__ import annotations
@@ -38,8 +37,18 @@ from aerolith.operators import cotravel, itinerary, traffic
 from aerolith.sources import feed
 from aerolith.sources.tables import BOOKINGS_SCHEMA, FEED_LINES_SCHEMA
 
-TABLES = ("bookings", "quarantine", "deliveries", "flight_dates", "passenger_counts",
-          "pair_deltas", "longest_runs", "commits")
+# Columns of each table.  Readers state them, because a batch that was stopped
+# can leave a folder without any data file from which they could be inferred.
+_KEYS = "file_name string, landed_at timestamp"
+TABLES = {
+    "bookings": f"{_KEYS}, line_no int, passenger_id long, flight_id long, origin string, dest string, flight_date date",
+    "quarantine": f"{_KEYS}, line_no int, line string, reason string",
+    "deliveries": f"{_KEYS}, delivery_no int, num_lines long, num_valid long, num_rejected long",
+    "flight_dates": "flight_id long, flight_date date",
+    "passenger_counts": "passenger_id long, num_flights long",
+    "pair_deltas": "passenger_1_id long, passenger_2_id long, n long",
+    "commits": "committed_batch long",
+}
 
 
 def _part(store: str, table: str, batch_id: int) -> str:
@@ -53,7 +62,7 @@ def _read_table(spark: SparkSession, store: str, table: str) -> DataFrame | None
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(hpath) or not fs.listStatus(hpath):
         return None
-    return spark.read.option("basePath", path).parquet(path)
+    return spark.read.schema(f"{TABLES[table]}, batch_id long").option("basePath", path).parquet(path)
 
 
 def committed(spark: SparkSession, store: str, table: str, before: int | None = None) -> DataFrame | None:
@@ -70,10 +79,6 @@ def committed(spark: SparkSession, store: str, table: str, before: int | None =
     return df.join(ids, "batch_id", "left_semi")
 
 
-def _null_safe_semi(df: DataFrame, keys: DataFrame, column: str) -> DataFrame:
-    return df.join(keys, df[column].eqNullSafe(keys["_k"]), "left_semi")
-
-
 def process_batch(spark: SparkSession, store: str, lines: DataFrame, batch_id: int) -> None:
     """Everything one micro-batch writes; safe to run again with the same id."""
     lines = feed.distinct_lines(lines).persist()
@@ -81,7 +86,7 @@ def process_batch(spark: SparkSession, store: str, lines: DataFrame, batch_id: i
     earlier = committed(spark, store, "deliveries", before=batch_id)
 
     # Delivery audit, numbered after the file's deliveries in earlier batches.
-    audit = feed.deliveries(lines)
+    audit = feed.audit_deliveries(parsed)
     if earlier is not None:
         prior = earlier.groupBy("file_name").agg(F.count(F.lit(1)).alias("_prior"))
         audit = audit.join(prior, "file_name", "left").withColumn(
@@ -99,7 +104,7 @@ def process_batch(spark: SparkSession, store: str, lines: DataFrame, batch_id: i
     parsed.where(~F.col("_valid")).select(*feed.BAD_LINE_COLUMNS).write.mode("overwrite").parquet(
         _part(store, "quarantine", batch_id)
     )
-    new = spark.read.parquet(_part(store, "bookings", batch_id)).select(*BOOKINGS_SCHEMA.names)
+    new = spark.read.schema(TABLES["bookings"]).parquet(_part(store, "bookings", batch_id)).select(*BOOKINGS_SCHEMA.names)
 
     traffic.flight_dates(new).write.mode("overwrite").parquet(_part(store, "flight_dates", batch_id))
     traffic.bookings_per_passenger(new).write.mode("overwrite").parquet(
@@ -120,12 +125,6 @@ def process_batch(spark: SparkSession, store: str, lines: DataFrame, batch_id: i
     )
     deltas.write.mode("overwrite").parquet(_part(store, "pair_deltas", batch_id))
 
-    touched = new.select(F.col("passenger_id").alias("_k")).distinct()
-    legs = _null_safe_semi(old_all.unionByName(new), touched, "passenger_id")
-    itinerary.longest_run(legs, "uk").write.mode("overwrite").parquet(
-        _part(store, "longest_runs", batch_id)
-    )
-
     spark.createDataFrame([(batch_id,)], "committed_batch long").write.mode("overwrite").parquet(
         _part(store, "commits", batch_id)
     )
@@ -202,11 +201,6 @@ def flown_together(spark: SparkSession, store: str, min_flights: int = 3) -> Dat
     return totals.where(F.col("flights_together") >= min_flights)
 
 
-def longest_run(spark: SparkSession, store: str) -> DataFrame:
-    """Each passenger's longest run outside 'uk', as of the latest batch that
-    brought legs of that passenger."""
-    runs = committed(spark, store, "longest_runs")
-    latest = runs.groupBy("passenger_id").agg(
-        F.max_by("longest_run", "batch_id").alias("longest_run")
-    )
-    return latest.select("passenger_id", F.col("longest_run").cast("int").alias("longest_run"))
+def longest_run(spark: SparkSession, store: str, country: str = "uk") -> DataFrame:
+    """Each passenger's longest run outside ``country`` over everything ingested."""
+    return itinerary.longest_run(ingested_bookings(spark, store), country)

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from aerolith.operators import cotravel, itinerary, quality, traffic
+from aerolith.operators import cotravel, itinerary, profile, quality, traffic
 from aerolith.plans import jobs
 from aerolith.sources import feed
 
@@ -61,6 +61,11 @@ CASES = {
     "clean_bookings": (jobs.clean_bookings, quality.CLEAN_BOOKINGS_SQL),
     "csv_bookings_scan": (jobs.csv_bookings_scan, feed.CSV_BOOKINGS_SCAN_SQL),
     "feed_deliveries": (jobs.feed_deliveries, feed.FEED_DELIVERIES_SQL),
+    "feed_latency": (jobs.feed_latency, feed.FEED_LATENCY_SQL),
+    "mended_bookings": (jobs.mended_bookings, quality.MENDED_BOOKINGS_SQL),
+    "ordered_legs": (jobs.ordered_legs, itinerary.ORDERED_LEGS_SQL),
+    "days_in_country": (jobs.days_in_country, itinerary.DAYS_IN_COUNTRY_SQL),
+    "country_visits": (jobs.country_visits, profile.COUNTRY_VISITS_SQL),
     "csv_report_write": (jobs.csv_report_write, "SELECT * FROM travellers"),
     "bookings_partitioned_write": (jobs.bookings_partitioned_write, "SELECT * FROM bookings"),
 }

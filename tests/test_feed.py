@@ -78,3 +78,9 @@ def test_repeated_line_rows_are_copies(spark):
     doubled = {k: v for k, v in FILES.items() if k[0] == "b.csv"}
     lines = feed_lines(spark, doubled)
     assert feed.scan_bookings(lines.unionByName(lines)).count() == 2
+
+
+def test_an_id_with_a_line_break_is_rejected(spark):
+    lines = feed_lines(spark, {("c.csv", T1): ["passengerId,flightId,from,to,date", "1\r,10,uk,fr,2017-03-04", "1,10\r,uk,fr,"]})
+    assert feed.scan_bookings(lines).count() == 0
+    assert feed.bad_lines(lines).count() == 2

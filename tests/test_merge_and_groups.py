@@ -90,7 +90,7 @@ def test_sketches_stay_within_bounds(spark, data_root):
         JOIN bookings b ON a.flight_id = b.flight_id AND a.passenger_id < b.passenger_id
         GROUP BY 1, 2 HAVING count(*) >= 3)""").fetchall()[0][0]
     b = jobs.read_bookings(spark, folder)
-    est = approx.approx_cotravel_pair_count(b, 3, pilot_rate=8, target_hits=500).collect()[0][0]
+    est = approx.approx_cotravel_pair_count(b, 3).collect()[0][0]
     assert abs(est - exact) <= 0.05 * exact
     exact_months = {(y, m): n for y, m, n in con.sql(
         "SELECT year(flight_date), month(flight_date), count(DISTINCT passenger_id) FROM bookings "
@@ -103,6 +103,15 @@ def test_sketches_stay_within_bounds(spark, data_root):
         assert abs(n - true[pid]) <= 0.001 * total
 
 
+def test_history_ends_in_the_merged_table(spark, data_root):
+    for tables in ("sf0.001", "odd"):
+        history = jobs.booking_history(spark, f"{data_root}/{tables}")
+        merged = jobs.booking_upsert(spark, f"{data_root}/{tables}").distinct()
+        current = history.where("valid_to IS NULL").select(*merged.columns)
+        assert current.exceptAll(merged).count() == 0 and merged.exceptAll(current).count() == 0
+        assert history.where("valid_from >= valid_to").count() == 0
+
+
 def test_a_long_shuffled_chain_is_one_component(spark):
     ids = list(range(5000))
     random.Random(3).shuffle(ids)

@@ -26,11 +26,11 @@ def test_report_job_from_csv_inputs(spark):
         fh.write("passengerId,firstName,lastName\n1,Ana,Kafen\n2,Bo,Li\n")
     b = tables.read_bookings_csv(spark, bookings_csv)
     assert b.schema == tables.BOOKINGS_SCHEMA
-    assert b.where("passenger_id = 4").collect()[0]["flight_date"] is None
+    assert b.where("passenger_id = 4").count() == 0
     out = os.path.join(root, "reports")
     for _ in range(2):
         counts = dict(run_travel_report(spark, bookings_csv, travellers_csv, out, input_format="csv").collect())
-    assert counts == {"flights_per_month": 2, "frequent_flyers": 4, "longest_run": 4,
+    assert counts == {"flights_per_month": 1, "frequent_flyers": 3, "longest_run": 3,
                       "flown_together": 3, "flown_together_in_range": 3}
     for name, header in REPORT_HEADERS.items():
         folder = os.path.join(out, name)
@@ -40,3 +40,17 @@ def test_report_job_from_csv_inputs(spark):
             assert fh.readline().rstrip("\n") == ",".join(header)
     assert quality.holds(quality.same_day_flights(b))
     assert not quality.holds(quality.orphan_bookings(b, tables.read_travellers_csv(spark, travellers_csv)))
+
+
+def test_csv_files_bind_by_their_own_header(spark, tmp_path):
+    # Made-up files of different column orders, with rows that don't fit.
+    (tmp_path / "a.csv").write_text(
+        'passengerId,flightId,from,to,date\n1,10,uk,"a ""b"", c\nd",2017-01-02\n,11,"",,\nx,12,uk,fr,2017-01-02\n', "utf-8")
+    (tmp_path / "b.csv").write_text("date,to,from,flightId,passengerId\n2017-01-03, De,uk,20,2\n2017-02-30,de,uk,21,2\n1,2\n")
+    (tmp_path / "c.csv").write_text("1,2,uk,fr,2017-01-02\n")
+    rows, bad = tables.load_named_csv(
+        spark, f"file://{tmp_path}", tables.BOOKINGS_CSV_COLUMNS, tables.BOOKINGS_SCHEMA)
+    day = dt.date(2017, 1, 2)
+    assert sorted(map(tuple, rows.collect()), key=str) == sorted([
+        (1, 10, "uk", 'a "b", c\nd', day), (None, 11, "", None, None), (2, 20, "uk", " De", dt.date(2017, 1, 3))], key=str)
+    assert sorted(r["fields"][0] for r in bad.collect()) == ["1", "1", "2017-02-30", "x"]
