@@ -1,7 +1,7 @@
 """Removal of passages that repeat an earlier passage, within or across documents.
 
-Texts are cut into pieces at line breaks and sentence ends, and each piece is
-hashed.  Winnowing picks fingerprints: the smallest hash in every shortest run
+Texts are cut into pieces at line breaks, sentence ends and capitals, and each
+piece is hashed.  Winnowing picks fingerprints: the smallest hash in every shortest run
 of pieces that holds ``min_words`` words.  Two copies of a passage that long
 always pick the same fingerprint, so joining fingerprints finds every repeat
 while most documents drop out at once.  Around each shared fingerprint the
@@ -30,17 +30,21 @@ from aerolith.llm.storage import stored
 MIN_WORDS = 50
 
 _BASE = 0x9E3779B97F4A7C15
-_BREAKS = re.compile(rb"(?<=\n)|(?<=[.!?] )")
+#: What follows a space where a capital letter stands: Latin, Greek or Cyrillic.
+_CAPITAL = rb"(?=[A-Z]|\xc3[\x80-\x9e]|\xce[\x91-\xab]|\xd0[\x80-\xaf])"
+_STARTS = re.compile(b" " + _CAPITAL)
+_BREAKS = re.compile(rb"(?<=\n)|(?<=[.!?] )|(?<= )" + _CAPITAL)
 
 
 def pieces(text: bytes) -> list[bytes]:
-    """The text cut after each line break and each sentence end; the pieces
-    joined give the text again."""
+    """The text cut after each line break and each sentence end, and before each
+    word with a capital, where a passage may begin in the middle of a sentence;
+    the pieces joined give the text again."""
     if b"\0" in text:
         return _BREAKS.split(text)
     for end in (b"\n", b". ", b"! ", b"? "):
         text = text.replace(end, end + b"\0")
-    return text.split(b"\0")
+    return _STARTS.sub(b" \0", text).split(b"\0")
 
 
 def _hashes(text: bytes) -> tuple[np.ndarray, np.ndarray]:

@@ -19,7 +19,7 @@ def cleaned(spark, rows):
 
 
 def test_pieces_join_to_the_text():
-    for text in (b"", b"a. b! c?\n\nd", b"\n\n", b"nul\0in. here\nx", "é. ü\n".encode()):
+    for text in (b"", b"a. b! c?\n\nd", b"\n\n", b"nul\0in. Here\nx Y", "é. ü\n".encode()):
         assert b"".join(line_dedup.pieces(text)) == text
 
 
@@ -43,6 +43,19 @@ def test_repeats_of_fifty_words_go_wherever_they_sit(spark):
     }
 
 
+def test_a_passage_may_begin_in_the_middle_of_a_sentence(spark):
+    rng = random.Random(5)
+    shared = " ".join(start + sentence(rng, 13) for start in ("The ", "É", "A ", "О"))
+    rows = [(i, f"{sentence(rng, 9)[:-1]} {shared} {sentence(rng, 9)}") for i in range(3)]
+    got = cleaned(spark, rows)
+    assert got == {rows[0]: 0} | {(i, t.replace(shared + " ", "")): 54 for i, t in rows[1:]}
+
+
+def test_null_bytes_do_not_change_the_pieces():
+    text = "one. Two three\nFour É Five".encode()
+    assert line_dedup.pieces(text + b"\0")[:-1] == line_dedup.pieces(text)[:-1] != [text]
+
+
 def test_repeats_inside_a_document_and_repeated_rows(spark):
     rng = random.Random(2)
     line = sentence(rng, 60)
