@@ -140,6 +140,28 @@ def shared_flight_counts(bookings: DataFrame, cell: int = DEFAULT_CELL) -> DataF
     )
 
 
+def added_pair_counts(earlier: DataFrame, new: DataFrame, cell: int = DEFAULT_CELL) -> DataFrame:
+    """Occurrences ``n`` per pair that the bookings ``new`` add to ``earlier`` ones:
+    new with new and new with earlier, each counted once."""
+    rows = _usable(earlier).select("flight_id", "passenger_id", F.lit(0).alias("_new")).unionByName(
+        _usable(new).select("flight_id", "passenger_id", F.lit(1).alias("_new"))
+    )
+    members = rows.groupBy("flight_id", "passenger_id").agg(
+        F.count(F.lit(1)).alias("m"), (F.count(F.lit(1)) - F.sum("_new")).alias("old")
+    )
+    added = F.col("a_m") * F.col("b_m") - F.col("a_old") * F.col("b_old")
+    return (
+        pair_members(members, members, cell=cell)
+        .select(
+            F.col("a_passenger_id").alias("passenger_1_id"), F.col("b_passenger_id").alias("passenger_2_id"),
+            added.alias("n"),
+        )
+        .where(F.col("n") > 0)
+        .groupBy("passenger_1_id", "passenger_2_id")
+        .agg(F.sum("n").alias("n"))
+    )
+
+
 def flown_together(
     bookings: DataFrame, min_flights: int = 3, cell: int = DEFAULT_CELL
 ) -> DataFrame:
@@ -369,6 +391,25 @@ SELECT passenger_id, count(*) AS num_companions, max(flights_together) AS max_fl
 FROM sides GROUP BY passenger_id
 """
 
+FLIGHT_PARTIES_SQL = f"""
+WITH RECURSIVE aboard AS (SELECT DISTINCT flight_id, passenger_id FROM bookings
+                          WHERE flight_id IS NOT NULL AND passenger_id IS NOT NULL),
+pairs AS MATERIALIZED ({FLOWN_TOGETHER_SQL}),
+companions AS (SELECT passenger_1_id AS a, passenger_2_id AS b FROM pairs
+               UNION ALL SELECT passenger_2_id, passenger_1_id FROM pairs),
+links AS MATERIALIZED (
+  SELECT x.flight_id, c.a, c.b FROM aboard x JOIN companions c ON c.a = x.passenger_id
+  JOIN aboard y ON y.flight_id = x.flight_id AND y.passenger_id = c.b
+),
+reached AS (
+  SELECT flight_id, passenger_id, passenger_id AS other FROM aboard
+  UNION SELECT r.flight_id, r.passenger_id, l.b
+  FROM reached r JOIN links l ON l.flight_id = r.flight_id AND l.a = r.other
+)
+SELECT flight_id, passenger_id, min(other) AS party_id, count(*) AS party_size
+FROM reached GROUP BY 1, 2
+"""
+
 TRAVELLER_SIMILARITY_SQL = """
 WITH m AS (SELECT DISTINCT flight_id, passenger_id FROM bookings
            WHERE flight_id IS NOT NULL AND passenger_id IS NOT NULL),

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aerolith.operators import cotravel
 from aerolith.session import checkpoint_root
 
 
@@ -74,6 +75,29 @@ def _fingerprint(links: DataFrame) -> tuple:
     return tuple(links.agg(F.count(F.lit(1)), F.sum(hashed)).first())
 
 
+def flight_parties(bookings: DataFrame, companions: DataFrame) -> DataFrame:
+    """``flight_id, passenger_id, party_id, party_size`` for everyone aboard each flight.
+
+    A party is a group of passengers on one flight who are linked by pairs of
+    the table ``companions``, directly or through others aboard; party_id is
+    its smallest passenger id.  Someone without a companion aboard is a party
+    of one.  Bookings without a flight or passenger id play no part.
+    """
+    aboard = cotravel.flight_members(bookings).select("flight_id", "passenger_id")
+    together = cotravel.pair_occurrences(bookings).join(
+        companions, ["passenger_1_id", "passenger_2_id"], "left_semi"
+    )
+    seats = [F.struct("flight_id", F.col(p).alias("passenger_id")).alias(p) for p in ("passenger_1_id", "passenger_2_id")]
+    linked = connected_components(together.select(*seats)).select(
+        "node.flight_id", "node.passenger_id", F.col("component.passenger_id").alias("party_id")
+    )
+    parties = aboard.join(linked, ["flight_id", "passenger_id"], "left").withColumn(
+        "party_id", F.coalesce("party_id", "passenger_id")
+    )
+    sizes = parties.groupBy("flight_id", "party_id").agg(F.count(F.lit(1)).alias("party_size"))
+    return parties.join(sizes, ["flight_id", "party_id"]).select("flight_id", "passenger_id", "party_id", "party_size")
+
+
 def travel_groups(pairs: DataFrame) -> DataFrame:
     """``passenger_id, group_id, group_size`` for every passenger in a pair
     table: group_id is the smallest id of the connected component."""

@@ -371,6 +371,12 @@ def cotravel_groups(spark: SparkSession, folder: str) -> DataFrame:
     return graph.travel_groups(cotravel.flown_together(read_bookings(spark, folder), MIN_FLIGHTS))
 
 
+def flight_parties(spark: SparkSession, folder: str) -> DataFrame:
+    """Passengers of each flight, grouped with the companions they often fly with."""
+    bookings = read_bookings(spark, folder)
+    return graph.flight_parties(bookings, cotravel.flown_together(bookings, MIN_FLIGHTS))
+
+
 def next_country_model(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted next destination for each traveller's held-out last leg."""
     return model.next_country_model(read_bookings(spark, folder))

@@ -114,16 +114,8 @@ def process_batch(spark: SparkSession, store: str, lines: DataFrame, batch_id: i
     old_all = committed(spark, store, "bookings", before=batch_id)
     old_all = old_all.select(*BOOKINGS_SCHEMA.names) if old_all is not None else new.limit(0)
     touched_flights = new.where(F.col("flight_id").isNotNull()).select("flight_id").distinct()
-    old = old_all.join(touched_flights, "flight_id", "left_semi").select(*BOOKINGS_SCHEMA.names)
-    grown = cotravel.shared_flight_counts(old.unionByName(new)).withColumn("_sign", F.lit(1))
-    before = cotravel.shared_flight_counts(old).withColumn("_sign", F.lit(-1))
-    deltas = (
-        grown.unionByName(before)
-        .groupBy("passenger_1_id", "passenger_2_id")
-        .agg(F.sum(F.col("flights_together") * F.col("_sign")).alias("n"))
-        .where(F.col("n") != 0)
-    )
-    deltas.write.mode("overwrite").parquet(_part(store, "pair_deltas", batch_id))
+    old = old_all.join(touched_flights, "flight_id", "left_semi")
+    cotravel.added_pair_counts(old, new).write.mode("overwrite").parquet(_part(store, "pair_deltas", batch_id))
 
     spark.createDataFrame([(batch_id,)], "committed_batch long").write.mode("overwrite").parquet(
         _part(store, "commits", batch_id)

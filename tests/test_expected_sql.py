@@ -49,6 +49,7 @@ CASES = {
     "cooccurrence": (jobs.cooccurrence, cotravel.COOCCURRENCE_SQL),
     "cotravel_degree": (jobs.cotravel_degree, cotravel.COTRAVEL_DEGREE_SQL),
     "traveller_similarity": (jobs.traveller_similarity, cotravel.TRAVELLER_SIMILARITY_SQL),
+    "flight_parties": (jobs.flight_parties, cotravel.FLIGHT_PARTIES_SQL),
     "same_day_flights": (jobs.same_day_flights, quality.SAME_DAY_FLIGHTS_SQL),
     "itinerary_breaks": (jobs.itinerary_breaks, quality.ITINERARY_BREAKS_SQL),
     "null_counts": (jobs.null_counts, quality.NULL_COUNTS_SQL),

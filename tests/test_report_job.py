@@ -34,10 +34,11 @@ def test_report_job_from_csv_inputs(spark):
                       "flown_together": 3, "flown_together_in_range": 3}
     for name, header in REPORT_HEADERS.items():
         folder = os.path.join(out, name)
-        names = files.data_files(spark, folder)
-        assert len(names) == 1
-        with open(os.path.join(folder, names[0]), encoding="utf-8") as fh:
-            assert fh.readline().rstrip("\n") == ",".join(header)
+        texts = [open(os.path.join(folder, n), encoding="utf-8").read() for n in files.data_files(spark, folder)]
+        lines = "".join(texts).splitlines()
+        assert lines[0] == ",".join(header)
+        assert len(lines) == 1 + counts[name] and lines.count(lines[0]) == 1
+    assert lines[1:] == ["1,2,4,2017-01-01,2017-01-04", "1,3,4,2017-01-01,2017-01-04", "2,3,4,2017-01-01,2017-01-04"]
     assert quality.holds(quality.same_day_flights(b))
     assert not quality.holds(quality.orphan_bookings(b, tables.read_travellers_csv(spark, travellers_csv)))
 
