@@ -185,7 +185,7 @@ def _rewrite(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def remove_repeated_passages(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """``doc_id, text, removed_words`` and the other columns of ``documents``.
 
-    A passage of ``min_words`` words or more, made of whole lines or sentences,
+    A passage of ``min_words`` words or more, made of whole pieces (see ``pieces``),
     stays where it occurs first (smallest doc_id, then first in the text) and
     goes everywhere else; shorter repeats stay.  A text may end up empty, but
     every row stays.  Rows that agree in doc_id and text count as one document
