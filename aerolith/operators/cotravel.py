@@ -5,12 +5,13 @@ Pairs are built in three steps, each sized for skewed data:
 1. bookings collapse to one row per ``(flight, passenger[, date])`` with a
    multiplicity ``m`` (a partial aggregate, so a seat block of identical rows
    costs one row);
-2. each flight gets a grid size ``g = ceil(passengers / cell)``; the ``a``
-   side of a flight is hashed into ``g`` rows of the grid and replicated over
-   its ``g`` columns, the ``b`` side the other way round.  Joining on
-   ``(flight, row, column)`` yields every pair exactly once, and no task
-   compares more than ``cell x cell`` passengers however full the flight is.
-   Ordinary flights have ``g = 1`` and are not replicated at all;
+2. members of a flight meet in a join on the flight, with one shuffle.  Flights
+   with more than ``cell`` rows are looked for first.  If there are any, each
+   gets a grid size ``g = ceil(rows / cell)``; the ``a`` side of the flight is
+   hashed into ``g`` rows of the grid and replicated over its ``g`` columns, the
+   ``b`` side the other way round.  Joining on ``(flight, row, column)`` yields
+   every pair exactly once, and no task compares much more than ``cell x cell``
+   passengers however full the flight is;
 3. pairs ``a < b`` aggregate with ``m_a * m_b`` occurrences each, so repeated
    rows count again exactly as if every row had been paired.
 """
@@ -24,8 +25,10 @@ from pyspark.sql import functions as F
 
 from aerolith.functions.columns import in_date_range
 
-# Passengers per grid cell side: a task compares at most CELL * CELL pairs.
+# Passengers per grid cell side: a task compares about CELL * CELL pairs at most.
 DEFAULT_CELL = 2048
+# Full flights whose grid sizes are broadcast; more of them are joined by a shuffle.
+BROADCAST_FLIGHTS = 100_000
 
 
 def _usable(bookings: DataFrame) -> DataFrame:
@@ -38,76 +41,51 @@ def flight_members(bookings: DataFrame, with_date: bool = False) -> DataFrame:
     return _usable(bookings).groupBy(*keys).agg(F.count(F.lit(1)).alias("m"))
 
 
-def _grid(members: DataFrame, cell: int) -> DataFrame:
-    return members.groupBy("flight_id").agg(
-        F.ceil(F.count(F.lit(1)) / F.lit(cell)).cast("int").alias("_g")
-    )
-
+def full_flights(bookings: DataFrame, cell: int = DEFAULT_CELL) -> DataFrame | None:
+    """``flight_id, _g``: grid size of each flight with more than ``cell`` rows;
+    None if no flight is that full."""
+    sizes = _usable(bookings).groupBy("flight_id").agg(F.ceil(F.count(F.lit(1)) / F.lit(cell)).cast("int").alias("_g"))
+    full = sizes.where(F.col("_g") > 1)
+    few = full.limit(BROADCAST_FLIGHTS + 1).toArrow()
+    if few.num_rows > BROADCAST_FLIGHTS:
+        return full
+    return F.broadcast(bookings.sparkSession.createDataFrame(few)) if few.num_rows else None
 
-def _grid_slot():
-    # A passenger's own row (or column) of the flight's grid.
-    return F.pmod(F.xxhash64("passenger_id"), F.col("_g")).cast("int")
 
+def _on_grid(members: DataFrame, full: DataFrame, own: str, spread: str) -> DataFrame:
+    """Members with their ``own`` grid line, replicated over all lines ``spread``."""
+    size = F.coalesce("_g", F.lit(1))
+    return members.join(full, "flight_id", "left").withColumns({
+        own: F.pmod(F.xxhash64("passenger_id"), size).cast("int"),
+        spread: F.explode(F.sequence(F.lit(0), size - 1)),
+    }).drop("_g")
 
-def _grid_span():
-    # Every column (or row) of the flight's grid: the replicated side.
-    return F.explode(F.sequence(F.lit(0), F.col("_g") - 1))
 
-
-def pair_members(
-    left: DataFrame,
-    right: DataFrame,
-    *,
-    inclusive: bool = False,
-    cell: int = DEFAULT_CELL,
-    pair_sample_rate: int = 1,
-) -> DataFrame:
-    """Join members of the same flight into pairs ``a < b`` (``a <= b`` if
-    ``inclusive``).
+def pair_members(left: DataFrame, right: DataFrame, full: DataFrame | None) -> DataFrame:
+    """Join members of the same flight into pairs ``a < b``.
 
     ``left`` must hold one row per ``(flight_id, passenger_id)``; ``right`` may
-    hold several (for instance one per date).  Columns other than the keys are
-    returned with ``a_`` and ``b_`` prefixes.  ``pair_sample_rate > 1`` keeps
-    only pairs whose hash falls in one of that many buckets, inside the join,
-    for estimators that scale a sample up.
+    hold several (for instance one per date).  ``full`` comes from
+    ``full_flights`` over the same bookings.  Columns other than flight_id are
+    returned with ``a_`` and ``b_`` prefixes.
     """
-    grid = _grid(left, cell)
-    a = left.join(grid, "flight_id").withColumn("_row", _grid_slot()).withColumn("_col", _grid_span())
-    b = right.join(grid, "flight_id").withColumn("_col", _grid_slot()).withColumn("_row", _grid_span())
-    a = a.select(
-        "flight_id", "_row", "_col", *[F.col(c).alias(f"a_{c}") for c in left.columns if c != "flight_id"]
-    )
-    b = b.select(
-        F.col("flight_id").alias("_b_flight"),
-        F.col("_row").alias("_b_row"),
-        F.col("_col").alias("_b_col"),
-        *[F.col(c).alias(f"b_{c}") for c in right.columns if c != "flight_id"],
-    )
-    before = (
-        F.col("a_passenger_id") <= F.col("b_passenger_id")
-        if inclusive
-        else F.col("a_passenger_id") < F.col("b_passenger_id")
-    )
-    cond = (
-        (F.col("flight_id") == F.col("_b_flight"))
-        & (F.col("_row") == F.col("_b_row"))
-        & (F.col("_col") == F.col("_b_col"))
-        & before
-    )
-    if pair_sample_rate > 1:
-        cond = cond & (
-            F.pmod(F.xxhash64("a_passenger_id", "b_passenger_id"), F.lit(pair_sample_rate)) == 0
-        )
-    return a.join(b, cond, "inner").drop("_row", "_col", "_b_flight", "_b_row", "_b_col")
-
-
-def pair_occurrences(
-    bookings: DataFrame, with_date: bool = False, cell: int = DEFAULT_CELL, pair_sample_rate: int = 1
-) -> DataFrame:
+    keys = ["flight_id"]
+    a_columns, b_columns = left.columns[1:], right.columns[1:]
+    if full is not None:
+        keys += ["_row", "_col"]
+        left, right = _on_grid(left, full, "_row", "_col"), _on_grid(right, full, "_col", "_row")
+    a = left.select(*keys, *[F.col(c).alias(f"a_{c}") for c in a_columns])
+    b = right.select(*[F.col(k).alias(f"_b{k}") for k in keys], *[F.col(c).alias(f"b_{c}") for c in b_columns])
+    cond = F.col("a_passenger_id") < F.col("b_passenger_id")
+    for k in keys:
+        cond = (F.col(k) == F.col(f"_b{k}")) & cond
+    return a.join(b, cond).drop("_row", "_col", *[f"_b{k}" for k in keys])
+
+
+def pair_occurrences(bookings: DataFrame, with_date: bool = False, cell: int = DEFAULT_CELL) -> DataFrame:
     """One row per (flight, a, b[, b's date]) with ``n`` = m_a * m_b occurrences."""
     left = flight_members(bookings)
-    right = flight_members(bookings, with_date=with_date)
-    pairs = pair_members(left, right, cell=cell, pair_sample_rate=pair_sample_rate)
+    right = flight_members(bookings, with_date) if with_date else left
     cols = [
         "flight_id",
         F.col("a_passenger_id").alias("passenger_1_id"),
@@ -116,7 +94,7 @@ def pair_occurrences(
     ]
     if with_date:
         cols.append(F.col("b_flight_date").alias("flight_date"))
-    return pairs.select(*cols)
+    return pair_members(left, right, full_flights(bookings, cell)).select(*cols)
 
 
 def passenger_pairs(bookings: DataFrame, cell: int = DEFAULT_CELL) -> DataFrame:
@@ -151,7 +129,7 @@ def added_pair_counts(earlier: DataFrame, new: DataFrame, cell: int = DEFAULT_CE
     )
     added = F.col("a_m") * F.col("b_m") - F.col("a_old") * F.col("b_old")
     return (
-        pair_members(members, members, cell=cell)
+        pair_members(members, members, full_flights(rows, cell))
         .select(
             F.col("a_passenger_id").alias("passenger_1_id"), F.col("b_passenger_id").alias("passenger_2_id"),
             added.alias("n"),
@@ -235,7 +213,7 @@ def cooccurrence(bookings: DataFrame, cell: int = DEFAULT_CELL) -> DataFrame:
     """
     members = _usable(bookings).select("flight_id", "passenger_id").distinct()
     off = (
-        pair_members(members, members, cell=cell)
+        pair_members(members, members, full_flights(bookings, cell))
         .groupBy(F.col("a_passenger_id").alias("passenger_1_id"), F.col("b_passenger_id").alias("passenger_2_id"))
         .agg(F.count(F.lit(1)).alias("flights_together"))
     )
@@ -295,8 +273,8 @@ def traveller_similarity(
     """
     members = _usable(bookings).select("flight_id", "passenger_id").distinct()
     sizes = members.groupBy("passenger_id").agg(F.count(F.lit(1)).alias("nf"))
-    sized = members.join(sizes.where(F.col("nf") >= min_shared), "passenger_id")
-    pairs = pair_members(sized, sized, cell=cell).where(
+    sized = members.join(sizes.where(F.col("nf") >= min_shared), "passenger_id").select("flight_id", "passenger_id", "nf")
+    pairs = pair_members(sized, sized, full_flights(bookings, cell)).where(
         F.least("a_nf", "b_nf") >= F.lit(min_jaccard) * F.greatest("a_nf", "b_nf")
     )
     shared = pairs.groupBy(

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import itertools
 import random
+import re
 from collections import Counter
 
 from aerolith.operators import cotravel
@@ -79,3 +80,30 @@ def test_similarity_pruning_is_exact(spark):
             want[(a, b)] = (shared, round(j, 12))
     got = {(r[0], r[1]): (r[2], round(r[3], 12)) for r in cotravel.traveller_similarity(df, 3, 0.5, cell=4).collect()}
     assert got == want
+
+
+def _shuffles(df):
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return len(re.findall(r"\bExchange hashpartitioning", plan))
+
+
+def test_pairs_take_few_shuffles(spark):
+    df = bookings(spark, [(p, f, "a", "b", D) for p in range(5) for f in range(5)])
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        # The plan lists both sides of the self-join; Spark runs equal shuffles once.
+        assert _shuffles(cotravel.shared_flight_counts(df)) <= 5
+        assert _shuffles(cotravel.shared_flight_spans(df)) <= 5
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_full_flights_joined_by_shuffle_give_the_same_pairs(spark, monkeypatch):
+    rows = [(p, f, "a", "b", D + dt.timedelta(days=p % 2)) for f in range(4) for p in range(3, 20 + f)]
+    df = bookings(spark, rows)
+    want = sorted(map(tuple, cotravel.shared_flight_spans(df).collect()))
+    assert {r[:2]: r[2] for r in want} == _brute_force_counts(rows)
+    assert sorted(map(tuple, cotravel.shared_flight_spans(df, cell=5).collect())) == want
+    monkeypatch.setattr(cotravel, "BROADCAST_FLIGHTS", 2)
+    assert sorted(map(tuple, cotravel.shared_flight_spans(df, cell=5).collect())) == want
