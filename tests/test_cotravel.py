@@ -107,3 +107,12 @@ def test_full_flights_joined_by_shuffle_give_the_same_pairs(spark, monkeypatch):
     assert sorted(map(tuple, cotravel.shared_flight_spans(df, cell=5).collect())) == want
     monkeypatch.setattr(cotravel, "BROADCAST_FLIGHTS", 2)
     assert sorted(map(tuple, cotravel.shared_flight_spans(df, cell=5).collect())) == want
+
+
+def test_added_counts_are_what_new_bookings_change(spark):
+    rng = random.Random(3)
+    rows = [(rng.randint(1, 12), rng.randint(1, 6), "a", "b", D) for _ in range(120)]
+    before, after = _brute_force_counts(rows[:80]), _brute_force_counts(rows)
+    added = cotravel.added_pair_counts(bookings(spark, rows[:80]), bookings(spark, rows[80:]), cell=5)
+    assert {(r[0], r[1]): r[2] for r in added.collect()} == {
+        k: n - before.get(k, 0) for k, n in after.items() if n > before.get(k, 0)}
