@@ -90,3 +90,25 @@ def test_matches_brute_force(spark):
 
 def test_empty_table(spark):
     assert line_dedup.remove_repeated_passages(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_passages_begin_and_end_at_any_word(spark):
+    rng = random.Random(6)
+    words = lambda n: sentence(rng, n)[:-1].split()
+    shared, short, junk = words(50), words(49), ["no"] * 130
+    docs = [words(rng.randrange(3, 90)) + part + words(rng.randrange(3, 90)) for part in [shared, short, junk] * 45]
+    edited = words(400)
+    for at in (60, 100, 170, 230, 279, 330):
+        docs.append(edited[:at] + ["edit"] + edited[at + 1:])
+    seen, want = {}, {}
+    for i, doc in enumerate(docs):
+        gone = set()
+        for k in range(len(doc) - 49):
+            first = seen.setdefault(tuple(doc[k:k + 50]), (i, k))
+            if first[0] != i or k >= first[1] + 50:
+                gone.update(range(k, k + 50))
+        want[i] = [w for k, w in enumerate(doc) if k not in gone]
+    df = spark.createDataFrame([(i, " ".join(d)) for i, d in enumerate(docs)], "doc_id long, text string")
+    got = {r["doc_id"]: r["text"].split() for r in line_dedup.remove_repeated_passages(df).collect()}
+    assert got == want
+    assert len(want[3]) == len(docs[3]) - 50 and want[4] == docs[4]
