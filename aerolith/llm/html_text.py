@@ -38,6 +38,7 @@ _MARKS = set("""ad ads advert adverts advertisement advertising sponsor sponsore
     menu nav navbar navigation breadcrumb breadcrumbs pagination pager header masthead footer comment comments disqus
     respond replies share sharing social related recommended search toolbar widget complementary contentinfo""".split())
 _ARTICLE = {"article", "main"}
+_BY_NAMES, _BY_ELEMENT = 1, 2
 _BLOCKS = set("""address article aside blockquote body caption center dd details div dl dt fieldset figcaption figure
     footer form h1 h2 h3 h4 h5 h6 header hr html li main menu nav ol p pre section summary table tbody tfoot thead tr
     ul""".split())
@@ -51,11 +52,13 @@ _WORD = re.compile(r"[a-z]+")
 
 @dataclass
 class Block:
-    """Text of one block, where it stands, and whether the markup calls it part of an article."""
+    """Text of one block, where it stands, whether the markup calls it part of an
+    article, and whether that article stands in a wrapper named like a part that isn't."""
 
     path: str
     text: str
     article: bool
+    wrapped: bool
 
 
 def _names(attributes: str) -> str:
@@ -63,18 +66,25 @@ def _names(attributes: str) -> str:
 
 
 def read_page(page: str) -> tuple[list[Block], Counter]:
-    """The blocks that markup doesn't exclude, and how often each place of the page's tags occurs."""
+    """The blocks that markup doesn't exclude, and how often each place of the page's tags occurs.
+
+    A wrapper's class, id or role may name a sidebar although the wrapper holds
+    the whole page.  What it excludes therefore ends at a main element, and at an
+    article if the page has no other: lists of related articles stay out.
+    """
     blocks: list[Block] = []
     tags: Counter = Counter()
-    # Open elements: name, path, whether excluded, whether inside an article.
-    stack = [("", "", False, False)]
+    # Open elements: name, path, whether excluded (by names only, or by an element),
+    # whether inside an article, whether that is in an excluded wrapper.
+    stack = [("", "", 0, False, False)]
+    plain = False
     words: list[str] = []
     at, end = 0, len(page)
 
     def flush() -> None:
         text = " ".join(html.unescape("".join(words)).split())
         if text:
-            blocks.append(Block(stack[-1][1], text, stack[-1][3]))
+            blocks.append(Block(stack[-1][1], text, *stack[-1][3:]))
         words.clear()
 
     while at < end:
@@ -99,10 +109,10 @@ def read_page(page: str) -> tuple[list[Block], Counter]:
                     del stack[depth:]
                     break
             continue
-        _, above, excluded, article = stack[-1]
+        _, above, excluded, article, wrapped = stack[-1]
         if name in ("p", "li") and stack[-1][0] == name:
             stack.pop()
-            _, above, excluded, article = stack[-1]
+            _, above, excluded, article, wrapped = stack[-1]
         marks = _names(attributes) if attributes else ""
         path = f"{above}/{name}.{marks}" if marks else f"{above}/{name}"
         tags[path] += 1
@@ -111,13 +121,22 @@ def read_page(page: str) -> tuple[list[Block], Counter]:
         if name in _RAW:
             close = re.compile(f"</{name}", re.I).search(page, at)
             at = close.start() if close else end
-        if name not in _ARTICLE and name not in ("html", "body"):
-            excluded = (excluded or name in _NEVER or (name == "header" and not article)
-                        or not _MARKS.isdisjoint(_WORD.findall(marks)))
-        stack.append((name, path, excluded, article or (name in _ARTICLE and not excluded)))
+        marked = not _MARKS.isdisjoint(_WORD.findall(marks))
+        if name == "main" and excluded == _BY_NAMES:
+            excluded = 0
+        elif name == "article" and excluded == _BY_NAMES:
+            if not marked and all(e[0] != "article" for e in stack):
+                excluded, wrapped = 0, True
+        elif name not in _ARTICLE and name not in ("html", "body"):
+            if name in _NEVER or (name == "header" and not article):
+                excluded = _BY_ELEMENT
+            elif marked:
+                excluded = excluded or _BY_NAMES
+        plain |= name == "article" and not excluded and not wrapped
+        stack.append((name, path, excluded, article or (name in _ARTICLE and not excluded), wrapped))
     if not stack[-1][2]:
         flush()
-    return blocks, tags
+    return [b for b in blocks if not (plain and b.wrapped)], tags
 
 
 def _token(*parts: str) -> int:

@@ -16,6 +16,19 @@ def test_article_without_its_surroundings():
     assert html_text.main_text(PAGE, set()) == "Café & more\nFirst line goes on\nSecond <b> link.\none\ntwo"
 
 
+def test_wrappers_named_like_other_parts():
+    text = lambda body: html_text.main_text(f"<html><body>{body}</body></html>", set())
+    for name in ("main", "article"):
+        story = f"<{name}><p>Story</p><div class='share'>No</div></{name}>"
+        assert text(f"<div class='content-sidebar-wrap'>{story}<div>No</div></div>") == "Story"
+        assert text(f"<div id='search'><aside>{story}</aside></div><p>Else</p>") == "Else"
+    related = "<div class='related'><article><p>No</p></article></div>"
+    comments = "<div class='comments'><article class='comment-body'>No</article></div>"
+    assert text(f"{related}<main><article>Story</article>{related}</main>{comments}") == "Story"
+    assert text(f"<main><h1>Title</h1><div class='has-sidebar'><article>Story</article></div>{comments}</main>") == "Title\nStory"
+    assert text(f"<article>Story{related}{comments}</article>") == "Story"
+
+
 def test_template_of_a_host_without_article_markup(spark):
     page = "<html><body><div class='top'><p>Welcome to Example</p></div><div class='c'><p>{}</p></div><div>All rights</div>"
     rows = [(i, f"http://a.example/{i}", page.format(f"Story {i} &amp; more"), 1) for i in range(12)]
