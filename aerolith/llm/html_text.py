@@ -157,22 +157,32 @@ def main_text(page: str, template: set[int]) -> str:
 
 def _tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows = []
-        for host, page, text in zip(*(c.to_pylist() for c in batch.columns)):
+        contents, tokens, times = [], [], []
+        for text in batch.column("html").to_pylist():
             blocks, tags = read_page(text)
             counts = Counter({_token(path): n for path, n in tags.items()})
             counts.update(_token(b.path, b.text) for b in blocks if not b.article)
-            rows += [(host, token, _token(str(page), str(n))) for token, n in counts.items()]
-            rows.append((host, None, 0))
-        types = (pa.string(), pa.int64(), pa.int64())
-        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(list(zip(*rows)) or [[]] * 3, types)],
-                                         names=["host", "token", "seen"])
+            contents.append(_token(*(b.text for b in blocks)))
+            tokens.append(sorted(counts))
+            times.append([counts[t] for t in tokens[-1]])
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("host"), pa.array(contents, pa.int64()), pa.array(tokens, pa.list_(pa.int64())),
+             pa.array(times, pa.list_(pa.int32()))], names=["host", "content", "tokens", "times"])
 
 
 def host_templates(pages: DataFrame) -> DataFrame:
-    """``host, template``: the tokens of each host's template.  ``pages`` has host, page_id and html."""
-    seen = pages.select("host", F.col("page_id").cast("string"), "html").mapInArrow(
-        _tokens, "host string, token long, seen long")
+    """``host, template``: the tokens of each host's template.  ``pages`` has host and html.
+
+    Pages of a host with the same text count once: an article that many
+    addresses lead to is no template.
+    """
+    read = pages.select("host", "html").mapInArrow(_tokens, "host string, content long, tokens array<long>, times array<int>")
+    distinct = read.groupBy("host", "content").agg(F.min(F.struct("tokens", "times")).alias("page"))
+    # The null token stands for the page itself.
+    counted = F.concat(F.arrays_zip("page.tokens", "page.times"), F.array(F.struct(
+        F.lit(None).cast("long").alias("tokens"), F.lit(0).alias("times"))))
+    seen = distinct.select("host", "content", F.explode(counted).alias("t")).select(
+        "host", F.col("t.tokens").alias("token"), F.xxhash64("content", "t.times").alias("seen"))
     tokens = stored(seen.groupBy("host", "token").agg(
         F.count(F.lit(1)).alias("pages"), F.bit_xor("seen").alias("vector")).where(f"pages >= {LEAST_PAGES}"), "page-tokens")
     hosts = tokens.where("token IS NULL").select("host", F.col("pages").alias("all_pages"))

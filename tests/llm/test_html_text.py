@@ -41,3 +41,11 @@ def test_template_of_a_host_without_article_markup(spark):
         (22, ""), (23, ""), (None, "No id")]
     assert got == sorted(want, key=str)
     assert html_text.extract_main_text(df.limit(0)).collect() == []
+
+
+def test_copies_of_an_article_are_no_template(spark):
+    page = "<html><body><div><p>Welcome</p></div><div class='c'><p>{}</p><p>{}</p></div><div>All rights</div>"
+    rows = [(i, f"http://a.example/{i}", page.format(*(("Copied", "twice") if i % 2 else (f"Story {i}", f"End {i}"))))
+            for i in range(16)]
+    got = html_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r["page_id"]: r["text"] for r in got} == {i: "Copied\ntwice" if i % 2 else f"Story {i}\nEnd {i}" for i in range(16)}
