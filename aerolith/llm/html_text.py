@@ -146,12 +146,12 @@ def _token(*parts: str) -> int:
 def main_text(page: str, template: set[int]) -> str:
     """The page's article as lines, one for each block.
 
-    If the markup names an article, its blocks are the text; otherwise all
-    blocks are that aren't part of the host's template.
+    The text is every block that isn't part of the host's template.  If the
+    markup names an article, only blocks inside it count.
     """
     blocks, _ = read_page(page)
     if any(b.article for b in blocks):
-        return "\n".join(b.text for b in blocks if b.article)
+        blocks = [b for b in blocks if b.article]
     return "\n".join(b.text for b in blocks if _token(b.path, b.text) not in template)
 
 
@@ -161,7 +161,7 @@ def _tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for text in batch.column("html").to_pylist():
             blocks, tags = read_page(text)
             counts = Counter({_token(path): n for path, n in tags.items()})
-            counts.update(_token(b.path, b.text) for b in blocks if not b.article)
+            counts.update(_token(b.path, b.text) for b in blocks)
             contents.append(_token(*(b.text for b in blocks)))
             tokens.append(sorted(counts))
             times.append([counts[t] for t in tokens[-1]])

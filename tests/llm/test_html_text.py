@@ -49,3 +49,10 @@ def test_copies_of_an_article_are_no_template(spark):
             for i in range(16)]
     got = html_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
     assert {r["page_id"]: r["text"] for r in got} == {i: "Copied\ntwice" if i % 2 else f"Story {i}\nEnd {i}" for i in range(16)}
+
+
+def test_fixed_texts_inside_an_article(spark):
+    page = "<html><body><main><p>Read our guide first.</p><p>Story {}</p><p>Write to us.</p></main><p>All rights</p>"
+    rows = [(i, f"http://a.example/{i}", page.format(i)) for i in range(8)]
+    got = html_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r["page_id"]: r["text"] for r in got} == {i: f"Story {i}" for i in range(8)}
