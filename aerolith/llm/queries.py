@@ -4,8 +4,9 @@ whole tables and returns the operator's full result."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from aerolith.llm import decontaminate, embedding_dedup, html_text, packing, quality
+from aerolith.llm import collocations, decontaminate, embedding_dedup, exact_dedup, html_text, packing, quality
 from aerolith.llm import line_dedup as lines
 from aerolith.llm import simhash_dedup as simhash
 
@@ -47,3 +48,15 @@ def vector_groups(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Every page's main text."""
     return html_text.extract_main_text(spark.read.parquet(f"{folder}/pages.parquet"))
+
+
+def equal_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group of equal texts, its text's digest and whether it stays."""
+    documents = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
+    return exact_dedup.exact_duplicates(documents.withColumn("text_sha256", F.sha2(F.coalesce("text", F.lit("")), 256))).select(
+        "doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return collocations.collocations(spark.read.parquet(f"{folder}/documents.parquet"))
