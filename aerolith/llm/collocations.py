@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -41,7 +42,7 @@ BITS = 1 << 27
 #: Parts of a language's phrases that are ranked apart first.
 _PARTS = 200
 #: Bytes of text that are counted at once.
-_BLOCK = 1 << 23
+_BLOCK = 1 << 21
 
 _COUNTS = "lang string, phrase string, n long"
 #: What a byte is: part of a word, a blank between words, or the end of a piece.
@@ -95,26 +96,27 @@ def _frequent(counts: DataFrame, words: int) -> np.ndarray:
     return bits.view(np.uint8)
 
 
-def _blocks(texts: list[bytes], langs: np.ndarray) -> Iterator[tuple[bytes, int, np.ndarray, np.ndarray]]:
+def _blocks(texts: Iterable[tuple[bytes, int]]) -> Iterator[tuple[bytes, int, np.ndarray, np.ndarray]]:
     """Texts joined into blocks: the bytes, how many of them count, and the first
     byte and language of each text.  A long text is cut between words, and the next
     few words follow so that phrases across the cut are complete."""
-    held, size = [], 0
-    for i, text in enumerate([*texts, None]):
+    held, langs, starts, size = [], [], [], 0
+    for text, lang in chain(texts, [(None, 0)]):
         if held and (text is None or size + len(text) > _BLOCK):
-            starts = np.cumsum([0, *(len(texts[k]) + 1 for k in held[:-1])])
-            yield b"\n".join(texts[k] for k in held), size, starts, langs[held]
-            held, size = [], 0
+            yield b"\n".join(held), size, np.array(starts), np.array(langs)
+            held, langs, starts, size = [], [], [], 0
         if text is not None and len(text) > _BLOCK:
             at = 0
             while at < len(text):
                 gap = _GAP.search(text, at + _BLOCK)
                 end = gap.start() if gap else len(text)
                 more = _MORE_WORDS.match(text, end)
-                yield text[at:more.end() if more else len(text)], end - at, np.zeros(1, np.int64), langs[i:i + 1]
+                yield text[at:more.end() if more else len(text)], end - at, np.zeros(1, np.int64), np.array([lang])
                 at = end
         elif text:
-            held.append(i)
+            held.append(text)
+            langs.append(lang)
+            starts.append(size)
             size += len(text) + 1
 
 
@@ -140,9 +142,9 @@ def _count(words: int, bits: np.ndarray | None):
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             names = batch.column(0).dictionary_encode()
-            texts = [text.lower() for text in batch.column(1).cast(pa.binary()).to_pylist()]
-            for block, size, starts, langs in _blocks(texts, names.indices.to_numpy()):
-                found, first, piece = _words(block)
+            texts = (text.as_py() for text in batch.column(1).cast(pa.binary()))
+            for block, size, starts, langs in _blocks(zip(texts, names.indices.to_pylist())):
+                found, first, piece = _words(block.lower())
                 found = found.dictionary_encode()
                 word = found.indices.to_numpy().astype(np.int64)
                 lang = langs[np.searchsorted(starts, first, side="right") - 1].astype(np.int64)
