@@ -87,18 +87,25 @@ WINDOW w AS (PARTITION BY passenger_id ORDER BY flight_date NULLS FIRST, flight_
 """
 
 
+def stays(bookings: DataFrame) -> DataFrame:
+    """``passenger_id, country, from_date, to_date``: from each leg's arrival to
+    the passenger's next leg, where both dates are known.  The time after the
+    last leg is no stay."""
+    known = bookings.where(F.col("passenger_id").isNotNull()).select(*LEG_COLUMNS)
+    legs = scan_in_order(known, "passenger_id", LEG_ORDER, position="_before",
+                         previous={"country": "dest", "from_date": "flight_date"})
+    legs = legs.where((F.col("_before") > 0) & F.col("from_date").isNotNull() & F.col("flight_date").isNotNull())
+    return legs.select("passenger_id", "country", "from_date", F.col("flight_date").alias("to_date"))
+
+
 def days_in_country(bookings: DataFrame) -> DataFrame:
     """Days that each passenger spent in each country between arriving and flying on.
 
     A stay lasts from a leg's date to the next leg's; stays with an unknown date
     and the time after the last leg don't count.  Null is a country of its own.
     """
-    known = bookings.where(F.col("passenger_id").isNotNull()).select(*LEG_COLUMNS)
-    legs = scan_in_order(known, "passenger_id", LEG_ORDER, position="_before",
-                         previous={"country": "dest", "_arrived": "flight_date"})
-    stays = legs.where((F.col("_before") > 0) & F.col("_arrived").isNotNull() & F.col("flight_date").isNotNull())
-    return stays.groupBy("passenger_id", "country").agg(
-        F.sum(F.date_diff("flight_date", "_arrived")).cast("long").alias("num_days"))
+    return stays(bookings).groupBy("passenger_id", "country").agg(
+        F.sum(F.date_diff("to_date", "from_date")).cast("long").alias("num_days"))
 
 
 DAYS_IN_COUNTRY_SQL = """

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolith.operators import approx, cotravel, graph, itinerary, merge, model, profile, quality, traffic
+from aerolith.operators import approx, cotravel, cube, graph, itinerary, merge, model, profile, quality, stays, traffic
 from aerolith.plans import report as report_job
 from aerolith.session import work_folder
 from aerolith.sources import feed, files
@@ -24,6 +24,7 @@ from aerolith.sources.tables import (
     read_feed_lines,
     read_travellers,
 )
+from aerolith.streaming import file_alarms, replay
 
 # Standard parameters of the travel questions.
 TOP_N = 100
@@ -33,6 +34,8 @@ RANGE_START = "2017-01-01"
 RANGE_END = "2017-03-01"
 LEADERBOARD_SIZE = 20
 COUNTRIES = ("uk", "fr", "us")
+STAY_DAYS = 30
+REPLAY_STEPS = 4
 
 
 # --- traffic -----------------------------------------------------------------
@@ -301,6 +304,11 @@ def days_in_country(spark: SparkSession, folder: str) -> DataFrame:
     return itinerary.days_in_country(read_bookings(spark, folder))
 
 
+def overlapping_stays(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of passengers with at least 30 common days in a country."""
+    return stays.overlapping_stays(read_bookings(spark, folder), STAY_DAYS)
+
+
 # --- files -------------------------------------------------------------------------
 
 def csv_bookings_scan(spark: SparkSession, folder: str) -> DataFrame:
@@ -409,6 +417,21 @@ def approx_similar_travellers(spark: SparkSession, folder: str) -> DataFrame:
     return approx.approx_similar_travellers(read_bookings(spark, folder))
 
 
+def traffic_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Traffic totals by every combination of route, year and month.
+
+    Partial results are stored for all bookings before the latest month, and then
+    for that month alone; the totals come from what is stored."""
+    bookings = read_bookings(spark, folder)
+    latest = bookings.agg(F.trunc(F.max("flight_date"), "month")).first()[0]
+    day, latest = F.col("flight_date"), F.lit(latest)
+    out = work_folder(spark, "traffic_partials")
+    for month in (bookings.where(day.isNull() | (day < latest)), bookings.where(day >= latest)):
+        partials = cube.traffic_partials(month)
+        partials.write.mode("append").parquet(out)
+    return cube.traffic_cube(spark.read.schema(partials.schema).parquet(out))
+
+
 # --- merging landed files --------------------------------------------------------------
 
 def _landed_bookings(spark: SparkSession, folder: str) -> DataFrame:
@@ -447,3 +470,28 @@ def booking_history(spark: SparkSession, folder: str) -> DataFrame:
     history = merge.booking_history(read_bookings(spark, folder), _landed_bookings(spark, folder))
     history.write.parquet(out)
     return spark.read.schema(history.schema).parquet(out)
+
+
+def feed_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the change log of the landed files; return it read back."""
+    out = work_folder(spark, "feed_changes")
+    changes = merge.feed_changes(read_bookings(spark, folder), _landed_bookings(spark, folder))
+    changes.write.parquet(out)
+    return spark.read.schema(changes.schema).parquet(out)
+
+
+# --- replayed landings -------------------------------------------------------------------
+
+def feed_replay(spark: SparkSession, folder: str) -> DataFrame:
+    """Replay the landed lines as a stream in landing order; return what it served."""
+    served, checkpoint = work_folder(spark, "replayed_lines"), work_folder(spark, "replay_checkpoint")
+    replay.replay_to(read_feed_lines(spark, folder), REPLAY_STEPS, lambda lines: lines.writeStream.format("parquet").option(
+        "path", served).option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    return spark.read.schema(replay.REPLAYED_SCHEMA).parquet(served)
+
+
+def missing_file_alarms(spark: SparkSession, folder: str) -> DataFrame:
+    """Flight days whose booking file was overdue by 3 days as the files landed."""
+    log, checkpoint = work_folder(spark, "alarm_log"), work_folder(spark, "alarm_checkpoint")
+    replay.replay_to(read_feed_lines(spark, folder), REPLAY_STEPS, lambda lines: file_alarms.start_alarms(lines, log, checkpoint))
+    return file_alarms.alarms(spark.read.schema(file_alarms.EVENTS).parquet(log))

@@ -5,9 +5,10 @@ from __future__ import annotations
 
 import pytest
 
-from aerolith.operators import cotravel, itinerary, profile, quality, traffic
+from aerolith.operators import cotravel, itinerary, merge, profile, quality, stays, traffic
 from aerolith.plans import jobs
 from aerolith.sources import feed
+from aerolith.streaming import file_alarms, replay
 
 from .compare import assert_same_rows
 from .conftest import duck_views
@@ -66,6 +67,10 @@ CASES = {
     "mended_bookings": (jobs.mended_bookings, quality.MENDED_BOOKINGS_SQL),
     "ordered_legs": (jobs.ordered_legs, itinerary.ORDERED_LEGS_SQL),
     "days_in_country": (jobs.days_in_country, itinerary.DAYS_IN_COUNTRY_SQL),
+    "overlapping_stays": (jobs.overlapping_stays, stays.OVERLAPPING_STAYS_SQL),
+    "feed_changes": (jobs.feed_changes, merge.FEED_CHANGES_SQL),
+    "feed_replay": (jobs.feed_replay, replay.FEED_REPLAY_SQL),
+    "missing_file_alarms": (jobs.missing_file_alarms, file_alarms.MISSING_FILE_ALARMS_SQL),
     "country_visits": (jobs.country_visits, profile.COUNTRY_VISITS_SQL),
     "csv_report_write": (jobs.csv_report_write, "SELECT * FROM travellers"),
     "bookings_partitioned_write": (jobs.bookings_partitioned_write, "SELECT * FROM bookings"),
