@@ -37,6 +37,11 @@ _MARKS = set("""ad ads advert adverts advertisement advertising sponsor sponsore
     consent gdpr notice notices alert popup modal overlay newsletter subscribe subscription signup login paywall sidebar
     menu nav navbar navigation breadcrumb breadcrumbs pagination pager header masthead footer comment comments disqus
     respond replies share sharing social related recommended search toolbar widget complementary contentinfo""".split())
+#: Words that may stand beside those in the name of such a part of an article.
+_PLAIN = set("""area bar block box buttons container content form icons inner items links list post posts section widget
+    wrap wrapper""".split())
+#: Elements of an article whose ids name what they are about.
+_TITLED = set("h1 h2 h3 h4 h5 h6 p".split())
 _ARTICLE = {"article", "main"}
 _BY_NAMES, _BY_ELEMENT = 1, 2
 _BLOCKS = set("""address article aside blockquote body caption center dd details div dl dt fieldset figcaption figure
@@ -45,8 +50,11 @@ _BLOCKS = set("""address article aside blockquote body caption center dd details
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _RAW = {"script", "style", "textarea", "title", "noscript", "template", "iframe"}
 
-_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][\w:-]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S)
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+#: Attributes as browsers read them: a quote only counts where a value begins.
+_ATTRIBUTES = r"""(?:[\s/]++|(?:=[^\s/>=]*+|[^\s/>=]++)(?:\s*+=\s*+(?:"[^"]*+(?:"|\Z)|'[^']*+(?:'|\Z)|[^\s>"'][^\s>]*+)?+)?+)*+"""
+#: Whatever begins like a tag matches, up to the end of the page if need be, so no part is searched twice.
+_TAG = re.compile(rf"<!--.*?(?:-->|\Z)|<(?:[!?]|/(?![a-zA-Z]))[^>]*+(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*+)({_ATTRIBUTES})(?:>|\Z)", re.S)
+_NAMES = re.compile(r"""(?<![^\s"'/])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _WORD = re.compile(r"[a-z]+")
 
 
@@ -61,8 +69,20 @@ class Block:
     wrapped: bool
 
 
-def _names(attributes: str) -> str:
-    return " ".join("".join(found) for found in _NAMES.findall(attributes)).lower()
+def _names(attributes: str) -> dict[str, str]:
+    """The element's class, id and role in lower case."""
+    return {kind.lower(): "".join(values).lower() for kind, *values in _NAMES.findall(attributes)}
+
+
+def _is_marked(element: str, names: dict[str, str], article: bool) -> bool:
+    """Whether names say that an element is no part of the article.  Around an
+    article one word is enough.  Inside, a whole name has to say so: a heading may
+    be about comments, and a header holds the title."""
+    if not article:
+        return not _MARKS.isdisjoint(_WORD.findall(" ".join(names.values())))
+    whole = " ".join(text for kind, text in names.items() if kind != "id" or element not in _TITLED).split()
+    words = [set(_WORD.findall(name)) for name in whole]
+    return any(w <= _MARKS | _PLAIN and w & _MARKS and not w & {"header", "masthead"} for w in words)
 
 
 def read_page(page: str) -> tuple[list[Block], Counter]:
@@ -77,6 +97,7 @@ def read_page(page: str) -> tuple[list[Block], Counter]:
     # Open elements: name, path, whether excluded (by names only, or by an element),
     # whether inside an article, whether that is in an excluded wrapper.
     stack = [("", "", 0, False, False)]
+    opened: Counter = Counter()
     plain = False
     words: list[str] = []
     at, end = 0, len(page)
@@ -104,28 +125,29 @@ def read_page(page: str) -> tuple[list[Block], Counter]:
         elif name in ("br", "td", "th"):
             words.append(" ")
         if closing:
-            for depth in range(len(stack) - 1, 0, -1):
-                if stack[depth][0] == name:
-                    del stack[depth:]
+            while opened[name]:
+                last = stack.pop()[0]
+                opened[last] -= 1
+                if last == name:
                     break
             continue
         _, above, excluded, article, wrapped = stack[-1]
         if name in ("p", "li") and stack[-1][0] == name:
-            stack.pop()
+            opened[stack.pop()[0]] -= 1
             _, above, excluded, article, wrapped = stack[-1]
-        marks = _names(attributes) if attributes else ""
-        path = f"{above}/{name}.{marks}" if marks else f"{above}/{name}"
+        names = _names(attributes) if attributes else {}
+        path = xxhash.xxh64_hexdigest("\0".join([above, name, *names.values()]).encode("utf-8", "replace"))
         tags[path] += 1
         if name in _VOID or attributes.endswith("/"):
             continue
         if name in _RAW:
             close = re.compile(f"</{name}", re.I).search(page, at)
             at = close.start() if close else end
-        marked = not _MARKS.isdisjoint(_WORD.findall(marks))
+        marked = bool(names) and _is_marked(name, names, article)
         if name == "main" and excluded == _BY_NAMES:
             excluded = 0
         elif name == "article" and excluded == _BY_NAMES:
-            if not marked and all(e[0] != "article" for e in stack):
+            if not marked and not opened["article"]:
                 excluded, wrapped = 0, True
         elif name not in _ARTICLE and name not in ("html", "body"):
             if name in _NEVER or (name == "header" and not article):
@@ -133,6 +155,7 @@ def read_page(page: str) -> tuple[list[Block], Counter]:
             elif marked:
                 excluded = excluded or _BY_NAMES
         plain |= name == "article" and not excluded and not wrapped
+        opened[name] += 1
         stack.append((name, path, excluded, article or (name in _ARTICLE and not excluded), wrapped))
     if not stack[-1][2]:
         flush()
@@ -147,12 +170,17 @@ def main_text(page: str, template: set[int]) -> str:
     """The page's article as lines, one for each block.
 
     The text is every block that isn't part of the host's template.  If the
-    markup names an article, only blocks inside it count.
+    markup names an article, only blocks inside it count, and the template only
+    ends at its edges: what all articles of a host have in their midst, such as
+    the subheadings of recipes, belongs to them.
     """
     blocks, _ = read_page(page)
+    own = [_token(b.path, b.text) not in template for b in blocks]
     if any(b.article for b in blocks):
-        blocks = [b for b in blocks if b.article]
-    return "\n".join(b.text for b in blocks if _token(b.path, b.text) not in template)
+        inside = [i for i, b in enumerate(blocks) if b.article]
+        slots = [i for i in inside if own[i]]
+        return "\n".join(blocks[i].text for i in inside if slots and slots[0] <= i <= slots[-1])
+    return "\n".join(b.text for b, mine in zip(blocks, own) if mine)
 
 
 def _tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

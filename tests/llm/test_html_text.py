@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 from aerolith.llm import html_text
 
 PAGE = """<!DOCTYPE html><html><head><title>No</title><style>p{}</style><script>var t="</p><article>no";</script></head>
@@ -29,6 +31,36 @@ def test_wrappers_named_like_other_parts():
     assert text(f"<article>Story{related}{comments}</article>") == "Story"
 
 
+def test_names_inside_an_article():
+    text = lambda body: html_text.main_text(f"<body><article>{body}<p>End</article></body>", set())
+    assert text("<header class='entry-header'><h1 class='entry-title'>Title</h1></header>") == "Title\nEnd"
+    for kept in ("h2 id='related-work'", "h2 id='navigation-in-birds'", "section id='comments-on-method'", "p id=search",
+                 "div data-id='ad' class='story'"):
+        assert text(f"<{kept}>Kept</{kept.split()[0]}>") == "Kept\nEnd"
+    for gone in ("div class='related-posts'", "div id='comments'", "ul class='share-buttons big'", "div role=navigation"):
+        assert text(f"<{gone}>No</{gone.split()[0]}>") == "End"
+
+
+def test_broken_markup():
+    text = lambda page: html_text.main_text(page, set())
+    assert text("<p title='it's'>First</p><p class=a'b>Second</p>") == "First\nSecond"
+    assert text("1 < 2 <3 </> <!doctype><a b=>x</a ><a href='/?a=1>2'>y</a></nothing>") == "1 < 2 <3 xy"
+    assert text("<p>Before <a href='x>never closed</a>") == "Before"
+    # Made up to take time in proportion to the square of its length: none of these may.
+    for part in ("<div>", "<div class='a'>", "<a ", "<a b='", "<a b='\"", "<article>", "<p></b>", "<!-", "</a ", "<a =", "<a b ="):
+        start = time.process_time()
+        text("<i>" * 20_000 + part * 40_000)
+        assert time.process_time() - start < 4
+
+
+def test_subheadings_that_all_articles_share(spark):
+    page = "<body><main><h1>Soup {0}</h1><h2>Ingredients</h2><p>{0} carrots</p><h2>Method</h2><p>Boil {0}.</p></main>"
+    rows = [(i, f"http://a.example/{i}", page.format(i)) for i in range(8)]
+    got = html_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r["page_id"]: r["text"] for r in got} == {
+        i: f"Soup {i}\nIngredients\n{i} carrots\nMethod\nBoil {i}." for i in range(8)}
+
+
 def test_template_of_a_host_without_article_markup(spark):
     page = "<html><body><div class='top'><p>Welcome to Example</p></div><div class='c'><p>{}</p></div><div>All rights</div>"
     rows = [(i, f"http://a.example/{i}", page.format(f"Story {i} &amp; more"), 1) for i in range(12)]
