@@ -5,7 +5,9 @@ codes form a grid whose cells are far more than the codes, so cells stay small.
 A vector lies in one cell and visits the cells nearest to it, in the order of
 the summed distances of both halves, until they hold ``RECALL`` of all vectors
 at the similarity looked for; how many cells that takes is measured on a sample.
-What meets in a cell is compared exactly, in double precision.
+What meets in a cell is compared exactly, in double precision.  Vectors with
+different numbers of components have nothing in common, so each width has a grid
+of its own; a width with few vectors is one cell.
 
 Equal vectors are one row first.  A cell with many vectors is split, and its
 visitors see every part.  Pairs are never listed: a task returns the links that
@@ -33,6 +35,9 @@ SAMPLE_ROWS = 8192
 CELL_ROWS = 32
 PART_ROWS = 4096
 
+#: Codes in a codebook, at most.
+MOST_CODES = 1024
+
 _BLOCK = 2048
 
 
@@ -64,7 +69,7 @@ class Grid:
     def __init__(self, sample: np.ndarray, rows: int, similarity: float, recall: float):
         rng = np.random.default_rng(7)
         self.half = sample.shape[1] // 2
-        self.codes = int(np.clip(round((rows / CELL_ROWS) ** 0.5), 1, min(len(sample), 1024)))
+        self.codes = int(np.clip(round((rows / CELL_ROWS) ** 0.5), 1, min(len(sample), MOST_CODES)))
         self.books = [_codebook(part, self.codes, rng) for part in self._halves(sample)]
         self.visits = self.codes**2
         # Neighbours at exactly the similarity looked for are the hardest to find.
@@ -96,21 +101,47 @@ class Grid:
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
-    return np.stack(column.to_numpy(zero_copy_only=False)).astype(np.float64) if len(column) else np.zeros((0, 1))
+    """Vectors of one width as rows of length one."""
+    return _unit(column.flatten().to_numpy().reshape(len(column), -1))
 
 
-def _visit(grid: Grid):
+def _visit(grids: dict[int, tuple[int, Grid]]):
+    """The cells that each vector visits, its own first.  Each width has cell numbers of its own."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, len(batch), _BLOCK):
-                rows = batch.slice(at, _BLOCK)
-                cells = grid.nearest_cells(_unit(_matrix(rows.column("embedding"))))
-                yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(list(cells), pa.list_(pa.int64()))],
-                                                 names=[*rows.schema.names, "cells"])
+            widths = batch.column("embedding").value_lengths().to_numpy()
+            for width in np.unique(widths).tolist():
+                same = batch.take(pa.array(np.flatnonzero(widths == width)))
+                for at in range(0, len(same), _BLOCK):
+                    rows = same.slice(at, _BLOCK)
+                    if width in grids:
+                        first, grid = grids[width]
+                        cells = grid.nearest_cells(_matrix(rows.column("embedding"))) + first
+                    else:
+                        cells = np.full((len(rows), 1), -width)
+                    yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(list(cells), pa.list_(pa.int64()))],
+                                                     names=[*rows.schema.names, "cells"])
 
     return run
 
 
+def _grids(distinct: DataFrame, similarity: float, recall: float) -> dict[int, tuple[int, Grid]]:
+    """A grid, and the number of its first cell, for each width with more vectors
+    than a part of a cell holds."""
+    width = F.size("embedding")
+    widths = distinct.groupBy(width.alias("width")).count().where(F.col("count") > PART_ROWS).orderBy("width").collect()
+    if not widths:
+        return {}
+    chance = F.pmod(F.xxhash64("node"), F.lit(1_000_000)) / 1e6
+    share = F.coalesce(*[F.when(width == row["width"], SAMPLE_ROWS / row["count"]) for row in widths])
+    sample = distinct.where(chance < share).select("node", "embedding").toArrow().sort_by("node")["embedding"].combine_chunks()
+    sizes, grids = sample.value_lengths().to_numpy(), {}
+    for i, row in enumerate(widths):
+        rows = _matrix(sample.take(pa.array(np.flatnonzero(sizes == row["width"]))))
+        grids[row["width"]] = i * MOST_CODES**2, Grid(rows, row["count"], similarity, recall)
+    return grids
+
+
 def _compare(similarity: float):
     """Links within each part of a cell.  Its members come first, then its visitors."""
     schema = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("links", pa.int64())])
@@ -150,20 +181,20 @@ def _compare(similarity: float):
         for batch in batches:
             keys = np.stack([batch.column(c).to_numpy() for c in ("cell", "part", "visitor")], axis=1)
             cuts = [0, *(np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1).tolist(), len(keys)]
-            ids, copies, x = batch.column("node").to_numpy(), batch.column("copies").to_numpy(), _matrix(batch.column("embedding"))
-            x = _unit(x) if len(x) else x
+            ids, copies, vectors = batch.column("node").to_numpy(), batch.column("copies").to_numpy(), batch.column("embedding")
             for low, high in zip(cuts, cuts[1:]):
                 if low == high:
                     continue
                 if key != tuple(keys[low, :2]):
                     yield part.end()
                     key, part = tuple(keys[low, :2]), Part()
+                x = _matrix(vectors.slice(low, high - low))
                 if not keys[low, 2]:
-                    part.blocks.append((ids[low:high], copies[low:high], x[low:high]))
+                    part.blocks.append((ids[low:high], copies[low:high], x))
                 elif part.blocks:
                     for at in range(low, high, _BLOCK):
                         stop = min(at + _BLOCK, high)
-                        yield part.visit(ids[at:stop], copies[at:stop], x[at:stop])
+                        yield part.visit(ids[at:stop], copies[at:stop], x[at - low:stop - low])
         yield part.end()
 
     return run
@@ -175,27 +206,19 @@ def near_duplicate_vectors(vectors: DataFrame, similarity: float = SIMILARITY, r
     ``n_links`` counts the other rows at a cosine of ``similarity`` or more,
     ``component_id`` is the smallest vec_id reachable through such links, and
     ``kept`` tells whether the row is that one.  Vectors that are null, empty or
-    zero, or hold a null, a NaN or an infinity, link with nothing; so do vectors
-    whose number of components isn't the most common one.  Repeated rows count
-    as rows of their own, a row without vec_id has no component.  Other columns
-    play no part.
+    zero, or hold a null, a NaN or an infinity, link with nothing; all others are
+    compared with those of as many components.  Repeated rows count as rows of
+    their own, a row without vec_id has no component.  Other columns play no part.
     """
     rows = stored(vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("embedding")),
                   "vectors")
     finite = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
     usable = F.coalesce(F.forall("embedding", finite) & F.exists("embedding", lambda x: x != 0), F.lit(False))
-    widths = rows.where(usable).groupBy(F.size("embedding").alias("width")).count()
-    width = widths.orderBy(F.desc("count"), "width").first()
-    usable = usable & F.col("vec_id").isNotNull() & (F.size("embedding") == (width["width"] if width else 0))
+    usable = usable & F.col("vec_id").isNotNull()
     distinct = stored(rows.where(usable).groupBy("embedding").agg(
         F.min("vec_id").alias("node"), F.count(F.lit(1)).alias("copies")), "distinct-vectors")
-    n = distinct.count()
-    chance = F.pmod(F.xxhash64("node"), F.lit(1_000_000)) / 1e6
-    sample = distinct.where(chance < SAMPLE_ROWS / max(n, 1)).select("node", "embedding").toArrow().sort_by("node")
-    sample = np.array(sample["embedding"].to_pylist() or [[1.0, 1.0]])
-    grid = Grid(_unit(sample), n, similarity, recall)
-
-    placed = stored(distinct.mapInArrow(_visit(grid), "embedding array<double>, node long, copies long, cells array<long>"),
+    grids = _grids(distinct, similarity, recall)
+    placed = stored(distinct.mapInArrow(_visit(grids), "embedding array<double>, node long, copies long, cells array<long>"),
                     "visits")
     members = placed.withColumn("cell", F.element_at("cells", 1)).drop("cells")
     large = members.groupBy("cell").count().where(F.col("count") > PART_ROWS)

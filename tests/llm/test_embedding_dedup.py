@@ -46,4 +46,25 @@ def test_odd_vectors(spark):
     want = [(i, 0, i, True) for i in range(7)] + [(20, 3, 20, True), (21, 3, 20, False), (22, 3, 20, False),
                                                   (22, 3, 20, False), (23, 0, 23, True), (None, 0, None, False)]
     assert got == sorted(want, key=str)
+
+
+def test_every_width_is_compared(spark, monkeypatch):
+    monkeypatch.setattr(ed, "PART_ROWS", 64)
+    rng, rows, want = np.random.default_rng(2), [], {}
+    for width, n in ((2, 300), (3, 5), (5, 200), (1, 4)):
+        x = rng.normal(size=(n, width)) + 0.1
+        x[n - 1] = 3 * x[0]
+        unit = x / np.linalg.norm(x, axis=1)[:, None]
+        for i, links in enumerate((unit @ unit.T >= 0.95).sum(axis=1) - 1):
+            want[len(rows)] = int(links)
+            rows.append((len(rows), x[i].tolist(), 1))
+    found = ed.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, component_id int")).collect()
+    got = {r["vec_id"]: r["n_links"] for r in found}
+    assert got.keys() == want.keys() and all(got[i] <= want[i] for i in want)
+    assert sum(got.values()) >= 0.97 * sum(want.values())
+    assert all(got[i] == want[i] for i, v, _ in rows if len(v) in (1, 3))
+
+
+def test_empty_table(spark):
+    df = spark.createDataFrame([], SCHEMA)
     assert ed.near_duplicate_vectors(df.limit(0)).collect() == []
