@@ -1,14 +1,15 @@
 """Benchmark passages in documents, found by SimHash and checked exactly.
 
 For each benchmark item, windows with as many words as the item has slide over
-the documents.  A window's SimHash comes from running sums over the bits of its
-shingles' hashes.  An index over blocks of the items' fingerprints returns
-every item within ``RADIUS`` bits of a window: two fingerprints that close
-differ in few bits in at least one block.  The candidates are then verified by
-weighted shingle similarity, the shared count of shingles over the total count.
-
-A window that shares no shingle with any item can't reach the similarity, so
-windows are only taken where a document has a shingle of some item.  The items
+the documents; a document that is shorter than the item is one window.  A
+window's SimHash comes from running sums over the bits of its shingles' hashes.
+Fingerprints are compared in blocks: two that differ in ``RADIUS`` bits or fewer
+differ in few bits in at least one block.  What is left is verified by weighted
+shingle similarity, the shared count of shingles over the total count.
+
+To reach the similarity, a window needs most of the item's shingles.  An index
+from shingles to items therefore says which windows are worth a fingerprint for
+which item, so a document costs little beyond the items that it holds.  The items
 are handed to all tasks; when they are more than ``BLOCK_BYTES``, the documents
 are read once for each block of items.
 """
@@ -35,6 +36,8 @@ RADIUS = 20
 BLOCK_BYTES = 32 << 20
 
 _BLOCKS = 8
+#: Windows whose fingerprints are made at once.
+_WINDOWS = 4096
 _MIX = (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
 
 
@@ -58,58 +61,76 @@ def _pack(more_than_half: np.ndarray) -> np.ndarray:
     return np.packbits(more_than_half, axis=1, bitorder="little").view(np.uint64).ravel()
 
 
+class Index:
+    """Benchmark items whose shingles have equally many words, by their shingles."""
+
+    def __init__(self, items: list[tuple[int, int, np.ndarray]]):
+        self.names, self.lengths, self.shingles = (list(c) for c in zip(*items))
+        self.sizes = np.array([len(s) for s in self.shingles])
+        self.codes = np.array([_pack(2 * _sums(s)[-1:] > len(s))[0] for s in self.shingles])
+        owner, shingle = np.repeat(np.arange(len(items)), self.sizes), np.concatenate(self.shingles)
+        order = np.lexsort((owner, shingle))
+        owner, shingle = owner[order], shingle[order]
+        first = np.append(True, (owner[1:] != owner[:-1]) | (shingle[1:] != shingle[:-1]))
+        self.owner, self.shingle = owner[first], shingle[first]
+
+    def windows(self, hashes: np.ndarray, at: np.ndarray, similarity: float) -> Iterator[tuple[int, int, int, int]]:
+        """Items, the shingles in a window, and the first and last start of windows
+        that hold enough of the item's shingles.  ``at`` lists the document's
+        shingles that may be an item's."""
+        low, high = (np.searchsorted(self.shingle, hashes[at], side) for side in ("left", "right"))
+        times = high - low
+        item = self.owner[np.repeat(low - np.cumsum(times) + times, times) + np.arange(times.sum())]
+        size = np.minimum(self.sizes, len(hashes))
+        need = np.maximum(1, np.ceil(similarity * (self.sizes + size) / (1 + similarity) - 1e-6).astype(np.int64))
+        enough = np.bincount(item, minlength=len(size)) >= need
+        kept = enough[item]
+        item, place = item[kept], np.repeat(at, times)[kept]
+        order = np.argsort(item, kind="stable")
+        item, place = item[order], place[order]
+        begin = np.flatnonzero(np.diff(item, prepend=-1))
+        for k, places in zip(item[begin].tolist(), np.split(place, begin[1:])):
+            # A window that holds so many places from one on lies between two bounds.
+            starts = np.maximum(places[need[k] - 1:] - size[k] + 1, 0)
+            stops = np.minimum(places[:len(starts)], len(hashes) - size[k])
+            some = starts <= stops
+            starts, stops = starts[some], stops[some]
+            if len(starts):
+                apart = np.append(True, starts[1:] > stops[:-1] + 1)
+                for start, stop in zip(starts[apart].tolist(), stops[np.append(apart[1:], True)].tolist()):
+                    yield k, int(size[k]), start, stop
+
+
 class Items:
-    """Benchmark items by length in words, with their words, shingles and index."""
+    """Benchmark items with their words and an index for each length of shingles."""
 
     def __init__(self, rows: list[tuple[int, str]], shingle_words: int):
-        self.size = shingle_words
         self.vocabulary: dict[bytes, int] = {}
-        by_length = defaultdict(list)
+        by_size = defaultdict(list)
         for item, text in rows:
             if words := plain_words(text):
                 ids = np.array([self.vocabulary.setdefault(w, len(self.vocabulary) + 1) for w in words])
-                by_length[len(words)].append((item, ids))
-        self.lengths = {}
-        every = defaultdict(list)
-        for length, items in by_length.items():
-            size = min(shingle_words, length)
-            shingles = [np.sort(_shingles(ids, size)) for _, ids in items]
-            every[size] += shingles
-            codes = np.array([_pack(2 * _sums(s)[-1:] > len(s))[0] for s in shingles])
-            blocks = codes.view(np.uint8).reshape(-1, _BLOCKS)
-            close = np.bitwise_count(np.arange(256, dtype=np.uint8)[:, None, None] ^ blocks) <= RADIUS // _BLOCKS
-            self.lengths[length] = ([i for i, _ in items], shingles, codes, close)
-        self.shingles = {size: np.unique(np.concatenate(s)) for size, s in every.items()}
+                size = min(shingle_words, len(words))
+                by_size[size].append((item, len(words), np.sort(_shingles(ids, size))))
+        self.by_size = {size: Index(items) for size, items in by_size.items()}
 
     def leaks(self, ids: np.ndarray, similarity: float) -> dict[int, tuple[float, int, int]]:
         """Item ids with the similarity, first word and length of their best window."""
         found: dict[int, tuple[float, int, int]] = {}
-        hits = {}
-        for size, known in self.shingles.items():
+        for size, index in self.by_size.items():
             at = np.flatnonzero(self._whole(ids, size))
-            if len(at):
-                hashes = _shingles(ids, size)[at]
-                place = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
-                at = at[known[place] == hashes]
-            hits[size] = at
-        if not any(map(len, hits.values())):
-            return found
-        for length, (names, shingles, codes, close) in self.lengths.items():
-            size = min(self.size, length)
-            n = length - size + 1
-            for low, high in _stretches(hits[size], n, len(ids) - length):
-                hashes = _shingles(ids[low:high + length], size)
-                sums = _sums(hashes)
-                windows = _pack(2 * (sums[n:] - sums[:-n]) > n)
-                blocks = windows.view(np.uint8).reshape(-1, _BLOCKS)
-                near = np.zeros((len(windows), len(codes)), bool)
-                for b in range(_BLOCKS):
-                    near |= close[blocks[:, b], :, b]
-                near &= np.bitwise_count(windows[:, None] ^ codes) <= RADIUS
-                for w, k in zip(*np.nonzero(near)):
-                    score = _similarity(np.sort(hashes[w:w + n]), shingles[k])
-                    if score >= similarity and score > found.get(names[k], (0,))[0]:
-                        found[names[k]] = (score, int(low + w), length)
+            if not len(at):
+                continue
+            hashes = _shingles(ids, size)
+            for k, n, start, stop in index.windows(hashes, at, similarity):
+                for low in range(start, stop + 1, _WINDOWS):
+                    high = min(low + _WINDOWS, stop + 1)
+                    sums = _sums(hashes[low:high + n - 1])
+                    codes = _pack(2 * (sums[n:] - sums[:-n]) > n)
+                    for w in (low + np.flatnonzero(_near(codes, index.codes[k]))).tolist():
+                        score = _similarity(np.sort(hashes[w:w + n]), index.shingles[k])
+                        if score >= similarity and score > found.get(index.names[k], (0,))[0]:
+                            found[index.names[k]] = (score, w, min(index.lengths[k], len(ids)))
         return found
 
     @staticmethod
@@ -119,16 +140,13 @@ class Items:
         return known[size:] - known[:-size] == size
 
 
-def _stretches(hits: np.ndarray, n: int, last: int) -> Iterator[tuple[int, int]]:
-    """First and last start of windows of ``n`` shingles that hold a hit, in
-    stretches that don't overlap; no window starts after ``last``."""
-    if last < 0 or not len(hits):
-        return
-    breaks = np.flatnonzero(np.diff(hits) > n) + 1
-    for part in np.split(hits, breaks):
-        low, high = max(0, int(part[0]) - n + 1), min(int(part[-1]), last)
-        if low <= high:
-            yield low, high
+def _near(codes: np.ndarray, code: np.uint64) -> np.ndarray:
+    """Which fingerprints differ from ``code`` in ``RADIUS`` bits or fewer."""
+    differing = codes ^ code
+    blocks = np.bitwise_count(differing.view(np.uint8).reshape(-1, _BLOCKS))
+    near = (blocks <= RADIUS // _BLOCKS).any(axis=1)
+    near[near] = np.bitwise_count(differing[near]) <= RADIUS
+    return near
 
 
 def _similarity(a: np.ndarray, b: np.ndarray) -> float:
@@ -162,9 +180,9 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, shingle_words: int =
     """``doc_id, item_id, similarity, first_word, n_words``: each benchmark item
     that a document holds, with its best-matching window of words.
 
-    Words are compared in lower case and without ASCII punctuation.  Items
-    without words, and documents with a null text or fewer words than an item,
-    match nothing.  An item shorter than a shingle is one shingle.  Rows that
+    Words are compared in lower case and without ASCII punctuation.  Items and
+    documents without words match nothing; a document with fewer words than an
+    item is compared as a whole.  An item shorter than a shingle is one shingle.  Rows that
     repeat are reported as often as the document occurs, an item listed twice
     once; null ids are reported as null.  Other columns play no part.
     """
