@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerolith.llm.storage import stored
-from aerolith.llm.tokens import Encoder, default_vocabulary
+from aerolith.llm.tokens import SPECIAL, Encoder, default_vocabulary
 
 SEQUENCE_TOKENS = 1024
 END_OF_DOCUMENT = 2
@@ -132,7 +132,7 @@ class Places:
 
 def _cut(vocabulary: str, capacity: int, end: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, task, seen = Encoder(vocabulary), TaskContext.get().partitionId(), Counter()
+        encoder, task, seen = Encoder(vocabulary, SPECIAL), TaskContext.get().partitionId(), Counter()
         last = np.array([end], "<u4").tobytes()
         for batch in batches:
             rows = []
@@ -188,7 +188,8 @@ def pack(documents: DataFrame, vocabulary: str | None = None, capacity: int = SE
     for size, n in by_task.groupBy("length").agg(F.sum("n")).collect():
         counts[size] = n
     places = Places(plan_sequences(counts, capacity))
-    ranked = pieces.join(by_task, ["length", "task"]).select(
+    # There are as many rows as tasks times lengths: too many to hand to every task.
+    ranked = pieces.join(by_task.hint("merge"), ["length", "task"]).select(
         "doc_id", "piece", "start", "length", "ids_crc32", (F.col("before") + F.col("place")).alias("rank"))
     return ranked.mapInArrow(_place(places), "doc_id long, piece int, start long, length long, ids_crc32 long, "
                                              "sequence_id long, offset long")

@@ -23,11 +23,16 @@ def random_text(rng: random.Random, n: int) -> str:
 
 def test_cached_ids_equal_the_tokenizer():
     reference = Tokenizer.from_file(os.path.join(FOLDER, "byte_bpe_50k.json"))
-    reference.encode_special_tokens = True
-    encoder, rng = tokens.Encoder(tokens.default_vocabulary()), random.Random(1)
-    for n in range(300):
-        text = random_text(rng, n % 40)
-        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == reference.encode(text, add_special_tokens=False).ids
+    encoder, rng = tokens.Encoder(tokens.default_vocabulary(), tokens.SPECIAL), random.Random(1)
+    plain = tokens.Encoder(tokens.default_vocabulary())
+    long = [c * 1_000_000 for c in (" ", "\n", "-", "a", "\u3000")]
+    texts = [random_text(rng, n % 40) for n in range(300)] + long + [f"a {c}b" for c in long[:2]] + ["<|endoftext|>", "a <|endoftext|> b"]
+    for special in (False, True):
+        reference.encode_special_tokens = not special
+        for text in texts:
+            ids = (encoder if special else plain).encode(text)
+            assert np.frombuffer(ids, "<u4").tolist() == reference.encode(text, add_special_tokens=False).ids
+    assert np.frombuffer(encoder.encode("<|endoftext|>"), "<u4").tolist() == [50256]
 
 
 def test_plan_holds_every_piece_in_few_sequences():
@@ -52,7 +57,7 @@ def test_pieces_fill_sequences_without_gaps(spark):
     rows += [(100, None, 5), (101, "", 5), (0, rows[0][1], 5), (None, "no id", 5)]
     df = spark.createDataFrame(rows, "doc_id long, text string, offset int").repartition(5)
     got = [r.asDict() for r in packing.pack(df).collect()]
-    encoder = tokens.Encoder(tokens.default_vocabulary())
+    encoder = tokens.Encoder(tokens.default_vocabulary(), tokens.SPECIAL)
     want = Counter()
     for i, text, _ in rows:
         ids = np.frombuffer(encoder.encode(text or ""), "<u4").tolist() + [2]
