@@ -3,32 +3,34 @@
 One classifier sees the text (its words, and how much of it is punctuation,
 capitals, digits or repetition), the other only what is known about it: the
 language, the source and the length.  Both start from the labelled documents.
-In each round they score documents without a label, and what one of them is
-sure of becomes a training example for the other.  In the end both scores are
-weighed against each other on labelled documents that neither was trained on.
+In each round Spark scores all documents without a label, and of those that one
+of them is sure of, some become training examples for the other.  In the end both
+scores are weighed against each other on labelled documents that neither was
+trained on.
 
-Training uses a bounded sample, so its cost doesn't grow with the corpus;
-scoring is one pass over all documents without a shuffle.
+What a classifier is fitted to is bounded, however large the corpus is; each
+round and the final scoring are passes over all documents that move no texts.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from aerolith.llm.storage import stored
 from aerolith.llm.words import plain_words
 
-#: Documents used for training: about so many with a label, and so many without.
+#: Labelled documents used for training, about.
 LABELLED_ROWS = 10_000
-UNLABELLED_ROWS = 5_000
 ROUNDS = 2
-#: Probability from which a view's opinion is passed on, and how many a round.
+#: Probability from which a view is sure, and how many documents of each kind it passes on in a round.
 SURE = 0.97
 PASSED_ON = 500
 #: Documents of the sample that a feature must occur in.
@@ -137,63 +139,99 @@ class Classifier:
         return _sigmoid(views @ self.factors[:-1] + self.factors[-1])
 
 
-def co_train(views: tuple[list[np.ndarray], list[np.ndarray]], good: np.ndarray) -> Classifier:
-    """Train on documents whose ``good`` is 1 or 0, with the help of those where
-    it is negative.  Without examples of both kinds every document is kept."""
-    known = np.flatnonzero(good >= 0)
-    held, free = known[::5], np.flatnonzero(good < 0)
-    if min((good[held] == 1).sum(), (good[held] == 0).sum()) == 0:
+#: Features of a document in both views.
+Views = tuple[np.ndarray, np.ndarray]
+
+
+def co_train(documents: list[Views], good: np.ndarray, sure: Callable[..., Iterable[tuple[int, int, int, Views]]]) -> Classifier:
+    """Train on labelled ``documents``, whose ``good`` is 1 or 0, and in each round
+    on what the views are ``sure`` of: called with the weights and calibration of
+    both, it gives a view, its opinion, and a document's number and features.
+    Without examples of both kinds every document is kept."""
+    held, answers = documents[::5], good[::5]
+    if min((answers == 1).sum(), (answers == 0).sum()) == 0:
         nothing = np.zeros(_SLOTS + 513)
         return Classifier(nothing, nothing, np.zeros(3), 0.0)
-    taught = [{int(i): good[i] for i in np.setdiff1d(known, held)} for _ in views]
+    taught = [(d, g) for i, (d, g) in enumerate(zip(documents, good)) if i % 5]
+    learnt: tuple[dict, dict] = ({}, {})
     for round_ in range(ROUNDS + 1):
-        weights = [fit([view[i] for i in t], np.array(list(t.values()), float)) for view, t in zip(views, taught)]
-        scores = [_score([view[i] for i in held], w) for view, w in zip(views, weights)]
-        if round_ == ROUNDS or not len(free):
-            break
-        for k, view in enumerate(views):
-            factor, constant = calibrate(scores[k][:, None], good[held])
-            p = _sigmoid(factor * _score([view[i] for i in free], weights[k]) + constant)
-            for label, sure in ((1, p), (0, 1 - p)):
-                best = np.argsort(-sure)[:PASSED_ON]
-                taught[1 - k].update({int(free[i]): label for i in best if sure[i] >= SURE})
+        examples = [[(d[k], g) for d, g in [*taught, *learnt[k].values()]] for k in (0, 1)]
+        weights = [fit([f for f, _ in e], np.array([g for _, g in e], float)) for e in examples]
+        scores = [_score([d[k] for d in held], w) for k, w in enumerate(weights)]
+        if round_ < ROUNDS:
+            factors = [calibrate(s[:, None], answers) for s in scores]
+            for view, opinion, number, document in sure(weights, factors):
+                learnt[1 - view][number] = document, opinion
     both = np.column_stack(scores)
-    factors = calibrate(both, good[held])
-    return Classifier(*weights, factors, _best_cut(_sigmoid(both @ factors[:-1] + factors[-1]), good[held]))
+    factors = calibrate(both, answers)
+    return Classifier(*weights, factors, _best_cut(_sigmoid(both @ factors[:-1] + factors[-1]), answers))
+
+
+def _features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The first two columns, and the features of the document in the others."""
+    for batch in batches:
+        text, *facts = (c.to_pylist() for c in batch.columns[2:])
+        yield pa.RecordBatch.from_arrays([
+            *batch.columns[:2], pa.array([text_features(t).tobytes() for t in text], pa.binary()),
+            pa.array([metadata_features(*m).tobytes() for m in zip(*facts)], pa.binary())],
+            names=["number", "label", "text", "metadata"])
+
+
+def _opinions(weights: list[np.ndarray], factors: list[np.ndarray]):
+    """Who is sure of which documents: view, opinion and the document's number."""
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            text, *facts = (c.to_pylist() for c in batch.columns[1:])
+            numbers = batch.column(0).to_numpy()
+            for view, features in enumerate(([text_features(t) for t in text], [metadata_features(*m) for m in zip(*facts)])):
+                p = _sigmoid(factors[view][0] * _score(features, weights[view]) + factors[view][1])
+                for opinion, certainty in ((1, p), (0, 1 - p)):
+                    some = np.sort(numbers[certainty >= SURE])[:PASSED_ON]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.full(len(some), view, np.int32)), pa.array(np.full(len(some), opinion, np.int32)), pa.array(some)],
+                        names=["view", "opinion", "number"])
+
+    return run
 
 
 def train(documents: DataFrame, labels: DataFrame) -> Classifier:
-    """Co-train on a sample of ``documents`` and their ``labels``.
+    """Co-train on ``documents`` and their ``labels``.
 
     A document is good if its quality is 1 and it isn't toxic; rows of
     ``labels`` with a null, and ids with contradicting rows, don't count.
-    The sample is chosen by a hash of the doc_id, so it is the same each time.
+    Labelled documents are chosen by a hash of the doc_id, and those that a view
+    is sure of by a hash of id and text, so they are the same each time.
     """
-    chance = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1e6
     judged = labels.where("quality IS NOT NULL AND toxic IS NOT NULL").select(
         F.col("doc_id").cast("long").alias("id"), F.expr("int(quality = 1 AND toxic = 0)").alias("good"))
     judged = judged.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) / 1e6
                           < LABELLED_ROWS / max(judged.count(), 1))
-    judged = judged.groupBy("id").agg(F.min("good").alias("good"), F.max("good").alias("most")).where("good = most")
-    others = UNLABELLED_ROWS / max(documents.count(), 1)
-    sample = documents.join(F.broadcast(judged), F.col("doc_id") == F.col("id"), "left").where(
-        F.col("good").isNotNull() | (chance < others))
-
-    def features(batches):
-        for batch in batches:
-            text, lang, source, n_chars, good = (c.to_pylist() for c in batch.columns[1:])
-            yield pa.RecordBatch.from_arrays([
-                batch.column(0),
-                pa.array([text_features(t).tobytes() for t in text], pa.binary()),
-                pa.array([metadata_features(*m).tobytes() for m in zip(lang, source, n_chars)], pa.binary()),
-                pa.array(good, pa.int32())], names=["doc_id", "text", "metadata", "good"])
-
-    rows = sample.select(F.col("doc_id").cast("long"), "text", "lang", "source", F.col("n_chars").cast("long"),
-                         F.coalesce("good", F.lit(-1)).alias("good")).mapInArrow(
-        features, "doc_id long, text binary, metadata binary, good int").collect()
-    rows.sort(key=lambda r: (crc32(str(r["doc_id"]).encode()), r["text"]))
-    views = tuple([np.frombuffer(r[name], np.int32) for r in rows] for name in ("text", "metadata"))
-    return co_train(views, np.array([r["good"] for r in rows]))
+    judged = judged.groupBy("id").agg(F.min("good").alias("label"), F.max("good").alias("most")).where("label = most").drop("most")
+    judged = F.broadcast(stored(judged, "training-labels"))
+    facts = ["text", "lang", "source", "n_chars"]
+    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("doc_id", "text").alias("number"),
+                             "text", "lang", "source", F.col("n_chars").cast("long").alias("n_chars"))
+    same = F.col("doc_id") == F.col("id")
+    schema = "number long, label int, text binary, metadata binary"
+
+    def read(rows: DataFrame) -> list[tuple[int, int, Views]]:
+        found = rows.select("number", "label", *facts).mapInArrow(_features, schema).collect()
+        views = {(r["number"], r["label"]): tuple(np.frombuffer(r[v], np.int32) for v in ("text", "metadata")) for r in found}
+        return [(*key, views[key]) for key in sorted(views)]
+
+    def sure(weights: list[np.ndarray], factors: list[np.ndarray]) -> Iterator[tuple[int, int, int, Views]]:
+        free = texts.join(judged, same, "left_anti").select("number", *facts)
+        opinions = free.mapInArrow(_opinions(weights, factors), "view int, opinion int, number long")
+        place = F.row_number().over(Window.partitionBy("view", "opinion").orderBy("number"))
+        chosen = opinions.withColumn("place", place).where(F.col("place") <= PASSED_ON).collect()
+        numbers = sorted({r["number"] for r in chosen})
+        wanted = F.broadcast(documents.sparkSession.createDataFrame([(n, 0) for n in numbers], "number long, label int"))
+        views = {number: document for number, _, document in read(texts.join(wanted, "number"))}
+        for row in sorted(chosen):
+            yield row["view"], row["opinion"], row["number"], views[row["number"]]
+
+    known = read(texts.join(judged, same))
+    return co_train([document for *_, document in known], np.array([label for _, label, _ in known]), sure)
 
 
 def quality_score(classifier: Classifier) -> Column:
