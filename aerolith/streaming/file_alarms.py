@@ -22,6 +22,7 @@ MAX_DAYS = 3
 _DAY_MS = 86_400_000
 #: Days since 1970 that have landed, when (in microseconds), and days reported missing and late.
 _STATE = "days array<int>, landed array<long>, missing array<int>, late array<int>"
+#: What happens to a missing file; one that hasn't landed has ``landed`` = -1.
 EVENTS = "series string, day int, landed long"
 
 
@@ -43,12 +44,13 @@ def _watch(max_days: int):
                 next_due = due if next_due is None else min(next_due, due)
             elif day not in missing:
                 missing.add(day)
-                events.append((key[0], day, None))
+                events.append((key[0], day, -1))
         state.update((list(first), list(first.values()), sorted(missing), sorted(late)))
         if next_due is not None:
             # A timer goes off once time is later than its own.
             state.setTimeoutTimestamp(next_due - 1)
-        yield pd.DataFrame(events, columns=["series", "day", "landed"]).astype({"day": "int32", "landed": "Int64"})
+        if events:
+            yield pd.DataFrame(events, columns=["series", "day", "landed"]).astype({"day": "int32"})
 
     return watch
 
@@ -73,7 +75,7 @@ def alarms(log: DataFrame, max_days: int = MAX_DAYS) -> DataFrame:
     """``series, flight_day, due_at, withdrawn_at``: a row for each file that was
     overdue; ``withdrawn_at`` is null as long as it hasn't landed."""
     day = F.date_from_unix_date("day")
-    return log.groupBy("series", "day").agg(F.min("landed").alias("landed")).select(
+    return log.groupBy("series", "day").agg(F.max(F.nullif("landed", F.lit(-1))).alias("landed")).select(
         "series", day.alias("flight_day"), F.date_add(day, max_days).cast("timestamp").alias("due_at"),
         F.timestamp_micros("landed").alias("withdrawn_at"))
 
