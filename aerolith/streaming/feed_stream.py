@@ -149,20 +149,26 @@ def start_ingest(
 
 # --- reports over the committed batches ----------------------------------------------
 
+def _so_far(spark: SparkSession, store: str, table: str) -> DataFrame:
+    """Committed rows of ``table``; none if no file has landed yet."""
+    df = committed(spark, store, table)
+    return spark.createDataFrame([], f"{TABLES[table]}, batch_id long") if df is None else df
+
+
 def ingested_bookings(spark: SparkSession, store: str) -> DataFrame:
     """Typed rows of the earliest delivery of every file read so far."""
-    df = committed(spark, store, "bookings")
+    df = _so_far(spark, store, "bookings")
     return df.select(*feed.SCAN_COLUMNS)
 
 
 def delivery_audit(spark: SparkSession, store: str) -> DataFrame:
     """One row per delivery read so far."""
-    return committed(spark, store, "deliveries").drop("batch_id")
+    return _so_far(spark, store, "deliveries").drop("batch_id")
 
 
 def flights_per_month(spark: SparkSession, store: str) -> DataFrame:
     """Distinct flights per month over everything ingested so far."""
-    dates = committed(spark, store, "flight_dates")
+    dates = _so_far(spark, store, "flight_dates")
     flights = dates.groupBy("flight_id").agg(F.min("flight_date").alias("flight_date"))
     return (
         flights.groupBy(F.month("flight_date").cast("int").alias("month"))
@@ -173,7 +179,7 @@ def flights_per_month(spark: SparkSession, store: str) -> DataFrame:
 def frequent_flyers(spark: SparkSession, store: str, travellers: DataFrame, n: int = 100) -> DataFrame:
     """Top ``n`` passengers by bookings ingested so far, with names."""
     counts = (
-        committed(spark, store, "passenger_counts")
+        _so_far(spark, store, "passenger_counts")
         .groupBy("passenger_id")
         .agg(F.sum("num_flights").alias("num_flights"))
     )
@@ -186,7 +192,7 @@ def frequent_flyers(spark: SparkSession, store: str, travellers: DataFrame, n: i
 def flown_together(spark: SparkSession, store: str, min_flights: int = 3) -> DataFrame:
     """Pairs with at least ``min_flights`` occurrences over everything ingested."""
     totals = (
-        committed(spark, store, "pair_deltas")
+        _so_far(spark, store, "pair_deltas")
         .groupBy("passenger_1_id", "passenger_2_id")
         .agg(F.sum("n").alias("flights_together"))
     )

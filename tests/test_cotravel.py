@@ -16,15 +16,10 @@ D = dt.date(2017, 1, 1)
 
 
 def test_cooccurrence_example(spark):
-    rows = [(p, 978, "a", "b", D) for p in (24, 68, 87)]
-    rows += [(p, 1064, "a", "b", D) for p in (98, 13, 46)]
-    rows += [(p, 1423, "a", "b", D) for p in (24, 46, 68)]
+    # Two friends fly out and back; a third passenger joins them on the way back.
+    rows = [(p, 1, "a", "b", D) for p in (1, 2)] + [(p, 2, "b", "a", D) for p in (1, 2, 3)] + [(4, 3, "a", "c", D)]
     got = {(r[0], r[1]): r[2] for r in cotravel.cooccurrence(bookings(spark, rows)).collect()}
-    assert got[(24, 68)] == 2
-    assert got[(13, 46)] == got[(24, 87)] == 1
-    assert got[(24, 24)] == got[(46, 46)] == 2
-    assert got[(87, 87)] == 1
-    assert len(got) == 6 + 8
+    assert got == {(1, 1): 2, (2, 2): 2, (3, 3): 1, (4, 4): 1, (1, 2): 2, (1, 3): 1, (2, 3): 1}
 
 
 def test_repeated_rows_multiply_and_threshold_is_inclusive(spark):

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from aerolith.session import work_folder
+from aerolith.sources.tables import TRAVELLERS_SCHEMA
 from aerolith.streaming import feed_stream
 
 from .helpers import feed_lines
@@ -28,3 +30,12 @@ def test_a_batch_stopped_at_any_table_can_be_replayed(spark, tmp_path):
         pairs = {tuple(r) for r in feed_stream.flown_together(spark, at, 1).collect()}
         assert pairs == {(1, 2, 1), (1, 3, 1), (2, 3, 1)}
         assert {tuple(r) for r in feed_stream.longest_run(spark, at).collect()} == {(1, 2), (2, 1), (3, 1)}
+
+
+def test_reports_before_anything_has_landed(spark):
+    store = work_folder(spark, "empty_store")
+    travellers = spark.createDataFrame([], TRAVELLERS_SCHEMA)
+    reports = [feed_stream.ingested_bookings(spark, store), feed_stream.delivery_audit(spark, store),
+               feed_stream.flights_per_month(spark, store), feed_stream.frequent_flyers(spark, store, travellers),
+               feed_stream.flown_together(spark, store), feed_stream.longest_run(spark, store)]
+    assert all(report.columns and report.isEmpty() for report in reports)
