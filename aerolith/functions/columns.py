@@ -14,11 +14,6 @@ from pyspark.sql import functions as F
 LEG_ORDER = ["flight_date", "flight_id", "origin", "dest"]
 
 
-def leg_order() -> list[Column]:
-    """``LEG_ORDER`` as sort columns."""
-    return [F.col(c).asc_nulls_first() for c in LEG_ORDER]
-
-
 def is_country(column: str | Column, country: str) -> Column:
     """Exact, null-safe match: case and blanks matter and a null never matches."""
     col = F.col(column) if isinstance(column, str) else column

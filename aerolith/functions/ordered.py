@@ -1,11 +1,13 @@
 """Skew-safe ordered scans: positions, running sums and neighbours per key.
 
 A per-key window (``Window.partitionBy(key).orderBy(...)``) puts every row of a
-key into one task.  When one key holds a large share of the table (a pooled
-account, or the null id) that task becomes the whole job.  ``scan_in_order``
-computes the same per-key quantities without that limit:
+key into one task.  That is the cheapest plan, one shuffle, until one key holds a
+large share of the table (a pooled account, or the null id) and its task becomes
+the whole job.  ``scan_in_order`` therefore counts the rows of each key first and
+uses the plain window for keys of at most ``CHUNK_ROWS`` rows.  Only the rows of
+larger keys take these steps:
 
-1. the rows are range-partitioned by ``(key, order...)`` into chunks of about
+1. they are range-partitioned by ``(key, order...)`` into chunks of about
    ``CHUNK_ROWS`` rows, so a hot key is cut into several consecutive chunks,
    and ten times the rows give ten times the chunks.  The chunked rows are
    written to the shared checkpoint folder once, so that every later step sees
@@ -30,15 +32,25 @@ from aerolith.session import work_folder
 
 _KN, _KV, _CHUNK, _LPOS = "_scan_knull", "_scan_kval", "_scan_chunk", "_scan_lpos"
 
-# Aimed number of rows in a chunk, which bounds what one task sorts for a key.
+# Most rows of a key that one task sorts, and the aimed number of rows in a chunk.
 CHUNK_ROWS = 250_000
 
 
+def _large_keys(keyed: DataFrame, most: int) -> DataFrame:
+    """The keys with more than ``most`` rows and their numbers of rows, stored.
+
+    Rows are counted before they are shuffled, so a hot key is no burden here.
+    """
+    spark = keyed.sparkSession
+    path = work_folder(spark, "large_keys")
+    large = keyed.groupBy(_KN, _KV).agg(F.count(F.lit(1)).alias("_scan_size")).where(F.col("_scan_size") > most)
+    large.write.parquet(path)
+    return spark.read.schema(large.schema).parquet(path)
+
+
 def _in_chunks(keyed: DataFrame, order: Sequence[Column], chunks: int) -> DataFrame:
     """``keyed`` with the number of each row's chunk; chunks follow each other
     in the order of key and ``order``."""
-    if chunks <= 1:
-        return keyed.withColumn(_CHUNK, F.lit(0))
     spark = keyed.sparkSession
     path = work_folder(spark, "ordered_scan")
     ranged = keyed.repartitionByRange(chunks, _KN, _KV, *order)
@@ -56,7 +68,7 @@ def scan_in_order(
     previous: Mapping[str, str] | None = None,
     first: Mapping[str, str] | None = None,
     key_rows: str | None = None,
-    num_chunks: int | None = None,
+    chunk_rows: int = CHUNK_ROWS,
 ) -> DataFrame:
     """Add per-key ordered quantities to every row of ``df``.
 
@@ -68,6 +80,7 @@ def scan_in_order(
                       null on the key's first row.
     ``first``         name -> column; the value on the key's first row.
     ``key_rows``      name of a column holding the key's row count.
+    ``chunk_rows``    keys with more rows than this are cut into chunks.
 
     Rows with a null key form one key.  Rows tied on ``key`` and every order
     column must be interchangeable (equal in the columns read), which holds
@@ -82,9 +95,38 @@ def scan_in_order(
     keyed = df.withColumn(_KN, F.col(key).isNull()).withColumn(
         _KV, F.coalesce(F.col(key), zero)
     )
-    chunks = num_chunks or -(-df.count() // CHUNK_ROWS)
-    chunked = _in_chunks(keyed, order_cols, chunks)
+    large = _large_keys(keyed, chunk_rows)
+    rows_of_large = large.agg(F.sum("_scan_size")).first()[0]
+    if not rows_of_large:
+        return _scan_whole_keys(keyed, order_cols, position, running_sums, previous, first, key_rows)
+    large = large.drop("_scan_size")
+    whole = keyed.join(large, [_KN, _KV], "left_anti")
+    cut = _in_chunks(keyed.join(large, [_KN, _KV], "left_semi"), order_cols, -(-rows_of_large // chunk_rows))
+    return _scan_whole_keys(whole, order_cols, position, running_sums, previous, first, key_rows).unionByName(
+        _scan_chunks(cut, order_cols, position, running_sums, previous, first, key_rows))
+
+
+def _scan_whole_keys(
+    keyed: DataFrame, order_cols: Sequence[Column], position: str | None, running_sums: Mapping[str, Column],
+    previous: Mapping[str, str], first: Mapping[str, str], key_rows: str | None,
+) -> DataFrame:
+    """The quantities of ``scan_in_order`` from one window over each key."""
+    in_order = Window.partitionBy(_KN, _KV).orderBy(*order_cols)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    added = {position: (F.row_number().over(in_order) - 1).cast("long")} if position else {}
+    added |= {name: F.sum(expr).over(so_far) for name, expr in running_sums.items()}
+    added |= {name: F.lag(source).over(in_order) for name, source in previous.items()}
+    added |= {name: F.first(source).over(so_far) for name, source in first.items()}
+    if key_rows:
+        added[key_rows] = F.count(F.lit(1)).over(Window.partitionBy(_KN, _KV))
+    return keyed.withColumns(added).drop(_KN, _KV)
 
+
+def _scan_chunks(
+    chunked: DataFrame, order_cols: Sequence[Column], position: str | None, running_sums: Mapping[str, Column],
+    previous: Mapping[str, str], first: Mapping[str, str], key_rows: str | None,
+) -> DataFrame:
+    """The quantities of ``scan_in_order`` for keys that are cut into chunks."""
     chunk_keys = [_KN, _KV, _CHUNK]
     local_w = Window.partitionBy(*chunk_keys).orderBy(*order_cols)
     running_w = local_w.rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -14,10 +14,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerolith.functions.columns import LEG_ORDER, is_country, leg_order
+from aerolith.functions.columns import LEG_ORDER, is_country
 from aerolith.functions.ordered import scan_in_order
 
 LEG_COLUMNS = ["passenger_id", "flight_id", "origin", "dest", "flight_date"]
@@ -217,24 +217,18 @@ def running_itineraries(bookings: DataFrame) -> DataFrame:
     """For every booking, the passenger's legs dated on or before its day.
 
     Legs of the same day enter together; a null date counts as earlier than
-    every date.  The output is quadratic in a passenger's legs by definition.
-    The list is collected in leg order over a row frame, and each row then
-    takes the list of the last leg of its day, so no per-row sort is needed.
+    every date.  The output is quadratic in a passenger's legs by definition, but
+    no step before it is: each passenger has one path, each day the number of
+    legs up to it, and a booking takes that many legs off the path.
     """
-    legs = bookings.select(*LEG_COLUMNS)
-    by_passenger = Window.partitionBy("passenger_id").orderBy(*leg_order())
-    so_far = by_passenger.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    element = F.struct(F.col("origin").alias("origin"), F.col("dest").alias("dest"))
-    with_prefix = legs.withColumn("_prefix", F.collect_list(element).over(so_far)).withColumn(
-        "_rank", F.row_number().over(by_passenger)
-    )
-    same_day = Window.partitionBy("passenger_id", "flight_date")
-    return with_prefix.select(
-        "passenger_id",
-        "flight_id",
-        "flight_date",
-        F.max_by("_prefix", "_rank").over(same_day).alias("path"),
-    )
+    days = bookings.groupBy("passenger_id", "flight_date").agg(F.count(F.lit(1)).alias("_legs"))
+    days = scan_in_order(days, "passenger_id", ["flight_date"], position=None, running_sums={"_up_to": F.col("_legs")})
+    days = days.select(F.col("passenger_id").alias("_day_of"), F.col("flight_date").alias("_day"), F.col("_up_to").cast("int"))
+    paths = itineraries(bookings).select(F.col("passenger_id").alias("_path_of"), F.col("path").alias("_path"))
+    legs = bookings.select("passenger_id", "flight_id", "flight_date").join(
+        days, F.col("passenger_id").eqNullSafe(F.col("_day_of")) & F.col("flight_date").eqNullSafe(F.col("_day")))
+    return legs.join(paths, F.col("passenger_id").eqNullSafe(F.col("_path_of"))).select(
+        "passenger_id", "flight_id", "flight_date", F.slice("_path", F.lit(1), F.col("_up_to")).alias("path"))
 
 
 def flight_rank(bookings: DataFrame) -> DataFrame:

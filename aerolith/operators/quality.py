@@ -121,24 +121,33 @@ def split_complete(bookings: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def quality_summary(bookings: DataFrame, travellers: DataFrame) -> DataFrame:
-    """All checks reduced to a violation count and a pass flag, one row each."""
-    nulls = null_counts(bookings.select(*BOOKING_COLUMNS)).agg(
-        F.sum("num_nulls").alias("n")
-    )
-    parts = [
-        ("same_day_flights", same_day_flights(bookings).agg(F.count(F.lit(1)).alias("n"))),
-        ("itinerary_breaks", itinerary_breaks(bookings).agg(F.count(F.lit(1)).alias("n"))),
-        ("bookings_nulls", nulls),
-        ("null_passenger_ids", null_passenger_ids(travellers).agg(F.count(F.lit(1)).alias("n"))),
-        ("orphan_bookings", orphan_bookings(bookings, travellers).agg(F.count(F.lit(1)).alias("n"))),
-    ]
-    out = None
-    for name, counted in parts:
-        row = counted.select(
-            F.lit(name).alias("check"), F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("num_violations")
-        )
-        out = row if out is None else out.unionByName(row)
-    return out.withColumn("passed", F.col("num_violations") == 0)
+    """All checks reduced to a violation count and a pass flag, one row each.
+
+    One ordered scan of the bookings serves all their checks: its rows are summed
+    up by passenger and day, then by passenger, where the shuffle has put them.
+    """
+    legs = scan_in_order(bookings.select(*BOOKING_COLUMNS), "passenger_id", LEG_ORDER, position="_leg_no",
+                         previous={"previous_dest": "dest"})
+    nulls = sum((F.col(c).isNull().cast("int") for c in BOOKING_COLUMNS), F.lit(0))
+    days = legs.groupBy("passenger_id", "flight_date").agg(
+        F.count(F.lit(1)).alias("legs"), F.sum(nulls).alias("nulls"),
+        F.count_if((F.col("_leg_no") > 0) & ~F.col("origin").eqNullSafe(F.col("previous_dest"))).alias("breaks"))
+    passengers = days.groupBy("passenger_id").agg(
+        F.sum("legs").alias("legs"), F.sum("nulls").alias("nulls"), F.sum("breaks").alias("breaks"),
+        F.count_if(F.col("legs") > 1).alias("full_days"))
+    ids = travellers.select("passenger_id").where(F.col("passenger_id").isNotNull()).distinct().withColumn("listed", F.lit(True))
+    orphan = F.col("passenger_id").isNotNull() & F.col("listed").isNull()
+    found = passengers.join(ids, "passenger_id", "left").agg(
+        F.sum("full_days").alias("same_day_flights"), F.sum("breaks").alias("itinerary_breaks"),
+        F.sum("nulls").alias("bookings_nulls"), F.sum(F.when(orphan, F.col("legs"))).alias("orphan_bookings"))
+    unnamed = null_passenger_ids(travellers).agg(F.count(F.lit(1)).alias("null_passenger_ids"))
+
+    def counts(row: DataFrame) -> DataFrame:
+        pairs = [F.struct(F.lit(c).alias("check"), F.coalesce(F.col(c), F.lit(0)).cast("long").alias("num_violations"))
+                 for c in row.columns]
+        return row.select(F.inline(F.array(*pairs)))
+
+    return counts(found).unionByName(counts(unnamed)).withColumn("passed", F.col("num_violations") == 0)
 
 
 # Expected-result SQL (DuckDB dialect, over views named after the tables) stating

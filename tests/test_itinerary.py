@@ -67,8 +67,9 @@ def test_away_runs_keep_empty_runs(spark):
     assert got == [(1, 1, 0), (1, 2, 1), (1, 3, 0), (2, 0, 2)]
 
 
-def test_scan_matches_plain_window_with_hot_key(spark):
-    # A made-up table where one key holds most rows, forced into many chunks.
+@pytest.mark.parametrize("chunk_rows", [20, 400, 250_000])
+def test_scan_matches_plain_window_with_hot_key(spark, chunk_rows):
+    # A made-up table where one key holds most rows: every key is cut into chunks, only that one, or none.
     rng = random.Random(3)
     rows = []
     for i in range(3000):
@@ -81,7 +82,7 @@ def test_scan_matches_plain_window_with_hot_key(spark):
         df, "passenger_id", order, position="pos",
         running_sums={"uk_so_far": F.when(F.col("dest") == "uk", 1).otherwise(0)},
         previous={"prev_dest": "dest"}, first={"first_origin": "origin"},
-        key_rows="n", num_chunks=13,
+        key_rows="n", chunk_rows=chunk_rows,
     )
     from pyspark.sql import Window
     w = Window.partitionBy("passenger_id").orderBy(*[F.col(c).asc_nulls_first() for c in order])
@@ -119,6 +120,21 @@ def test_running_itineraries_same_day_legs_enter_together(spark):
     assert got[3] == [("de", "es"), ("uk", "fr"), ("fr", "uk"), ("uk", "de")]
 
 
+def test_running_itineraries_match_a_search_through_all_legs(spark):
+    # Made-up bookings with repeated rows, null passengers, null dates and one busy account.
+    rng = random.Random(5)
+    day = lambda: rng.choice([None, *(dt.date(2017, 1, d) for d in range(1, 9))])
+    rows = [(rng.choice([None, 1, 1000, 1000, 1000]), rng.randint(1, 9), rng.choice(["uk", "fr", None]), "de", day())
+            for _ in range(150)]
+    rows += rows[:10]
+    known = lambda v: (v is not None, v or 0) if not isinstance(v, str) else (True, v)
+    first = lambda d: d or dt.date.min
+    in_order = sorted(rows, key=lambda r: (first(r[4]), *map(known, r[1:4])))
+    want = [(p, f, d, [(o, t) for q, _, o, t, e in in_order if q == p and first(e) <= first(d)]) for p, f, _, _, d in rows]
+    got = [(r[0], r[1], r[2], [tuple(leg) for leg in r[3]]) for r in itinerary.running_itineraries(bookings(spark, rows)).collect()]
+    assert sorted(got, key=repr) == sorted(want, key=repr)
+
+
 def test_flight_rank_dense_with_null_first(spark):
     df = bookings(
         spark,
