@@ -9,10 +9,15 @@ The conversion reads the files twice.  The first time only digests leave the
 tasks, to find equal payloads anywhere in the archive; the second time each file
 is rewritten knowing which of its records repeat one that stays.  Payloads are
 never shuffled.
+
+Bytes that belong to no readable record are skipped up to the next header line
+and reported.
 """
 
 from __future__ import annotations
 
+import io
+import re
 import uuid
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -50,23 +55,69 @@ class ArcRecord:
         return head + gap, payload
 
 
-def read_arc(stream: BinaryIO) -> Iterator[ArcRecord]:
-    """The records of an ARC file after its version block.
+@dataclass
+class ArcDamage:
+    """Bytes of an ARC file that belong to no readable record, and the number of
+    the record that they stand before."""
+
+    number: int
+    size: int
+
+
+_NEEDED = {"url", "ip-address", "archive-date", "content-type", "archive-length"}
+
+
+def _field_names(stream: BinaryIO) -> list[str] | None:
+    """The names of the header fields by the file's version block, or None if it is damaged."""
+    length = stream.readline().split()[-1:]
+    if not length or not length[0].isdigit():
+        return None
+    version = stream.read(int(length[0])).decode("utf-8", "replace").splitlines()
+    names = version[1].lower().split() if len(version) > 1 else []
+    return names if _NEEDED <= set(names) else None
+
+
+def _header(line: bytes, names: list[str]) -> dict[str, str] | None:
+    """The fields of a header line, or None if the line is none.
 
     URLs may hold spaces: the other fields are counted from the end of the line.
     """
-    first = stream.readline()
-    if not first:
+    values = line.decode("utf-8", "replace").rstrip("\r\n").rsplit(" ", len(names) - 1)
+    fields = dict(zip(names, values))
+    known = len(values) == len(names) and re.fullmatch("[0-9]{8,14}", fields["archive-date"])
+    return fields if known and re.fullmatch("[0-9]+", fields["archive-length"]) else None
+
+
+def read_arc(stream: BinaryIO) -> Iterator[ArcRecord | ArcDamage]:
+    """The records of an ARC file after its version block, and what is damaged.
+
+    A header line is damaged if a field is missing, or its date or length is no
+    number; a record, if the file ends before it does.  Reading goes on at the next
+    line that is a header, inside the damaged record too.  A length that is too
+    small leaves a cut record, and the rest of it is reported.  Without a readable
+    version block nothing says what the lines mean, so the whole file is damage.
+    """
+    if not stream.peek(1):
         return
-    version = stream.read(int(first.split()[-1])).decode("utf-8", "replace").splitlines()
-    names = version[1].lower().split()
-    number = 0
+    names = _field_names(stream)
+    number = lost = 0
     while line := stream.readline():
-        if line.strip():
-            values = line.decode("utf-8", "replace").rstrip("\r\n").rsplit(" ", len(names) - 1)
-            fields = dict(zip(names, values, strict=True))
-            yield ArcRecord(number, fields, stream.read(int(fields["archive-length"])))
-            number += 1
+        fields = _header(line, names) if names else None
+        if fields is None:
+            lost += len(line) if lost or line.strip() else 0
+            continue
+        block = stream.read(int(fields["archive-length"]))
+        if len(block) < int(fields["archive-length"]):
+            lost += len(line)
+            stream = io.BytesIO(block)
+            continue
+        if lost:
+            yield ArcDamage(number, lost)
+            lost = 0
+        yield ArcRecord(number, fields, block)
+        number += 1
+    if lost or not names:
+        yield ArcDamage(number, lost)
 
 
 def record_id(file: str, number: int) -> str:
@@ -101,6 +152,9 @@ def _digests(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for path in batch.column(0).to_pylist():
             rows = []
             for record in read_arc(open_stream(path)):
+                if isinstance(record, ArcDamage):
+                    rows.append((path, record.number, None, None, record.size))
+                    continue
                 head, payload = record.http_parts()
                 rows.append((path, record.number, head.decode("latin-1"), sha256(payload).digest(), len(payload)))
             types = (pa.string(), pa.int64(), pa.string(), pa.binary(), pa.int64())
@@ -114,6 +168,8 @@ def _convert(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             first = {r["number"]: record_id(r["file"], r["first"]) for r in repeats or []}
             out, size = [], 0
             for record in read_arc(open_stream(path)):
+                if isinstance(record, ArcDamage):
+                    continue
                 out.append(convert_record(path, record, first.get(record.number)))
                 size += len(out[-1])
                 if size > _BATCH_BYTES:
@@ -122,20 +178,22 @@ def _convert(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(out, pa.binary())], names=["record"])
 
 
-def arc_to_warc(spark: SparkSession, arc_folder: str, warc_folder: str, order: Column | None = None) -> None:
+def arc_to_warc(spark: SparkSession, arc_folder: str, warc_folder: str, order: Column | None = None) -> DataFrame:
     """Convert every ARC file in a folder to gzipped WARC files in a new folder.
 
     Of records with equal payloads of ``LEAST_REVISIT_BYTES`` bytes or more, the
     first becomes a response and the others revisits of it.  First is the one
     with the smallest ``order``, a column over ``http_header`` (text), then by
     file and place.  Archives without records give an empty folder.
+
+    Returns what was skipped as damaged: ``file, before_record, skipped_bytes``.
     """
     files = list_files(spark, arc_folder).select("path")
     n = max(files.count(), 1)
     found = stored(files.repartition(n, "path").mapInArrow(
         _digests, "file string, number long, http_header string, digest binary, size long"), "payload-digests")
     place = F.struct((order if order is not None else F.lit(0)).alias("order"), "file", "number")
-    sized = found.where(F.col("size") >= LEAST_REVISIT_BYTES).select("digest", place.alias("place"))
+    sized = found.where(F.col("digest").isNotNull() & (F.col("size") >= LEAST_REVISIT_BYTES)).select("digest", place.alias("place"))
     firsts = sized.groupBy("digest").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n"))
     firsts = stored(firsts.where("n > 1").select("digest", "first"), "first-payloads")
     repeats = sized.join(firsts, "digest").where("place != first").groupBy(F.col("place.file").alias("path")).agg(
@@ -144,6 +202,8 @@ def arc_to_warc(spark: SparkSession, arc_folder: str, warc_folder: str, order: C
     # A WARC record ends with two empty lines, which Spark's text writer adds.
     records.selectExpr("cast(record as string) as value").write.options(
         lineSep=_END.decode(), compression="gzip", **{"zlib.compress.level": "BEST_SPEED"}).text(warc_folder)
+    return found.where(F.col("digest").isNull()).select(
+        "file", F.col("number").alias("before_record"), F.col("size").alias("skipped_bytes"))
 
 
 def read_warc(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:

@@ -24,6 +24,10 @@ def arc(version, records):
     return out
 
 
+def read(data):
+    return list(wa.read_arc(io.BufferedReader(io.BytesIO(data))))
+
+
 def http(n, payload):
     return f"HTTP/1.0 200 OK\r\nN: {n}\r\n\r\n".encode() + payload
 
@@ -48,5 +52,34 @@ def test_both_versions_convert_and_repeats_become_revisits(spark, tmp_path):
 
 
 def test_reading_stops_at_declared_lengths():
-    records = list(wa.read_arc(io.BytesIO(arc(1, [("u", b"GET\n1 2 3 4 5\n"), ("v", b"")]))))
+    records = read(arc(1, [("u", b"GET\n1 2 3 4 5\n"), ("v", b"")]))
     assert [(r.fields["url"], r.block) for r in records] == [("u", b"GET\n1 2 3 4 5\n"), ("v", b"")]
+
+
+def test_damaged_records_are_skipped_and_the_next_ones_found():
+    # Each archive is deliberately damaged in one place.
+    good = arc(1, [("http://a", b"first"), ("http://b", b"second\nline"), ("http://c", b"third")])
+    found = lambda data: [r.size if isinstance(r, wa.ArcDamage) else r.fields["url"][-1] for r in read(data)]
+    line = b"http://b 192.0.2.7 20200102030405 text/html 11\n"
+    assert found(good) == ["a", "b", "c"]
+    for broken in (b"http://b\n", b"\xff\x00\n", line.replace(b"11", b"-1"), line.replace(b"11", b"x"),
+                   line.replace(b"20200102030405", b"yesterday"), line.replace(b" text/html", b"")):
+        assert found(good.replace(line, broken)) == ["a", len(broken) + len(b"second\nline\n"), "c"]
+    long = line.replace(b"11", b"99999")
+    assert found(good.replace(line, long)) == ["a", len(long) + len(b"second\nline\n"), "c"]
+    assert found(good.replace(line, line.replace(b"11", b"6"))) == ["a", "b", len(b"line\n"), "c"]
+    assert found(good[:-3])[:2] == ["a", "b"] and isinstance(read(good[:-3])[2], wa.ArcDamage)
+    assert [type(r) for r in read(b"no archive\n" + good)] == [wa.ArcDamage]
+    assert [type(r) for r in read(good[:30])] == [wa.ArcDamage]
+
+
+def test_a_damaged_archive_is_converted_and_reported(spark, tmp_path):
+    (tmp_path / "arc").mkdir()
+    data = arc(1, [("http://a", http(1, LONG)), ("http://b", http(2, LONG)), ("http://c", http(3, LONG))])
+    # The second record's header line is deliberately damaged.
+    (tmp_path / "arc/a.arc").write_bytes(data.replace(b"http://b 192.0.2.7 20200102030405", b"http://b"))
+    (tmp_path / "arc/b.arc").write_bytes(arc(2, [("http://d", http(4, b"whole"))]))
+    skipped = wa.arc_to_warc(spark, f"file://{tmp_path}/arc", f"file://{tmp_path}/warc").collect()
+    assert [(r["file"][-5:], r["before_record"]) for r in skipped] == [("a.arc", 1)] and skipped[0]["skipped_bytes"] > len(LONG)
+    rows = {r["url"]: r["record_type"] for r in wa.warc_records(spark, f"file://{tmp_path}/warc").collect()}
+    assert rows == {"http://a": "response", "http://c": "revisit", "http://d": "response"}
