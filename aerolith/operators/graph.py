@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerolith.operators import cotravel
-from aerolith.session import checkpoint_root
+from aerolith.session import checkpoint_root, written
 
 
 def connected_components(
@@ -106,3 +106,44 @@ def travel_groups(pairs: DataFrame) -> DataFrame:
     return components.join(sizes, "component").select(
         F.col("node").alias("passenger_id"), F.col("component").alias("group_id"), "group_size"
     )
+
+
+def companion_circles(pairs: DataFrame) -> DataFrame:
+    """For each passenger of a pair table, how many pairs of their companions are
+    companions of each other, as a number and as a share.
+
+    Every link is directed from the passenger with fewer companions to the one with
+    more.  A triangle is then found once, from its least connected corner, and no
+    one has more outgoing links than the square root of twice their total: an
+    account that flies with everybody has hardly any.
+    """
+    links = written(pairs.select("passenger_1_id", "passenger_2_id"), "companion_links")
+    sides = links.select(F.explode(F.array("passenger_1_id", "passenger_2_id")).alias("passenger_id"))
+    companions = written(sides.groupBy("passenger_id").agg(F.count(F.lit(1)).alias("num_companions")), "companions")
+    for side in ("1", "2"):
+        ranked = companions.select(F.col("passenger_id").alias(f"passenger_{side}_id"),
+                                   F.struct("num_companions", "passenger_id").alias(f"end_{side}"))
+        links = links.join(ranked, f"passenger_{side}_id")
+    directed = written(links.select(F.least("end_1", "end_2").alias("a"), F.greatest("end_1", "end_2").alias("b")), "directed_links")
+    to_c = directed.withColumnRenamed("b", "c")
+    closing = directed.select(F.col("a").alias("b"), F.col("b").alias("c"))
+    triangles = directed.join(to_c, "a").where(F.col("b") < F.col("c")).join(closing, ["b", "c"])
+    corners = triangles.select(F.explode(F.array("a.passenger_id", "b.passenger_id", "c.passenger_id")).alias("passenger_id"))
+    counts = corners.groupBy("passenger_id").agg(F.count(F.lit(1)).alias("found"))
+    number, possible = F.coalesce("found", F.lit(0)).cast("long"), F.col("num_companions") * (F.col("num_companions") - 1) / 2
+    return companions.join(counts, "passenger_id", "left").select(
+        "passenger_id", "num_companions", number.alias("num_triangles"),
+        F.when(F.col("num_companions") > 1, number / possible).alias("clustering"))
+
+
+# DuckDB SQL for companions of at least 3 shared flights; tests compare.
+COMPANION_CIRCLES_SQL = f"""
+WITH p AS MATERIALIZED ({cotravel.FLOWN_TOGETHER_SQL}),
+sides AS (SELECT passenger_1_id AS x, passenger_2_id AS y FROM p UNION ALL SELECT passenger_2_id, passenger_1_id FROM p),
+sizes AS (SELECT x, count(*) AS n FROM sides GROUP BY x),
+closed AS (SELECT s.x, count(*) AS t FROM sides s JOIN sides o ON s.x = o.x AND s.y < o.y
+           JOIN p ON p.passenger_1_id = s.y AND p.passenger_2_id = o.y GROUP BY s.x)
+SELECT x AS passenger_id, n AS num_companions, coalesce(t, 0) AS num_triangles,
+       CASE WHEN n > 1 THEN coalesce(t, 0) / (n * (n - 1) / 2) END AS clustering
+FROM sizes LEFT JOIN closed USING (x)
+"""

@@ -10,7 +10,7 @@ are spread over a grid of bounded cells, as full flights are for companions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerolith.operators.itinerary import stays
@@ -76,3 +76,45 @@ FROM stays a JOIN stays b ON a.country = b.country AND a.passenger_id < b.passen
 WHERE a.to_date - a.from_date >= 30 AND b.to_date - b.from_date >= 30
   AND least(a.to_date, b.to_date) - greatest(a.from_date, b.from_date) >= 30
 """
+
+
+def stay_limits(bookings: DataFrame, window_days: int = 180, max_days: int = 90) -> DataFrame:
+    """The most days each passenger spent in each country within any ``window_days``
+    days in a row, and whether they exceed ``max_days``.
+
+    The fullest window can always be moved until it ends with a stay, so one window
+    is looked at for each day on which a stay ends.  A passenger is in one country
+    at a time: of the stays that end in a window, only the first can begin before
+    it.  Stays are summed up by last day first, so that a passenger and country
+    have no more rows than the calendar has days.
+    """
+    ended = F.unix_date("to_date")
+    days = stays(bookings).groupBy("passenger_id", "country", ended.alias("until")).agg(
+        F.sum(F.date_diff("to_date", "from_date")).alias("days"), F.min(F.unix_date("from_date")).alias("since"))
+    window = Window.partitionBy("passenger_id", "country").orderBy("until").rangeBetween(1 - window_days, 0)
+    before = F.greatest(F.lit(0), F.col("until") - window_days - F.min("since").over(window))
+    most = F.max("in_window").cast("int")
+    return days.withColumn("in_window", F.sum("days").over(window) - before).groupBy("passenger_id", "country").agg(
+        most.alias("most_days"), (most > max_days).alias("over_limit"))
+
+
+# DuckDB SQL for 90 days of 180, which lists every day of every stay; tests compare.
+STAY_LIMITS_SQL = """
+WITH stays AS (
+  SELECT passenger_id, dest AS country, flight_date AS from_date, lead(flight_date) OVER w AS to_date
+  FROM bookings WHERE passenger_id IS NOT NULL
+  WINDOW w AS (PARTITION BY passenger_id ORDER BY flight_date NULLS FIRST, flight_id NULLS FIRST,
+               origin NULLS FIRST, dest NULLS FIRST)
+), known AS (
+  SELECT * FROM stays WHERE from_date IS NOT NULL AND to_date IS NOT NULL
+), days AS (
+  SELECT passenger_id, country, CAST(unnest(range(from_date, to_date, INTERVAL 1 DAY)) AS DATE) AS day FROM known
+), windows AS (
+  SELECT passenger_id, country, count(*) OVER (PARTITION BY passenger_id, country ORDER BY day
+         RANGE BETWEEN INTERVAL 179 DAYS PRECEDING AND CURRENT ROW) AS days
+  FROM days
+  UNION ALL SELECT passenger_id, country, 0 FROM known
+)
+SELECT passenger_id, country, CAST(max(days) AS INT) AS most_days, max(days) > 90 AS over_limit
+FROM windows GROUP BY passenger_id, country
+"""

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerolith.functions.columns import in_date_range
+from aerolith.session import written
 
 BOOKING_COLUMNS = ["passenger_id", "flight_id", "origin", "dest", "flight_date"]
 
@@ -192,6 +193,23 @@ def monthly_active_travellers(bookings: DataFrame) -> DataFrame:
     )
 
 
+def traveller_retention(bookings: DataFrame) -> DataFrame:
+    """Of those who first flew in a month, how many flew again in each later month.
+
+    Each passenger is reduced to the set of months in which they flew, which the
+    calendar bounds, in one shuffle.  What follows has a row for each pair of months.
+    """
+    known = bookings.where(F.col("passenger_id").isNotNull() & F.col("flight_date").isNotNull())
+    months = known.groupBy("passenger_id").agg(F.collect_set(F.trunc("flight_date", "month")).alias("months"))
+    flown = months.select(F.array_min("months").alias("first"), F.explode("months").alias("later"))
+    flown = written(flown.groupBy("first", "later").agg(F.count(F.lit(1)).alias("passengers")), "months_flown")
+    cohorts = flown.where("first = later").select("first", F.col("passengers").alias("cohort_size"))
+    later = flown.select("later").distinct()
+    return cohorts.join(later, F.col("later") > F.col("first")).join(flown, ["first", "later"], "left").select(
+        F.year("first").alias("first_year"), F.month("first").alias("first_month"), F.year("later").alias("year"),
+        F.month("later").alias("month"), "cohort_size", F.coalesce("passengers", F.lit(0)).cast("long").alias("num_returned"))
+
+
 def flights_in_range(
     bookings: DataFrame, start: str | _dt.date, end: str | _dt.date
 ) -> DataFrame:
@@ -312,3 +330,16 @@ TRAVELLERS_WITHOUT_BOOKINGS_SQL = """
 SELECT * FROM travellers t WHERE t.passenger_id IS NOT NULL
 AND t.passenger_id NOT IN (SELECT passenger_id FROM bookings WHERE passenger_id IS NOT NULL)
 """
+
+TRAVELLER_RETENTION_SQL = """
+WITH flown AS (
+  SELECT DISTINCT passenger_id, date_trunc('month', flight_date) AS month FROM bookings
+  WHERE passenger_id IS NOT NULL AND flight_date IS NOT NULL
+), cohorts AS (SELECT passenger_id, min(month) AS first FROM flown GROUP BY passenger_id),
+sizes AS (SELECT first, count(*) AS cohort_size FROM cohorts GROUP BY first)
+SELECT CAST(year(s.first) AS INT) AS first_year, CAST(month(s.first) AS INT) AS first_month,
+       CAST(year(m.month) AS INT) AS year, CAST(month(m.month) AS INT) AS month, cohort_size,
+       (SELECT count(*) FROM flown f JOIN cohorts c USING (passenger_id)
+        WHERE c.first = s.first AND f.month = m.month) AS num_returned
+FROM sizes s JOIN (SELECT DISTINCT month FROM flown) m ON m.month > s.first
+"""

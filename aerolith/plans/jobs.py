@@ -13,7 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolith.operators import approx, cotravel, cube, graph, itinerary, merge, model, profile, quality, stays, traffic
+from aerolith.operators import (
+    approx, cotravel, cube, graph, itinerary, merge, model, patterns, people, profile, quality, spread, stays, traffic,
+)
 from aerolith.plans import report as report_job
 from aerolith.session import work_folder
 from aerolith.sources import feed, files
@@ -35,6 +37,8 @@ RANGE_END = "2017-03-01"
 LEADERBOARD_SIZE = 20
 COUNTRIES = ("uk", "fr", "us")
 STAY_DAYS = 30
+JOURNEY_START = "2017-01-01"
+OUTBREAK_COUNTRY = "cn"
 REPLAY_STEPS = 4
 
 
@@ -480,6 +484,43 @@ def feed_changes(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(changes.schema).parquet(out)
 
 
+# --- people and how they meet ---------------------------------------------------------------
+
+def traveller_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Of those who first flew in a month, how many flew again in each later month."""
+    return traffic.traveller_retention(read_bookings(spark, folder))
+
+
+def stay_limits(spark: SparkSession, folder: str) -> DataFrame:
+    """Most days of any 180 that each passenger spent in a country; over the limit beyond 90."""
+    return stays.stay_limits(read_bookings(spark, folder))
+
+
+def traveller_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """Ids on the passenger list whose names differ by one typing error at most."""
+    return people.traveller_matches(read_travellers(spark, folder))
+
+
+def companion_circles(spark: SparkSession, folder: str) -> DataFrame:
+    """How many companions of each frequent co-traveller also fly with each other."""
+    return graph.companion_circles(cotravel.flown_together(read_bookings(spark, folder), MIN_FLIGHTS))
+
+
+def earliest_arrival(spark: SparkSession, folder: str) -> DataFrame:
+    """The earliest day on which each country can be reached from each other one."""
+    return spread.earliest_arrival(read_bookings(spark, folder), JOURNEY_START)
+
+
+def exposure_tracing(spark: SparkSession, folder: str) -> DataFrame:
+    """Everyone whom an infection from one country could have reached through shared flights."""
+    return spread.exposure_tracing(read_bookings(spark, folder), OUTBREAK_COUNTRY, RANGE_START, RANGE_END)
+
+
+def itinerary_patterns(spark: SparkSession, folder: str) -> DataFrame:
+    """Sequences of countries that at least one in twenty passengers visited in that order."""
+    return patterns.itinerary_patterns(read_bookings(spark, folder))
+
+
 # --- replayed landings -------------------------------------------------------------------
 
 def feed_replay(spark: SparkSession, folder: str) -> DataFrame:

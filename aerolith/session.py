@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every session of this library benefits from: adaptive execution
 # re-plans joins and shuffles at run time, splits skewed join partitions and
@@ -76,3 +76,14 @@ def work_folder(spark: SparkSession, name: str) -> str:
     folder, so concurrent or repeated runs never touch each other's files.
     """
     return f"{checkpoint_root(spark)}/work/{name}/{uuid.uuid4().hex}"
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to a folder of its own and read back.
+
+    Steps that use a result several times, or build on it in a loop, neither
+    compute it again nor carry its history, and a lost executor costs one step.
+    """
+    path = work_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from aerolith.operators import cotravel, itinerary, merge, profile, quality, stays, traffic
+from aerolith.operators import cotravel, graph, itinerary, merge, profile, quality, stays, traffic
 from aerolith.plans import jobs
 from aerolith.sources import feed
 from aerolith.streaming import file_alarms, replay
@@ -68,6 +68,9 @@ CASES = {
     "ordered_legs": (jobs.ordered_legs, itinerary.ORDERED_LEGS_SQL),
     "days_in_country": (jobs.days_in_country, itinerary.DAYS_IN_COUNTRY_SQL),
     "overlapping_stays": (jobs.overlapping_stays, stays.OVERLAPPING_STAYS_SQL),
+    "stay_limits": (jobs.stay_limits, stays.STAY_LIMITS_SQL),
+    "traveller_retention": (jobs.traveller_retention, traffic.TRAVELLER_RETENTION_SQL),
+    "companion_circles": (jobs.companion_circles, graph.COMPANION_CIRCLES_SQL),
     "feed_changes": (jobs.feed_changes, merge.FEED_CHANGES_SQL),
     "feed_replay": (jobs.feed_replay, replay.FEED_REPLAY_SQL),
     "missing_file_alarms": (jobs.missing_file_alarms, file_alarms.MISSING_FILE_ALARMS_SQL),
