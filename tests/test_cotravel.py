@@ -8,6 +8,8 @@ import random
 import re
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from aerolith.operators import cotravel
 
 from .helpers import bookings
@@ -111,3 +113,17 @@ def test_added_counts_are_what_new_bookings_change(spark):
     added = cotravel.added_pair_counts(bookings(spark, rows[:80]), bookings(spark, rows[80:]), cell=5)
     assert {(r[0], r[1]): r[2] for r in added.collect()} == {
         k: n - before.get(k, 0) for k, n in after.items() if n > before.get(k, 0)}
+
+
+def test_pairs_are_counted_in_as_many_tasks_as_they_need(spark, monkeypatch):
+    # Passenger 0 is on every flight, so even their own pairs are dealt to several tasks.
+    rng = random.Random(8)
+    rows = [(rng.randint(1, 60), f, "a", "b", D) for f in range(40) for _ in range(12)] + [(0, f, "a", "b", D) for f in range(40)]
+    df = bookings(spark, rows)
+    monkeypatch.setattr(cotravel, "PAIRS_IN_TASK", 50)
+    monkeypatch.setattr(cotravel, "BOOKINGS_IN_TASK", 15)
+    counts = cotravel.shared_flight_counts(df)
+    assert {(r[0], r[1]): r[2] for r in counts.collect()} == _brute_force_counts(rows)
+    tasks = counts.groupBy(F.spark_partition_id(), "passenger_1_id").count().collect()
+    assert len({r[0] for r in tasks}) > 20
+    assert len([r for r in tasks if r["passenger_1_id"] == 0]) > 1
