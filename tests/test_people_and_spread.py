@@ -10,7 +10,7 @@ from os.path import commonprefix
 
 import pytest
 
-from aerolith.operators import patterns, people, spread
+from aerolith.operators import graph, patterns, people, spread
 from aerolith.plans import jobs
 from aerolith.sources.tables import TRAVELLERS_SCHEMA
 
@@ -160,3 +160,12 @@ def test_patterns_equal_a_search_of_all_itineraries(spark):
 
 def test_no_patterns_without_passengers(spark):
     assert patterns.itinerary_patterns(bookings(spark, [])).collect() == []
+
+
+def test_flight_parties_hold_only_companions_aboard(spark):
+    # 1 and 2 are companions, as are 2 and 3: all three are one party only where 2 is aboard.
+    rows = [(p, f, "a", "b", None) for f, aboard in enumerate([(1, 2, 3), (1, 3), (1, 2, 4), (4,)]) for p in aboard]
+    companions = spark.createDataFrame([(1, 2), (2, 3)], "passenger_1_id long, passenger_2_id long")
+    got = {(r[0], r[1]): (r[2], r[3]) for r in graph.flight_parties(bookings(spark, rows), companions).collect()}
+    assert got == {(0, 1): (1, 3), (0, 2): (1, 3), (0, 3): (1, 3), (1, 1): (1, 1), (1, 3): (3, 1),
+                   (2, 1): (1, 2), (2, 2): (1, 2), (2, 4): (4, 1), (3, 4): (4, 1)}
