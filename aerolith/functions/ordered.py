@@ -34,6 +34,15 @@ _KN, _KV, _CHUNK, _LPOS = "_scan_knull", "_scan_kval", "_scan_chunk", "_scan_lpo
 
 # Most rows of a key that one task sorts, and the aimed number of rows in a chunk.
 CHUNK_ROWS = 250_000
+# Rows of all keys that one task sorts, about.
+TASK_ROWS = 1_000_000
+
+
+def _dealt(df: DataFrame, rows: int, keys: Sequence[str]) -> DataFrame:
+    """``df`` shuffled by ``keys`` to as many tasks as its ``rows`` take; a session's
+    usual number of tasks is kept while that is enough."""
+    tasks = -(-rows // TASK_ROWS)
+    return df.repartition(tasks, *keys) if tasks > df.sparkSession.sparkContext.defaultParallelism else df
 
 
 def _large_keys(keyed: DataFrame, most: int) -> DataFrame:
@@ -95,13 +104,15 @@ def scan_in_order(
     keyed = df.withColumn(_KN, F.col(key).isNull()).withColumn(
         _KV, F.coalesce(F.col(key), zero)
     )
+    rows = keyed.count()
     large = _large_keys(keyed, chunk_rows)
     rows_of_large = large.agg(F.sum("_scan_size")).first()[0]
     if not rows_of_large:
-        return _scan_whole_keys(keyed, order_cols, position, running_sums, previous, first, key_rows)
+        return _scan_whole_keys(_dealt(keyed, rows, [_KN, _KV]), order_cols, position, running_sums, previous, first, key_rows)
     large = large.drop("_scan_size")
-    whole = keyed.join(large, [_KN, _KV], "left_anti")
+    whole = _dealt(keyed.join(large, [_KN, _KV], "left_anti"), rows - rows_of_large, [_KN, _KV])
     cut = _in_chunks(keyed.join(large, [_KN, _KV], "left_semi"), order_cols, -(-rows_of_large // chunk_rows))
+    cut = _dealt(cut, rows_of_large, [_KN, _KV, _CHUNK])
     return _scan_whole_keys(whole, order_cols, position, running_sums, previous, first, key_rows).unionByName(
         _scan_chunks(cut, order_cols, position, running_sums, previous, first, key_rows))
 

@@ -8,6 +8,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from aerolith.functions import ordered
 from aerolith.functions.ordered import scan_in_order
 from aerolith.operators import itinerary
 
@@ -147,3 +148,12 @@ def test_flight_rank_dense_with_null_first(spark):
     )
     got = {r["flight_id"]: r["flight_rank"] for r in itinerary.flight_rank(df).collect()}
     assert got == {3: 1, 1: 2, 2: 2, 4: 3}
+
+
+def test_ordered_scan_takes_more_tasks_for_more_rows(spark, monkeypatch):
+    rows = [(p, f, "a", "b", dt.date(2017, 1, 1)) for p in range(100) for f in range(5)]
+    monkeypatch.setattr(ordered, "TASK_ROWS", 20)
+    legs = itinerary.ordered_legs(bookings(spark, rows))
+    in_task = legs.groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in in_task) == 500
+    assert max(r["count"] for r in in_task) <= 100
