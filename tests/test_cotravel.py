@@ -8,6 +8,7 @@ import random
 import re
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from aerolith.operators import cotravel
@@ -127,3 +128,17 @@ def test_pairs_are_counted_in_as_many_tasks_as_they_need(spark, monkeypatch):
     tasks = counts.groupBy(F.spark_partition_id(), "passenger_1_id").count().collect()
     assert len({r[0] for r in tasks}) > 20
     assert len([r for r in tasks if r["passenger_1_id"] == 0]) > 1
+
+
+@pytest.mark.parametrize(("cell", "most"), [(2048, 200), (4, 200), (4, 3), (2048, 1)])
+def test_frequent_pairs_equal_all_pairs_with_enough_occurrences(spark, cell, most):
+    rng = random.Random(5)
+    rows = [(rng.randrange(25), rng.randrange(12), "uk", "fr", dt.date(2017, 1, 1)) for _ in range(130)]
+    rows += [(1, 50, "uk", "fr", None)] * 3 + [(2, 50, "uk", "fr", None), (None, 50, "uk", "fr", None), (2, None, "uk", "fr", None)]
+    members = cotravel.flight_members(bookings(spark, rows))
+    total = Counter(
+        (a[0], b[0]) for a in rows for b in rows if None not in (*a[:2], *b[:2]) and a[1] == b[1] and a[0] < b[0])
+    for least in (2, 3, 6):
+        want = sorted((*pair, n) for pair, n in total.items() if n >= least)
+        found = cotravel.frequent_pairs(members, least, cell, most).select("passenger_1_id", "passenger_2_id", "n")
+        assert sorted(map(tuple, found.collect())) == want
