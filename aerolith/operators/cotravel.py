@@ -270,6 +270,22 @@ def _with_busy(members: DataFrame, busy: DataFrame, least: int) -> DataFrame:
         F.sum(F.col("_x_m") * F.col("m")).alias("n")).where(F.col("n") >= least)
 
 
+def _with_dates(pairs: DataFrame, bookings: DataFrame) -> DataFrame:
+    """``pairs`` with ``flight_date``: the dates of b's rows on each flight that they share.
+
+    They are looked up on the flights of whoever of the two flies less."""
+    dates = written(flight_members(bookings, True).drop("m"), "flight_dates")
+    aboard = dates.select("flight_id", "passenger_id").distinct()
+    flights = aboard.groupBy("passenger_id").agg(F.count(F.lit(1)).alias("_flights"))
+    for side in ("1", "2"):
+        pairs = pairs.join(flights.select(
+            F.col("passenger_id").alias(f"passenger_{side}_id"), F.struct("_flights", "passenger_id").alias(f"_end_{side}")), f"passenger_{side}_id")
+    ends = pairs.withColumns({"_few": F.least("_end_1", "_end_2")["passenger_id"], "_many": F.greatest("_end_1", "_end_2")["passenger_id"]})
+    shared = ends.drop("_end_1", "_end_2").join(aboard.withColumnRenamed("passenger_id", "_few"), "_few").join(
+        aboard.withColumnRenamed("passenger_id", "_many"), ["flight_id", "_many"], "left_semi")
+    return shared.join(dates.withColumnRenamed("passenger_id", "passenger_2_id"), ["flight_id", "passenger_2_id"])
+
+
 PAIR = ["passenger_1_id", "_part", "passenger_2_id"]
 
 
@@ -356,8 +372,12 @@ def flown_together_in_range(
     the Parquet scan as a pushed filter.
     """
     in_range = bookings.where(in_date_range("flight_date", start, end))
-    return _spans(_dated_pairs(in_range, cell)).where(
-        F.col("flights_together") >= min_flights
+    if min_flights <= 1:
+        return _spans(_dated_pairs(in_range, cell))
+    return _with_dates(flown_together(in_range, min_flights, cell), in_range).groupBy("passenger_1_id", "passenger_2_id").agg(
+        F.first("flights_together").alias("flights_together"),
+        F.min("flight_date").alias("first_date"),
+        F.max("flight_date").alias("last_date"),
     )
 
 
