@@ -388,13 +388,9 @@ def pair_stability(
     distinct (year, month)s of b's dated rows in which they flew together:
     steady companions score many months, a single trip one.  Pairs whose
     shared rows are all undated score 0."""
-    month = F.trunc("flight_date", "month").alias("month")
-    months = _dated_pairs(bookings, cell).groupBy(*PAIR, month).agg(F.sum("n").alias("n"))
-    return (
-        months.groupBy(*PAIR)
-        .agg(F.sum("n").alias("flights_together"), F.count("month").alias("num_months"))
-        .where(F.col("flights_together") >= min_flights)
-        .drop("_part")
+    return _with_dates(flown_together(bookings, min_flights, cell), bookings).groupBy("passenger_1_id", "passenger_2_id").agg(
+        F.first("flights_together").alias("flights_together"),
+        F.count_distinct(F.trunc("flight_date", "month")).alias("num_months"),
     )
 
 
@@ -473,8 +469,10 @@ def traveller_similarity(
     members = _distinct_members(bookings)
     sizes = members.groupBy("passenger_id").agg(F.count(F.lit(1)).alias("nf")).where(F.col("nf") >= min_shared)
     members = members.join(sizes, "passenger_id", "left_semi").select("flight_id", "passenger_id", "m")
-    shared = pairs_by_task(members, members, bookings, cell).groupBy(*PAIR).agg(F.count(F.lit(1)).alias("shared")).where(
-        F.col("shared") >= min_shared)
+    if min_shared > 1:
+        shared = frequent_pairs(members, min_shared, cell).withColumnRenamed("n", "shared")
+    else:
+        shared = pairs_by_task(members, members, bookings, cell).groupBy(*PAIR).agg(F.count(F.lit(1)).alias("shared")).drop("_part")
     for side in ("1", "2"):
         shared = shared.join(
             sizes.select(F.col("passenger_id").alias(f"passenger_{side}_id"), F.col("nf").alias(f"_nf{side}")), f"passenger_{side}_id")
