@@ -65,12 +65,12 @@ def null_passenger_ids(travellers: DataFrame) -> DataFrame:
 def orphan_bookings(bookings: DataFrame, travellers: DataFrame) -> DataFrame:
     """Bookings whose non-null passenger id is missing from the passenger list.
 
-    The list's ids are de-duplicated before the anti-join; the skewed side is
-    the bookings side, which adaptive execution may split.
+    The list's ids are de-duplicated before the anti-join.  A hash table of them
+    lets bookings pass unsorted, so an account with very many takes no memory.
     """
     known = travellers.select("passenger_id").where(F.col("passenger_id").isNotNull()).distinct()
     return bookings.where(F.col("passenger_id").isNotNull()).join(
-        known, "passenger_id", "left_anti"
+        known.hint("shuffle_hash"), "passenger_id", "left_anti"
     )
 
 
