@@ -142,3 +142,11 @@ def test_frequent_pairs_equal_all_pairs_with_enough_occurrences(spark, cell, mos
         want = sorted((*pair, n) for pair, n in total.items() if n >= least)
         found = cotravel.frequent_pairs(members, least, cell, most).select("passenger_1_id", "passenger_2_id", "n")
         assert sorted(map(tuple, found.collect())) == want
+
+
+def test_pairs_are_final_where_they_are_formed(spark):
+    # The seats are shuffled; the pairs, of which there are many more, are not.
+    df = bookings(spark, [(p, f, "a", "b", D) for p in range(5) for f in range(5)])
+    for counts in (cotravel.shared_flight_counts(df), cotravel.shared_flight_spans(df)):
+        plan = counts._jdf.queryExecution().executedPlan().toString()
+        assert "MapInArrow" in plan.split("Exchange")[0]
