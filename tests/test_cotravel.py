@@ -8,6 +8,7 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -150,3 +151,23 @@ def test_pairs_are_final_where_they_are_formed(spark):
     for counts in (cotravel.shared_flight_counts(df), cotravel.shared_flight_spans(df)):
         plan = counts._jdf.queryExecution().executedPlan().toString()
         assert "MapInArrow" in plan.split("Exchange")[0]
+
+
+@pytest.mark.parametrize("within", [True, False])
+@pytest.mark.parametrize("at_once", [1, 7, 1 << 20])
+def test_meetings_looked_at_in_parts(monkeypatch, at_once, within):
+    monkeypatch.setattr(cotravel, "MEETINGS_AT_ONCE", at_once)
+    rng = random.Random(4)
+    seats = {(rng.randrange(9), rng.randrange(-20, 20), rng.choice([None, D, D + dt.timedelta(days=400), dt.date(1950, 5, 5)])): rng.choice([1, 1, 1, 3])
+             for _ in range(150)}
+    lists = [{"side": -1 if within else p % 2, "flight_id": f, "m": m, "flight_date": d, "passengers": [p]} for (f, p, d), m in seats.items()]
+    types = pa.schema({"side": pa.int32(), "flight_id": pa.int64(), "m": pa.int64(), "flight_date": pa.date32(), "passengers": pa.list_(pa.int64())})
+    batches = pa.Table.from_pylist(lists, types).to_batches(max_chunksize=40)
+    want = {}
+    for ((f, p, _), m), ((g, q, day), n) in itertools.product(seats.items(), repeat=2):
+        if f == g and p < q and (within or p % 2 != q % 2):
+            count, days = want.setdefault((p, q), [0, []])
+            want[p, q] = [count + m * n * (day is not None), days + [day] * (day is not None)]
+    want = {pair: (n, min(days, default=None), max(days, default=None)) for pair, (n, days) in want.items()}
+    found = [tuple(row.values()) for batch in cotravel._count_meetings(iter(batches)) for row in batch.to_pylist()]
+    assert len(found) == len(want) and {row[:2]: row[2:] for row in found} == want
