@@ -23,7 +23,7 @@ larger keys take these steps:
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -78,6 +78,7 @@ def scan_in_order(
     first: Mapping[str, str] | None = None,
     key_rows: str | None = None,
     chunk_rows: int = CHUNK_ROWS,
+    summary: Callable[[DataFrame], DataFrame] = lambda scanned: scanned,
 ) -> DataFrame:
     """Add per-key ordered quantities to every row of ``df``.
 
@@ -90,6 +91,9 @@ def scan_in_order(
     ``first``         name -> column; the value on the key's first row.
     ``key_rows``      name of a column holding the key's row count.
     ``chunk_rows``    keys with more rows than this are cut into chunks.
+    ``summary``       what to return of the scanned rows, if not the rows; it may
+                      group by the key.  Ordinary keys are summed up in the task
+                      that scanned them, so their rows aren't shuffled again.
 
     Rows with a null key form one key.  Rows tied on ``key`` and every order
     column must be interchangeable (equal in the columns read), which holds
@@ -108,28 +112,28 @@ def scan_in_order(
     large = _large_keys(keyed, chunk_rows)
     rows_of_large = large.agg(F.sum("_scan_size")).first()[0]
     if not rows_of_large:
-        return _scan_whole_keys(_dealt(keyed, rows, [_KN, _KV]), order_cols, position, running_sums, previous, first, key_rows)
+        return summary(_scan_whole_keys(_dealt(keyed, rows, [key]), key, order_cols, position, running_sums, previous, first, key_rows))
     large = large.drop("_scan_size")
-    whole = _dealt(keyed.join(large, [_KN, _KV], "left_anti"), rows - rows_of_large, [_KN, _KV])
+    whole = _dealt(keyed.join(large, [_KN, _KV], "left_anti"), rows - rows_of_large, [key])
     cut = _in_chunks(keyed.join(large, [_KN, _KV], "left_semi"), order_cols, -(-rows_of_large // chunk_rows))
     cut = _dealt(cut, rows_of_large, [_KN, _KV, _CHUNK])
-    return _scan_whole_keys(whole, order_cols, position, running_sums, previous, first, key_rows).unionByName(
-        _scan_chunks(cut, order_cols, position, running_sums, previous, first, key_rows))
+    return summary(_scan_whole_keys(whole, key, order_cols, position, running_sums, previous, first, key_rows)).unionByName(
+        summary(_scan_chunks(cut, order_cols, position, running_sums, previous, first, key_rows)))
 
 
 def _scan_whole_keys(
-    keyed: DataFrame, order_cols: Sequence[Column], position: str | None, running_sums: Mapping[str, Column],
+    keyed: DataFrame, key: str, order_cols: Sequence[Column], position: str | None, running_sums: Mapping[str, Column],
     previous: Mapping[str, str], first: Mapping[str, str], key_rows: str | None,
 ) -> DataFrame:
     """The quantities of ``scan_in_order`` from one window over each key."""
-    in_order = Window.partitionBy(_KN, _KV).orderBy(*order_cols)
+    in_order = Window.partitionBy(key).orderBy(*order_cols)
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     added = {position: (F.row_number().over(in_order) - 1).cast("long")} if position else {}
     added |= {name: F.sum(expr).over(so_far) for name, expr in running_sums.items()}
     added |= {name: F.lag(source).over(in_order) for name, source in previous.items()}
     added |= {name: F.first(source).over(so_far) for name, source in first.items()}
     if key_rows:
-        added[key_rows] = F.count(F.lit(1)).over(Window.partitionBy(_KN, _KV))
+        added[key_rows] = F.count(F.lit(1)).over(Window.partitionBy(key))
     return keyed.withColumns(added).drop(_KN, _KV)
 
 

@@ -12,7 +12,7 @@ account holding a large share of all bookings is processed by many tasks.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,21 +27,15 @@ def _country_flag(column: str, country: str):
     return F.when(is_country(column, country), 1).otherwise(0)
 
 
-def stops_with_runs(bookings: DataFrame, countries: Sequence[str] = ()) -> DataFrame:
+def stops_with_runs(
+    bookings: DataFrame, countries: Sequence[str] = (), summary: Callable[[DataFrame], DataFrame] = lambda stops: stops
+) -> DataFrame:
     """One row per stop: ``passenger_id, stop_no, country`` plus, for each
     listed country ``c``, ``run_<i>``: the number of stops equal to ``c`` at or
-    before this stop (the id of the run the stop belongs to)."""
+    before this stop (the id of the run the stop belongs to).  A ``summary`` of them
+    by passenger is made where they were put in order."""
     legs = bookings.select(*LEG_COLUMNS)
     sums = {f"_dest_hits_{i}": _country_flag("dest", c) for i, c in enumerate(countries)}
-    scanned = scan_in_order(
-        legs,
-        "passenger_id",
-        LEG_ORDER,
-        position="leg_no",
-        running_sums=sums,
-        first={"_first_origin": "origin"},
-    )
-
     def stop(stop_no, value, origin_stop: bool):
         fields = [stop_no.cast("int").alias("stop_no"), value.alias("country")]
         for i, c in enumerate(countries):
@@ -55,7 +49,15 @@ def stops_with_runs(bookings: DataFrame, countries: Sequence[str] = ()) -> DataF
     stops = F.when(F.col("leg_no") == 0, F.array(origin_stop, dest_stop)).otherwise(
         F.array(dest_stop)
     )
-    return scanned.select("passenger_id", F.inline(stops))
+    return scan_in_order(
+        legs,
+        "passenger_id",
+        LEG_ORDER,
+        position="leg_no",
+        running_sums=sums,
+        first={"_first_origin": "origin"},
+        summary=lambda scanned: summary(scanned.select("passenger_id", F.inline(stops))),
+    )
 
 
 def ordered_legs(bookings: DataFrame, country: str = "uk") -> DataFrame:
@@ -133,7 +135,10 @@ def away_runs(bookings: DataFrame, country: str = "uk") -> DataFrame:
     the country; runs of length 0 (two visits in a row, a visit at the end)
     are kept, and passengers who never visit have a single run 0.
     """
-    stops = stops_with_runs(bookings, [country])
+    return stops_with_runs(bookings, [country], lambda stops: _run_lengths(stops, country))
+
+
+def _run_lengths(stops: DataFrame, country: str) -> DataFrame:
     return stops.groupBy("passenger_id", F.col("run_0").alias("run_id")).agg(
         F.sum(F.when(is_country("country", country), 0).otherwise(1))
         .cast("int")
@@ -147,9 +152,9 @@ def longest_run(bookings: DataFrame, country: str = "uk") -> DataFrame:
     Exact, case-sensitive matching; a null stop is not the country and so
     extends a run.  Passengers who never leave score 0 and keep their row.
     """
-    return away_runs(bookings, country).groupBy("passenger_id").agg(
+    return stops_with_runs(bookings, [country], lambda stops: _run_lengths(stops, country).groupBy("passenger_id").agg(
         F.max("stops").cast("int").alias("longest_run")
-    )
+    ))
 
 
 def longest_run_multi(bookings: DataFrame, countries: Sequence[str]) -> DataFrame:

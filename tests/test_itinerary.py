@@ -157,3 +157,9 @@ def test_ordered_scan_takes_more_tasks_for_more_rows(spark, monkeypatch):
     in_task = legs.groupBy(F.spark_partition_id()).count().collect()
     assert sum(r["count"] for r in in_task) == 500
     assert max(r["count"] for r in in_task) <= 100
+
+
+def test_runs_are_summed_up_where_their_legs_were_ordered(spark):
+    df = bookings_from_stops(spark, {1: ["uk", "fr", "de", "uk"], 2: ["fr", "uk"], None: ["us", "fr"]})
+    for runs in (itinerary.longest_run(df),):
+        assert runs._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
