@@ -186,14 +186,15 @@ def longest_run_distinct(bookings: DataFrame, country: str = "uk") -> DataFrame:
     Runs as in ``away_runs``; a run scores its distinct non-null stops other
     than the country.  Never larger than ``longest_run``.
     """
-    stops = stops_with_runs(bookings, [country])
     elsewhere = F.when(
         F.col("country").isNotNull() & ~is_country("country", country), F.col("country")
     )
-    runs = stops.groupBy("passenger_id", "run_0").agg(
-        F.count_distinct(elsewhere).alias("score")
-    )
-    return runs.groupBy("passenger_id").agg(F.max("score").cast("int").alias("longest_run"))
+
+    def longest(stops: DataFrame) -> DataFrame:
+        runs = stops.groupBy("passenger_id", "run_0").agg(F.count_distinct(elsewhere).alias("score"))
+        return runs.groupBy("passenger_id").agg(F.max("score").cast("int").alias("longest_run"))
+
+    return stops_with_runs(bookings, [country], longest)
 
 
 def _path_element(prefix_cols: Sequence[str]):
