@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from aerolith.functions import ordered
 from aerolith.functions.ordered import scan_in_order
-from aerolith.operators import itinerary
+from aerolith.operators import cotravel, itinerary
 
 from .helpers import bookings, bookings_from_stops
 
@@ -161,5 +161,6 @@ def test_ordered_scan_takes_more_tasks_for_more_rows(spark, monkeypatch):
 
 def test_runs_are_summed_up_where_their_legs_were_ordered(spark):
     df = bookings_from_stops(spark, {1: ["uk", "fr", "de", "uk"], 2: ["fr", "uk"], None: ["us", "fr"]})
-    for runs in (itinerary.longest_run(df), itinerary.away_runs(df), itinerary.longest_run_distinct(df)):
+    for runs in (itinerary.longest_run(df), itinerary.away_runs(df), itinerary.longest_run_distinct(df),
+                 cotravel.leaderboard(itinerary.longest_run(df), "longest_run", ["passenger_id"])):
         assert runs._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
