@@ -51,8 +51,17 @@ BOOKINGS_IN_TASK = 8_000_000
 MEETINGS_AT_ONCE = 1 << 20
 # Flights of a passenger up to which each two of them are looked at together.
 MOST_FLIGHTS = 200
-# Rows of such flights that one task compares, about.
+# Pairs of a seat and a later flight that one task compares, about.
 TWO_FLIGHTS_IN_TASK = 3_000_000
+# Bookings that one task lists by passenger, about, and those from which on an account is dealt to several.
+BOOKINGS_LISTED_IN_TASK = 1_000_000
+LARGE_ACCOUNT = 100_000
+# Seats that a task deals out together.
+SEATS_AT_ONCE = 1 << 20
+# Passengers of a flight whose later flights one task compares.
+FULL_FLIGHT = 200_000
+# Most seats that are broadcast.
+BROADCAST_SEATS = 1_000_000
 
 
 def _usable(bookings: DataFrame) -> DataFrame:
@@ -233,111 +242,181 @@ def _count_meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield pa.record_batch(columns)
 
 
-def frequent_pairs(members: DataFrame, least: int, cell: int = DEFAULT_CELL, most: int = MOST_FLIGHTS) -> DataFrame:
+def frequent_pairs(members: DataFrame, least: int, cell: int = FULL_FLIGHT, most: int = MOST_FLIGHTS) -> DataFrame:
     """``passenger_1_id, passenger_2_id, n``: pairs ``a < b`` with at least ``least``
-    (2 or more) occurrences on the flights of ``members`` (``flight_id, passenger_id, m``).
+    (2 or more) occurrences on the flights of ``members`` (``flight_id, passenger_id, m``;
+    the ``m`` of repeated rows are added up).
 
     Each seat takes along the flights that its passenger has later in the order of
     ids.  Two passengers aboard who share one of those share two flights; the
     occurrences here and on all later ones are added up at once.  The sum at the first
     flight that they share is their total, so only sums that reach ``least`` move on.
-    What is shuffled grows with the bookings, however full the flights are.
+    What is shuffled grows with the bookings, however full the flights are: the bookings
+    once, to list each passenger's flights, and then the seats, many in a row.
 
     Whoever has more than ``most`` flights meets everyone aboard one by one, and a flight
     with more than ``cell`` passengers is dealt to several tasks.
     """
-    members = written(members.select("flight_id", "passenger_id", F.col("m").cast("long").alias("m")), "flight_members")
-    sizes = members.groupBy("passenger_id").agg(F.count(F.lit(1)).alias("_n"))
-    busy = written(sizes.where(F.col("_n") > most).select("passenger_id"), "busy_passengers")
-    usual = members.join(busy, "passenger_id", "left_anti")
-    found = _two_flights(usual, least, cell).unionByName(_one_flight(usual, least))
+    taken = written(_flights_taken(members, most), "flights_taken")
+    seats = taken.select("passenger_id", "busy", F.inline("flights"))
+    usual = seats.where(~F.col("busy"))
+    found = _two_flights(taken.where(~F.col("busy")), usual, least, cell).unionByName(_one_flight(usual, least))
     found = found.groupBy("passenger_1_id", "passenger_2_id").agg(F.max("n").alias("n"))
-    return found.unionByName(_with_busy(members, busy, least))
+    return found.unionByName(_with_busy(seats, least))
 
 
-def _two_flights(usual: DataFrame, least: int, cell: int) -> DataFrame:
+def _flights_taken(members: DataFrame, most: int) -> DataFrame:
+    """``passenger_id, busy, flights``: each passenger's flights in the order of ids, with ``m``.
+
+    An account with very many rows is dealt to several tasks and has several lists."""
+    rows, top = members.agg(F.count(F.lit(1)), F.expr("approx_top_k(passenger_id, 100, 10000)")).first()
+    large = F.col("passenger_id").isin([x["item"] for x in top or [] if x["count"] > LARGE_ACCOUNT])
+    tasks = max(rows // BOOKINGS_LISTED_IN_TASK + 1, members.sparkSession.sparkContext.defaultParallelism)
+    keys = ["passenger_id", "part"]
+    seats = members.withColumn("part", F.when(large, F.pmod(F.xxhash64("flight_id"), F.lit(tasks))).otherwise(0)).repartition(tasks, *keys)
+    return seats.groupBy(*keys, "flight_id").agg(F.sum("m").cast("long").alias("m")).groupBy(*keys).agg(
+        F.sort_array(F.collect_list(F.struct("flight_id", "m"))).alias("flights")).select(
+        "passenger_id", (large | (F.size("flights") > most)).alias("busy"), "flights")
+
+
+def _two_flights(taken: DataFrame, usual: DataFrame, least: int, cell: int) -> DataFrame:
     """Occurrences of pairs on a flight and all later ones that they share, at least one."""
-    taken = usual.groupBy("passenger_id").agg(F.sort_array(F.collect_list(F.struct("flight_id", "m"))).alias("_all"))
-    taken = written(taken.where(F.size("_all") > 1), "flights_taken")
-    rows = taken.agg(F.sum(F.size("_all").cast("long") * (F.size("_all") - 1) / 2)).first()[0] or 0
-    later = F.slice("_all", F.col("_i") + 2, F.size("_all"))
-    seats = taken.select("passenger_id", "_all", F.posexplode(F.slice("_all", F.lit(1), F.size("_all") - 1)).alias("_i", "_seat")).select(
-        "_seat.flight_id", "passenger_id", "_seat.m", later["flight_id"].alias("later"), later["m"].alias("later_m"))
-    full, row, col = _parts(usual, "flight_id", cell), F.lit(0), F.lit(0)
-    if full is not None:
-        # Passengers fall into _g groups; a task compares two groups, or one with itself.
-        seats = seats.join(full, "flight_id", "left").withColumn("_g", F.coalesce("_g", F.lit(1))).withColumn(
-            "_other", F.explode(F.sequence(F.lit(0), F.col("_g") - 1)))
-        own = F.pmod(F.xxhash64("passenger_id"), F.col("_g")).cast("int")
-        row, col = F.least(own, "_other"), F.greatest(own, "_other")
-    side = F.when(row == col, -1).otherwise(F.lit(0) if full is None else (own == row).cast("int"))
-    seats = seats.select("flight_id", row.alias("row"), col.alias("col"), side.alias("side"), "passenger_id", "m", "later", "later_m")
-    tasks = max(int(rows // TWO_FLIGHTS_IN_TASK) + 1, usual.sparkSession.sparkContext.defaultParallelism)
-    cells = ["flight_id", "row", "col"]
-    return seats.repartition(tasks, *cells).sortWithinPartitions(*cells).mapInArrow(
+    n = F.size("flights").cast("long")
+    rows, low, high = taken.agg(F.sum(n * (n - 1) / 2), F.min(F.col("flights")[0]["flight_id"]), F.max(F.element_at("flights", -1)["flight_id"])).first()
+    full = usual.groupBy("flight_id").agg(F.ceil(F.count(F.lit(1)) / F.lit(cell)).alias("g")).where(F.col("g") > 1).orderBy("flight_id").toArrow()
+    full = full["flight_id"].to_numpy(), full["g"].to_numpy()
+    tasks = max(int((rows or 0) // TWO_FLIGHTS_IN_TASK) + 1, usual.sparkSession.sparkContext.defaultParallelism)
+    flight = "int" if rows and -2**31 <= low and high < 2**31 else "long"
+    return taken.select("passenger_id", F.col("flights.flight_id").alias("flight_id"), F.col("flights.m").alias("m")).mapInArrow(
+        lambda batches: _seats_by_task(batches, tasks, *full, "int32" if flight == "int" else "int64"),
+        f"task int, flight_id array<{flight}>, part array<int>, side array<int>, passenger_id array<long>, m array<long>,"
+        f" number array<int>, later array<{flight}>, later_m array<long>",
+    ).repartitionById(tasks, "task").mapInArrow(
         lambda batches: _meeting_again(batches, least), "passenger_1_id long, passenger_2_id long, n long")
 
 
-def _meeting_again(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
-    """Sums of at least ``least`` for pairs in the same cell of a flight; rows come by cell."""
-    held = None
+def _ranges(start: np.ndarray, number: np.ndarray) -> np.ndarray:
+    """``number`` integers from each ``start`` on, one range after the other."""
+    return np.arange(number.sum()) + np.repeat(start - np.cumsum(number) + number, number)
+
+
+def _seats_by_task(
+    batches: Iterator[pa.RecordBatch], tasks: int, full: np.ndarray, parts: np.ndarray, flight_type: str
+) -> Iterator[pa.RecordBatch]:
+    """The seats of many passengers with their later flights, in a row for each task.
+
+    Passengers of a flight in ``full`` fall into groups, as many as ``parts`` says; a part of
+    the flight is two groups, or one with itself."""
+    held, size = [], 0
     for batch in batches:
-        rows = pa.Table.from_batches([batch])
-        held = rows if held is None else pa.concat_tables([held, rows])
-        cell = np.stack([held[c].to_numpy() for c in ("flight_id", "row", "col")])
-        ends = np.flatnonzero((cell[:, 1:] != cell[:, :-1]).any(axis=0)) + 1
-        if len(ends):
-            yield _sums(held[:ends[-1]], least)
-            held = held[ends[-1]:]
-    if held is not None:
-        yield _sums(held, least)
-
-
-def _sums(seats: pa.Table, least: int) -> pa.RecordBatch:
-    seats = seats.sort_by([(c, "ascending") for c in ("flight_id", "row", "col", "passenger_id")]).combine_chunks()
-    flight, row, col, side, passenger, m = (seats[c].to_numpy() for c in ("flight_id", "row", "col", "side", "passenger_id", "m"))
-    new_cell = (flight[1:] != flight[:-1]) | (row[1:] != row[:-1]) | (col[1:] != col[:-1])
-    cell = np.concatenate([[0], np.cumsum(new_cell)])
-    seat = np.repeat(np.arange(len(m)), pc.list_value_length(seats["later"]).to_numpy())
-    later, later_m = (pc.list_flatten(seats[c]).to_numpy() for c in ("later", "later_m"))
-    order = np.lexsort((seat, later, cell[seat]))
-    seat, later, later_m = seat[order], later[order], later_m[order]
-    # Entries with the same cell and later flight stand together, by passenger.
-    first, pairs, then = np.arange(len(seat)), [], []
-    step = 1
-    while len(first):
-        first = first[first + step < len(seat)]
-        first = first[(later[first] == later[first + step]) & (cell[seat[first]] == cell[seat[first + step]])]
-        a, b = seat[first], seat[first + step]
+        held.append(batch)
+        size += len(pc.list_flatten(batch["flight_id"]))
+        if size >= SEATS_AT_ONCE:
+            yield from _dealt_seats(pa.Table.from_batches(held), tasks, full, parts, flight_type)
+            held, size = [], 0
+    if size:
+        yield from _dealt_seats(pa.Table.from_batches(held), tasks, full, parts, flight_type)
+
+
+def _dealt_seats(taken: pa.Table, tasks: int, full: np.ndarray, parts: np.ndarray, flight_type: str) -> Iterator[pa.RecordBatch]:
+    size = pc.list_value_length(taken["flight_id"]).to_numpy()
+    flight, m = (pc.list_flatten(taken[c]).to_numpy() for c in ("flight_id", "m"))
+    passenger, end = np.repeat(taken["passenger_id"].to_numpy(), size), np.repeat(np.cumsum(size), size)
+    seat = np.flatnonzero(np.arange(len(flight)) + 1 < end)
+    part, side = np.zeros(len(seat), "int64"), np.full(len(seat), -1)
+    if len(full):
+        at = np.minimum(np.searchsorted(full, flight[seat]), len(full) - 1)
+        groups = np.where(full[at] == flight[seat], parts[at], 1)
+        own = (passenger[seat].astype("uint64") * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(33)).astype("int64") % groups
+        other = _ranges(np.zeros(len(seat), "int64"), groups)
+        seat, own, groups = (np.repeat(x, groups) for x in (seat, own, groups))
+        part = np.minimum(own, other) * groups + np.maximum(own, other)
+        side = np.where(own == other, -1, own < other)
+    task = ((flight[seat] * 1_000_003 + part).astype("uint64") * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(33)).astype("int64") % tasks
+    order = np.lexsort((flight[seat], task))
+    seat, part, side, task = seat[order], part[order], side[order], task[order]
+    number = end[seat] - seat - 1
+    later = _ranges(seat + 1, number)
+    first = np.flatnonzero(np.diff(task, prepend=-1))
+    seats, entries = np.append(first, len(seat)), np.append(0, np.cumsum(number))[np.append(first, len(seat))]
+    columns = {"task": task[first].astype("int32")}
+    for name, values, kind, ends in (
+        ("flight_id", flight[seat], flight_type, seats), ("part", part, "int32", seats), ("side", side, "int32", seats),
+        ("passenger_id", passenger[seat], "int64", seats), ("m", m[seat], "int64", seats), ("number", number, "int32", seats),
+        ("later", flight[later], flight_type, entries), ("later_m", m[later], "int64", entries),
+    ):
+        columns[name] = pa.ListArray.from_arrays(pa.array(ends, "int32"), pa.array(values.astype(kind)))
+    yield pa.record_batch(columns)
+
+
+def _meeting_again(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
+    """Sums of at least ``least`` for pairs in the same part of a flight."""
+    batches = list(batches)
+    if not batches:
+        return
+    rows = pa.Table.from_batches(batches)
+    del batches
+    flight, part, side, passenger, m, number, later, later_m = (pc.list_flatten(rows[c]).to_numpy() for c in rows.column_names[1:])
+    del rows
+    # Seats are numbered by part of a flight.
+    order = np.lexsort((part, flight))
+    begin = (np.cumsum(number, dtype="int64") - number)[order]
+    flight, part, side, passenger, m, number = (x[order] for x in (flight, part, side, passenger, m, number))
+    entry = _ranges(begin, number)
+    later, later_m = later[entry], later_m[entry]
+    seat = np.repeat(np.arange(len(m)), number)
+    meeting = np.cumsum((np.diff(flight, prepend=flight[:1]) != 0) | (np.diff(part, prepend=part[:1]) != 0))[seat]
+    # Entries with the same part and later flight stand together, by seat; each meets those after it.
+    order = np.lexsort((later, meeting))
+    ends = np.append(np.flatnonzero((np.diff(later[order]) != 0) | (np.diff(meeting[order]) != 0)) + 1, len(order))
+    size = np.diff(ends, prepend=0)
+    others = np.empty(len(order), "int64")
+    others[order] = np.repeat(ends, size) - np.arange(len(order)) - 1
+    place = np.empty(len(order), "int64")
+    place[order] = np.arange(1, len(order) + 1)
+    meets = np.flatnonzero(others)
+    if not len(meets):
+        return
+    a_seat, others, place = seat[meets], others[meets], place[meets]
+    # All meetings of a seat are looked at together.
+    last = np.append(np.flatnonzero(np.diff(a_seat)) + 1, len(a_seat))
+    piece = np.cumsum(others)[last - 1] // MEETINGS_AT_ONCE
+    stops = last[np.append(np.flatnonzero(np.diff(piece)), len(last) - 1)]
+    for start, stop in zip([0, *stops[:-1]], stops):
+        a_entry = np.repeat(meets[start:stop], others[start:stop])
+        b_entry = order[_ranges(place[start:stop], others[start:stop])]
+        a, b = seat[a_entry], seat[b_entry]
         apart = (side[a] < 0) | (side[a] != side[b])
-        pairs.append((a * len(m) + b)[apart])
-        then.append((later_m[first] * later_m[first + step])[apart])
-        step += 1
-    pair, at = np.unique(np.concatenate(pairs or [np.empty(0, "int64")]), return_inverse=True)
-    a, b = pair // len(m), pair % len(m)
-    n = m[a] * m[b]
-    np.add.at(n, at, np.concatenate(then or [np.empty(0, "int64")]))
-    enough = n >= least
-    return pa.record_batch({"passenger_1_id": passenger[a][enough], "passenger_2_id": passenger[b][enough], "n": n[enough]})
+        pair, at = np.unique((a * len(m) + b)[apart], return_inverse=True)
+        a, b = pair // len(m), pair % len(m)
+        n = m[a] * m[b]
+        np.add.at(n, at, (later_m[a_entry] * later_m[b_entry])[apart])
+        a, b, n = a[n >= least], b[n >= least], n[n >= least]
+        one, two = passenger[a], passenger[b]
+        yield pa.record_batch({"passenger_1_id": np.minimum(one, two), "passenger_2_id": np.maximum(one, two), "n": n})
+
+
+def _few(seats: DataFrame) -> DataFrame:
+    """``seats`` written, and broadcast when joined if there are few of them."""
+    seats = written(seats, "some_seats")
+    return F.broadcast(seats) if seats.count() <= BROADCAST_SEATS else seats
 
 
 def _one_flight(usual: DataFrame, least: int) -> DataFrame:
     """Pairs with enough occurrences on a single flight, through repeated rows."""
-    x = usual.where(F.col("m") > 1).select("flight_id", F.col("passenger_id").alias("_x"), F.col("m").alias("_x_m"))
-    return x.join(usual, "flight_id").where((F.col("_x") != F.col("passenger_id")) & (F.col("_x_m") * F.col("m") >= least)).select(
+    x = _few(usual.where(F.col("m") > 1).select("flight_id", F.col("passenger_id").alias("_x"), F.col("m").alias("_x_m")))
+    return usual.join(x, "flight_id").where((F.col("_x") != F.col("passenger_id")) & (F.col("_x_m") * F.col("m") >= least)).select(
         F.least("_x", "passenger_id").alias("passenger_1_id"), F.greatest("_x", "passenger_id").alias("passenger_2_id"),
         (F.col("_x_m") * F.col("m")).alias("n"))
 
 
-def _with_busy(members: DataFrame, busy: DataFrame, least: int) -> DataFrame:
+def _with_busy(seats: DataFrame, least: int) -> DataFrame:
     """Pairs of which one or both are ``busy``, from everyone aboard their flights."""
-    x = members.join(busy, "passenger_id", "left_semi").select(
-        "flight_id", F.col("passenger_id").alias("_x"), F.col("m").alias("_x_m"))
-    y = members.join(busy.withColumn("_busy", F.lit(True)), "passenger_id", "left")
-    once = F.when(F.col("_busy"), F.col("_x") < F.col("passenger_id")).otherwise(True)
-    return x.join(y, "flight_id").where(once).groupBy(
-        F.least("_x", "passenger_id").alias("passenger_1_id"), F.greatest("_x", "passenger_id").alias("passenger_2_id")).agg(
-        F.sum(F.col("_x_m") * F.col("m")).alias("n")).where(F.col("n") >= least)
+    x = _few(seats.where("busy").select("flight_id", F.col("passenger_id").alias("_x"), F.col("m").alias("_x_m")))
+    once = ~F.col("busy") | (F.col("_x") < F.col("passenger_id"))
+    return seats.join(x, "flight_id").where(once).groupBy("_x", "passenger_id").agg(
+        F.sum(F.col("_x_m") * F.col("m")).alias("n")).where(F.col("n") >= least).select(
+        F.least("_x", "passenger_id").alias("passenger_1_id"), F.greatest("_x", "passenger_id").alias("passenger_2_id"), "n")
 
 
 def _with_dates(pairs: DataFrame, bookings: DataFrame) -> DataFrame:
@@ -400,7 +479,8 @@ def flown_together(
 ) -> DataFrame:
     """Pairs with at least ``min_flights`` shared occurrences (``>=``)."""
     if min_flights > 1:
-        return frequent_pairs(flight_members(bookings), min_flights, cell).withColumnRenamed("n", "flights_together")
+        rows = _usable(bookings).select("flight_id", "passenger_id", F.lit(1).alias("m"))
+        return frequent_pairs(rows, min_flights).withColumnRenamed("n", "flights_together")
     return shared_flight_counts(bookings, cell)
 
 
@@ -521,7 +601,7 @@ def traveller_similarity(
     sizes = members.groupBy("passenger_id").agg(F.count(F.lit(1)).alias("nf")).where(F.col("nf") >= min_shared)
     members = members.join(sizes, "passenger_id", "left_semi").select("flight_id", "passenger_id", "m")
     if min_shared > 1:
-        shared = frequent_pairs(members, min_shared, cell).withColumnRenamed("n", "shared")
+        shared = frequent_pairs(members, min_shared).withColumnRenamed("n", "shared")
     else:
         shared = counted_pairs(members, bookings, cell).withColumnRenamed("n", "shared")
     for side in ("1", "2"):

@@ -8,6 +8,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -171,3 +172,27 @@ def test_meetings_looked_at_in_parts(monkeypatch, at_once, within):
     want = {pair: (n, min(days, default=None), max(days, default=None)) for pair, (n, days) in want.items()}
     found = [tuple(row.values()) for batch in cotravel._count_meetings(iter(batches)) for row in batch.to_pylist()]
     assert len(found) == len(want) and {row[:2]: row[2:] for row in found} == want
+
+
+def test_frequent_pairs_with_an_account_dealt_to_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(cotravel, "LARGE_ACCOUNT", 30)
+    rng = random.Random(6)
+    rows = [(1000, f, "uk", "es", D) for f in range(12) for _ in range(f + 1)] + [(rng.randrange(20), rng.randrange(12), "uk", "es", D) for _ in range(90)]
+    df = bookings(spark, rows)
+    lists = cotravel._flights_taken(cotravel.flight_members(df).withColumn("m", F.lit(1)), 200).where("passenger_id < 1000")
+    assert lists.count() == len({r[0] for r in rows} - {1000})
+    usable = df.select("flight_id", "passenger_id", F.lit(1).alias("m"))
+    assert cotravel._flights_taken(usable, 200).where("passenger_id = 1000 AND busy").count() > 1
+    want = sorted((*pair, n) for pair, n in _brute_force_counts(rows).items() if n >= 3)
+    assert sorted(map(tuple, cotravel.flown_together(df, 3).collect())) == want
+
+
+@pytest.mark.parametrize("at_once", [1, 40, 1 << 20])
+def test_many_passengers_with_the_same_flights_are_compared_in_parts(monkeypatch, at_once):
+    monkeypatch.setattr(cotravel, "MEETINGS_AT_ONCE", at_once)
+    taken = pa.table({"passenger_id": pa.array(range(30)), "flight_id": [[1, 5, 9]] * 30, "m": [[1, 1, 1]] * 30})
+    none = np.empty(0, "int64")
+    seats = [batch for batch in cotravel._seats_by_task(iter(taken.to_batches(7)), 1, none, none, "int64")]
+    found = list(cotravel._meeting_again(iter(seats), 3))
+    assert sorted(tuple(r.values()) for batch in found for r in batch.to_pylist()) == [(a, b, 3) for a, b in itertools.combinations(range(30), 2)]
+    assert all(len(batch) <= max(at_once, 29) + 29 for batch in found)
