@@ -555,9 +555,7 @@ def cooccurrence(bookings: DataFrame, cell: int = DEFAULT_CELL) -> DataFrame:
 
 def cotravel_degree(pairs: DataFrame) -> DataFrame:
     """Per passenger in a pair table: number of companions and strongest tie."""
-    sides = pairs.select(F.col("passenger_1_id").alias("passenger_id"), "flights_together").unionByName(
-        pairs.select(F.col("passenger_2_id").alias("passenger_id"), "flights_together")
-    )
+    sides = pairs.select(F.explode(F.array("passenger_1_id", "passenger_2_id")).alias("passenger_id"), "flights_together")
     return sides.groupBy("passenger_id").agg(
         F.count(F.lit(1)).alias("num_companions"),
         F.max("flights_together").alias("max_flights_together"),

@@ -196,3 +196,10 @@ def test_many_passengers_with_the_same_flights_are_compared_in_parts(monkeypatch
     found = list(cotravel._meeting_again(iter(seats), 3))
     assert sorted(tuple(r.values()) for batch in found for r in batch.to_pylist()) == [(a, b, 3) for a, b in itertools.combinations(range(30), 2)]
     assert all(len(batch) <= max(at_once, 29) + 29 for batch in found)
+
+
+def test_degrees_take_the_pairs_once(spark):
+    pairs = spark.createDataFrame([(1, 2, 3), (1, 3, 5)], "passenger_1_id long, passenger_2_id long, flights_together long")
+    degrees = cotravel.cotravel_degree(pairs)
+    assert sorted(map(tuple, degrees.collect())) == [(1, 2, 5), (2, 1, 3), (3, 1, 5)]
+    assert degrees._jdf.queryExecution().optimizedPlan().toString().count("LogicalRDD") == 1
