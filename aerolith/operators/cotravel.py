@@ -29,7 +29,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -60,8 +60,8 @@ LARGE_ACCOUNT = 100_000
 SEATS_AT_ONCE = 1 << 20
 # Passengers of a flight whose later flights one task compares.
 FULL_FLIGHT = 200_000
-# Most seats that are broadcast.
-BROADCAST_SEATS = 1_000_000
+# Most seats or passengers that are broadcast.
+BROADCAST_ROWS = 1_000_000
 
 
 def _usable(bookings: DataFrame) -> DataFrame:
@@ -396,10 +396,10 @@ def _meeting_again(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa
         yield pa.record_batch({"passenger_1_id": np.minimum(one, two), "passenger_2_id": np.maximum(one, two), "n": n})
 
 
-def _few(seats: DataFrame) -> DataFrame:
-    """``seats`` written, and broadcast when joined if there are few of them."""
-    seats = written(seats, "some_seats")
-    return F.broadcast(seats) if seats.count() <= BROADCAST_SEATS else seats
+def _few(rows: DataFrame) -> DataFrame:
+    """``rows`` written, and broadcast when joined if there are few of them."""
+    rows = written(rows, "few_rows")
+    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
 
 
 def _one_flight(usual: DataFrame, least: int) -> DataFrame:
@@ -422,7 +422,11 @@ def _with_busy(seats: DataFrame, least: int) -> DataFrame:
 def _with_dates(pairs: DataFrame, bookings: DataFrame) -> DataFrame:
     """``pairs`` with ``flight_date``: the dates of b's rows on each flight that they share.
 
-    They are looked up on the flights of whoever of the two flies less."""
+    They are looked up on the flights of whoever of the two flies less, among the
+    bookings of those who are in a pair."""
+    pairs = written(pairs, "pairs")
+    people = _few(pairs.select(F.explode(F.array("passenger_1_id", "passenger_2_id")).alias("passenger_id")).distinct())
+    bookings = bookings.join(people, "passenger_id", "left_semi")
     dates = written(flight_members(bookings, True).drop("m"), "flight_dates")
     aboard = dates.select("flight_id", "passenger_id").distinct()
     flights = aboard.groupBy("passenger_id").agg(F.count(F.lit(1)).alias("_flights"))
@@ -496,17 +500,19 @@ def flown_together_in_range(
     start: str | _dt.date = "2017-01-01",
     end: str | _dt.date = "2017-03-01",
     cell: int = DEFAULT_CELL,
+    keep: Callable[[DataFrame], DataFrame] = lambda pairs: pairs,
 ) -> DataFrame:
     """Pairs with at least ``min_flights`` occurrences dated in ``[start, end]``,
     with the first and last observed date (of b's rows).
 
     The date filter runs before anything else, on both sides, and reaches
-    the Parquet scan as a pushed filter.
+    the Parquet scan as a pushed filter.  ``keep`` chooses among the counted pairs,
+    such as a leaderboard; dates are looked up for the chosen ones only.
     """
     in_range = bookings.where(in_date_range("flight_date", start, end))
     if min_flights <= 1:
-        return shared_flight_spans(in_range, cell)
-    return _with_dates(flown_together(in_range, min_flights, cell), in_range).groupBy("passenger_1_id", "passenger_2_id").agg(
+        return keep(shared_flight_spans(in_range, cell))
+    return _with_dates(keep(flown_together(in_range, min_flights, cell)), in_range).groupBy("passenger_1_id", "passenger_2_id").agg(
         F.first("flights_together").alias("flights_together"),
         F.min("flight_date").alias("first_date"),
         F.max("flight_date").alias("last_date"),

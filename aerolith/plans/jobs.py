@@ -203,8 +203,10 @@ def flown_together_top20(spark: SparkSession, folder: str) -> DataFrame:
 
 def flown_together_in_range_top20(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 pairs with the most shared flights within the date range."""
-    pairs = cotravel.flown_together_in_range(read_bookings(spark, folder), MIN_FLIGHTS, RANGE_START, RANGE_END)
-    return cotravel.leaderboard(pairs, "flights_together", ["passenger_1_id", "passenger_2_id"], LEADERBOARD_SIZE)
+    def top(pairs: DataFrame) -> DataFrame:
+        return cotravel.leaderboard(pairs, "flights_together", ["passenger_1_id", "passenger_2_id"], LEADERBOARD_SIZE)
+
+    return top(cotravel.flown_together_in_range(read_bookings(spark, folder), MIN_FLIGHTS, RANGE_START, RANGE_END, keep=top))
 
 
 def flown_together_with_names(spark: SparkSession, folder: str) -> DataFrame:

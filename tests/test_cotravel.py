@@ -203,3 +203,16 @@ def test_degrees_take_the_pairs_once(spark):
     degrees = cotravel.cotravel_degree(pairs)
     assert sorted(map(tuple, degrees.collect())) == [(1, 2, 5), (2, 1, 3), (3, 1, 5)]
     assert degrees._jdf.queryExecution().optimizedPlan().toString().count("LogicalRDD") == 1
+
+
+def test_dates_are_looked_up_for_the_pairs_that_are_kept(spark):
+    rows = [(p, f, "a", "b", D + dt.timedelta(days=f)) for f in range(5) for p in range(6) if p < 3 or f < 4]
+    df, seen = bookings(spark, rows), []
+
+    def top(pairs):
+        seen.append(pairs.columns)
+        return cotravel.leaderboard(pairs, "flights_together", ["passenger_1_id", "passenger_2_id"], 2)
+
+    kept = cotravel.flown_together_in_range(df, 3, D, D + dt.timedelta(days=9), keep=top)
+    assert sorted(map(tuple, kept.collect())) == [(0, p, 5, D, D + dt.timedelta(days=4)) for p in (1, 2)]
+    assert seen == [["passenger_1_id", "passenger_2_id", "flights_together"]]
