@@ -151,3 +151,9 @@ def test_model_holds_out_last_leg_and_matches_baseline(spark, data_root):
     assert acc["model"] >= acc["baseline"] - 0.01
     per_passenger = b.where(F.col("passenger_id").isNotNull()).groupBy("passenger_id").count()
     assert preds.count() == per_passenger.where("count >= 3").count()
+
+
+def test_rounds_of_components_are_stored_as_tables(spark):
+    links = graph.connected_components(spark.range(4).selectExpr("id AS a", "id + 1 AS b"), "a", "b")
+    plan = links._jdf.queryExecution().executedPlan().toString()
+    assert "FileScan parquet" in plan and "ExistingRDD" not in plan
