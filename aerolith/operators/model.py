@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from aerolith.functions.columns import LEG_ORDER
 from aerolith.functions.ordered import scan_in_order
+from aerolith.session import written
 
 
 def ordered_legs(bookings: DataFrame, min_legs: int = 3) -> DataFrame:
@@ -45,7 +46,7 @@ def ordered_legs(bookings: DataFrame, min_legs: int = 3) -> DataFrame:
 
 
 def _conditional(training: DataFrame, context: list[str], name: str) -> DataFrame:
-    counts = training.groupBy(*context, "dest").agg(F.count(F.lit(1)).alias("_n"))
+    counts = training.groupBy(*context, "dest").agg(F.sum("legs").alias("_n"))
     total = F.sum("_n").over(Window.partitionBy(*context))
     return counts.select(*context, "dest", (F.col("_n") / total).alias(name))
 
@@ -62,8 +63,11 @@ def next_country_predictions(
     bookings: DataFrame, min_legs: int = 3, weight: float = 0.3
 ) -> DataFrame:
     """``passenger_id, predicted_dest, actual_dest, baseline_dest``."""
-    legs = ordered_legs(bookings, min_legs)
-    training = legs.where(~F.col("held_out") & F.col("dest").isNotNull())
+    # Legs are put in order once; passengers matter for the held-out ones only.
+    legs = written(ordered_legs(bookings, min_legs).select(
+        F.when(F.col("held_out"), F.col("passenger_id")).alias("passenger_id"), "prev_origin", "origin", "dest", "held_out"), "model_legs")
+    training = written(legs.where(~F.col("held_out") & F.col("dest").isNotNull()).groupBy("prev_origin", "origin", "dest").agg(
+        F.count(F.lit(1)).alias("legs")), "training_counts")
     targets = legs.where(F.col("held_out")).select(
         "passenger_id", "prev_origin", "origin", F.col("dest").alias("actual_dest")
     )
@@ -71,22 +75,24 @@ def next_country_predictions(
     second_order = _conditional(
         training.where(F.col("prev_origin").isNotNull()), ["prev_origin", "origin"], "p2"
     )
-    candidates = targets.join(first_order, "origin").join(
+    # Travellers who come from the same countries get the same prediction.
+    context = ["prev_origin", "origin"]
+    candidates = targets.select(*context).distinct().join(first_order, "origin").join(
         second_order, ["prev_origin", "origin", "dest"], "left"
     )
     scored = candidates.withColumn("_s", F.col("p1") + F.lit(weight) * F.coalesce("p2", F.lit(0.0)))
-    model = _best(scored, ["passenger_id"], "_s")
-    baseline = _best(candidates, ["passenger_id"], "p1").withColumnRenamed("predicted_dest", "baseline_dest")
+    model = _best(scored, context, "_s").withColumnsRenamed({"prev_origin": "_before", "origin": "_from"})
+    baseline = _best(first_order, ["origin"], "p1").withColumnRenamed("predicted_dest", "baseline_dest")
     overall = _best(
-        training.groupBy("dest").agg(F.count(F.lit(1)).alias("_n")).withColumn("_all", F.lit(1)),
+        training.groupBy("dest").agg(F.sum("legs").alias("_n")).withColumn("_all", F.lit(1)),
         ["_all"],
         "_n",
     ).withColumnRenamed("predicted_dest", "_fallback")
     # One row (the overall favourite) joins every target.
     with_fallback = targets.withColumn("_all", F.lit(1)).join(F.broadcast(overall), "_all", "left")
     return (
-        with_fallback.join(model, "passenger_id", "left")
-        .join(baseline, "passenger_id", "left")
+        with_fallback.join(F.broadcast(model), F.col("prev_origin").eqNullSafe(F.col("_before")) & (F.col("origin") == F.col("_from")), "left")
+        .join(F.broadcast(baseline), "origin", "left")
         .select(
             "passenger_id",
             F.coalesce("predicted_dest", "_fallback").alias("predicted_dest"),

@@ -157,3 +157,11 @@ def test_rounds_of_components_are_stored_as_tables(spark):
     links = graph.connected_components(spark.range(4).selectExpr("id AS a", "id + 1 AS b"), "a", "b")
     plan = links._jdf.queryExecution().executedPlan().toString()
     assert "FileScan parquet" in plan and "ExistingRDD" not in plan
+
+
+def test_predictions_dont_order_the_legs_again(spark):
+    start = dt.date(2017, 1, 1)
+    rows = [(p, 10 * p + i, *leg, start + dt.timedelta(days=i)) for p in range(4) for i, leg in enumerate([("uk", "fr"), ("fr", "uk"), ("uk", "fr")])]
+    predictions = model.next_country_predictions(bookings(spark, rows + [(9, 90 + i, None, "es", start) for i in range(3)]))
+    assert {r[0]: r[1] for r in predictions.collect()} == {0: "fr", 1: "fr", 2: "fr", 3: "fr", 9: "fr"}
+    assert "row_number" not in predictions._jdf.queryExecution().optimizedPlan().toString()
